@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from moodflow.functions.dates import archive_stamp, parse_post_time
 from moodflow.functions.text import has_any_word, strip_commas
+from moodflow.functions.util import evaluate_once
 
 # Fields of a post that the jobs read; other fields are skipped by the parser.
 POST_FIELDS = (
@@ -35,13 +36,13 @@ def annotate_feed_lines(lines: DataFrame, raw: str = "raw") -> DataFrame:
     """Add the parsed fields of each feed line, keeping every input column.
 
     Added columns: ``post_id``, ``author_id``, ``lang``, ``created_at`` (text
-    as written), ``created_ts`` (UTC instant), ``is_post``, ``text`` (the
+    as written), ``created_ts`` (UTC instant), ``is_object``, ``is_post``, ``text`` (the
     selected text: ``extended_tweet.full_text`` when that key exists, else
     ``text``; null when it cannot be selected), ``selectable`` and
     ``reason`` (null for a clean post).
     """
-    parsed = lines.select(
-        "*",
+    parsed = evaluate_once(
+        lines,
         F.json_object_keys(F.col(raw)).alias("_keys"),
         F.from_json(F.col(raw), POST_FIELDS).alias("_post"),
     )
@@ -71,6 +72,7 @@ def annotate_feed_lines(lines: DataFrame, raw: str = "raw") -> DataFrame:
         post["lang"].alias("lang"),
         post["created_at"].alias("created_at"),
         created_ts.alias("created_ts"),
+        is_object.alias("is_object"),
         F.coalesce(is_object & created_ts.isNotNull(), F.lit(False)).alias("is_post"),
         F.when(selectable, text).alias("text"),
         F.coalesce(selectable & is_object, F.lit(False)).alias("selectable"),
@@ -154,7 +156,9 @@ def export_archive_documents(annotated: DataFrame) -> DataFrame:
 def parse_event_times(annotated: DataFrame) -> DataFrame:
     """created_at text and its parsed instant for every object line with a created_at string.
 
-    Lines that are not objects parse to null fields, so a non-null created_at
-    implies an object line.
+    A broken line can still yield a partially parsed created_at, so the line
+    must also be a whole JSON object.
     """
-    return annotated.where(F.col("created_at").isNotNull()).select("created_at", "created_ts")
+    return annotated.where(F.col("is_object") & F.col("created_at").isNotNull()).select(
+        "created_at", "created_ts"
+    )

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from moodflow.functions.dates import parse_post_time
 from moodflow.functions.text import clean_text, filtered_words, tokens
+from moodflow.functions.util import evaluate_once
 
 MESSAGE_FIELDS = "tweet STRING, created_at STRING"
 
@@ -29,8 +30,8 @@ def annotate_messages(records: DataFrame) -> DataFrame:
     """
     payload = F.col("value").cast("string")
     with_payload = records.select("*", payload.alias("payload"))
-    parsed = with_payload.select(
-        "*",
+    parsed = evaluate_once(
+        with_payload,
         F.json_object_keys(F.col("payload")).alias("_keys"),
         F.from_json(F.col("payload"), MESSAGE_FIELDS).alias("_msg"),
     )
