@@ -128,26 +128,48 @@ def series_points(points: DataFrame) -> DataFrame:
     return latest_points(points).select("id", "timestamp", "sentiment_score")
 
 
-def revision_history(points: DataFrame) -> DataFrame:
+def revision_history(points: DataFrame, bucket: str = "1 minute") -> DataFrame:
     """How each window's published score changed over its valid records.
 
-    ``versions`` counts value changes between consecutive records in record
-    order.  The window function sorts each id's records; a window re-sent
-    every trigger for a long run has many records, which the sort spills as
-    needed.
+    ``versions`` is 1 plus the number of records whose value differs from the
+    previous record's, in record order (broker time, partition, offset).  A
+    window re-published every trigger of a long run can own a large share of
+    all records, so the work is split in two levels instead of sorting one
+    window's records in one task:
+
+    1. records are grouped by window id and a bucket of broker time (a
+       contiguous stretch of record order); each bucket counts its own
+       changes and keeps its first and last record;
+    2. the buckets of a window, far fewer than its records, are ordered and
+       a change is added wherever a bucket's first value differs from the
+       previous bucket's last value.
     """
-    order = F.col("published_at"), F.col("partition"), F.col("offset")
-    by_id = Window.partitionBy("id").orderBy(*order)
-    marked = points.withColumn("_prev", F.lag("sentiment_score").over(by_id)).withColumn(
+    order = [F.col("published_at"), F.col("partition"), F.col("offset")]
+    ordering = _record_order()
+    bucketed = points.withColumn("_bucket", F.window("published_at", bucket).start)
+    within = Window.partitionBy("id", "_bucket").orderBy(*order)
+    marked = bucketed.withColumn("_prev", F.lag("sentiment_score").over(within)).withColumn(
         "_changed",
         F.when(F.col("_prev").isNotNull() & (F.col("_prev") != F.col("sentiment_score")), 1).otherwise(0),
     )
-    ordering = _record_order()
-    return marked.groupBy("id").agg(
-        F.count(F.lit(1)).alias("records"),
-        (F.lit(1) + F.sum("_changed")).cast("bigint").alias("versions"),
+    buckets = marked.groupBy("id", "_bucket").agg(
+        F.count(F.lit(1)).alias("_records"),
+        F.sum("_changed").alias("_changes"),
         F.min_by(F.struct("sentiment_score", "published_at"), ordering).alias("_first"),
-        F.max_by(F.struct("sentiment_score", "published_at"), ordering).alias("_final"),
+        F.max_by(F.struct("sentiment_score", "published_at"), ordering).alias("_last"),
+    )
+    across = Window.partitionBy("id").orderBy("_bucket")
+    stitched = buckets.withColumn("_prev_last", F.lag(F.col("_last.sentiment_score")).over(across)).withColumn(
+        "_boundary",
+        F.when(
+            F.col("_prev_last").isNotNull() & (F.col("_prev_last") != F.col("_first.sentiment_score")), 1
+        ).otherwise(0),
+    )
+    return stitched.groupBy("id").agg(
+        F.sum("_records").cast("bigint").alias("records"),
+        (F.lit(1) + F.sum(F.col("_changes") + F.col("_boundary"))).cast("bigint").alias("versions"),
+        F.min_by(F.col("_first"), F.col("_bucket")).alias("_first"),
+        F.max_by(F.col("_last"), F.col("_bucket")).alias("_final"),
     ).select(
         "id",
         "records",

@@ -127,7 +127,8 @@ def watchlist_coverage(watchlist: DataFrame, posts: DataFrame, accounts: DataFra
         F.count(F.when(F.col("lang") == "en", F.lit(1))).alias("en_posts"),
         F.max("created_ts").alias("last_post"),
     )
-    directory = accounts.select(F.col("account_id").alias("_dir_id")).distinct()
+    # account_id is unique in the directory, so this join adds no rows.
+    directory = accounts.select(F.col("account_id").alias("_dir_id"))
     joined = watchlist.join(per_author, watchlist["id"] == per_author["author_id"], "left").join(
         directory, watchlist["id"] == directory["_dir_id"], "left"
     )

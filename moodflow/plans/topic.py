@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodflow.functions.dates import window_key
 from moodflow.functions.text import clean_text, filtered_words
 from moodflow.functions.weights import stand_in_probability
 from moodflow.operators import messages as msg_ops
@@ -13,6 +14,7 @@ from moodflow.operators import sketches
 from moodflow.operators import windows as win_ops
 from moodflow.operators.model import embed_with_model, score_with_model, word_vocabulary
 from moodflow.plans.inputs import post_messages, sentiment_model, table, training_rows
+from moodflow.streaming.analyze import minute_sentiment
 
 
 def decode_post_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,3 +131,16 @@ def embed_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = sentiment_model(spark, tables_dir)
     messages = post_messages(spark, tables_dir).select("partition", "offset", "tweet")
     return embed_with_model(model, messages).select("partition", "offset", "vector")
+
+
+def minute_sentiment_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-minute model sentiment of every post-topic message, computed in batch.
+
+    The batch form of the streaming analyzer, for reprocessing history: its
+    rows equal the analyzer's final windows over the same records.
+    """
+    model = sentiment_model(spark, tables_dir)
+    windows = minute_sentiment(table(spark, tables_dir, "post_topic"), model)
+    return windows.select(
+        window_key("window_start", "window_end").alias("key"), "window_start", "window_end", "n_posts", "sentiment"
+    )

@@ -7,10 +7,10 @@ import decimal
 import math
 from collections import Counter
 
-from moodflow.plans import feed, model, scores, streams, topic, watchlist
+from moodflow.plans import feed, model, quality, scores, streams, topic, watchlist
 from moodflow.sources.tables import TABLE_SCHEMAS
 
-JOB_MODULES = (feed, topic, scores, watchlist, model, streams)
+JOB_MODULES = (feed, topic, scores, watchlist, model, streams, quality)
 
 
 def find_job(name: str):

@@ -189,3 +189,26 @@ def test_encoded_score_values_read_back_as_same_double(spark):
     rows = score_ops.encode_score_records(df).collect()
     assert [float(r.value) for r in rows] == values
     assert rows[0].key == "[2031-05-05 00:00:00, 2031-05-05 00:01:00]"
+
+
+def test_revision_history_brute_force_across_buckets(spark):
+    # Made-up records: two windows, values revised back and forth across minutes.
+    key_a = "[2031-05-05 13:04:00, 2031-05-05 13:05:00]"
+    key_b = "{2031-05-05 13:05:00, 2031-05-05 13:06:00}"
+    values = ["0.1", "0.1", "0.2", "0.2", "0.1", "0.3", "0.3", "bad", "0.3", "0.4"]
+    rows = []
+    for i, v in enumerate(values):
+        for j, key in enumerate((key_a, key_b)):
+            ts = T0 + dt.timedelta(seconds=37 * i + 5 * j)
+            rows.append((j, i, ts, key.encode(), (v if j == 0 else values[-1 - i]).encode()))
+    records = spark.createDataFrame(rows, "partition INT, offset BIGINT, timestamp TIMESTAMP, key BINARY, value BINARY")
+    got = {r.id: r for r in score_ops.revision_history(score_ops.decode_score_records(records)).collect()}
+    for j in (0, 1):
+        seq = [(r[2], float(r[4].decode())) for r in sorted(rows, key=lambda r: (r[2], r[0], r[1]))
+               if r[0] == j and r[4] != b"bad"]
+        changes = sum(1 for a, b in zip(seq, seq[1:]) if a[1] != b[1])
+        row = got["[2031-05-05 13:04:00, 2031-05-05 13:05:00]" if j == 0 else "[2031-05-05 13:05:00, 2031-05-05 13:06:00]"]
+        assert row.records == len(seq)
+        assert row.versions == 1 + changes
+        assert (row.first_score, row.first_at) == (seq[0][1], seq[0][0])
+        assert (row.final_score, row.final_at) == (seq[-1][1], seq[-1][0])

@@ -182,3 +182,13 @@ def test_end_to_end_stream_equals_batch(spark, data_root, tmp_path, table_set):
     assert actual == expected, diff_summary(expected, actual)
     for row in streamed.collect():
         assert 0.0 <= row.sentiment_score <= 1.0
+
+
+def test_backfill_equals_streamed_analyzer(spark, data_root):
+    from moodflow.plans import streams, topic
+
+    tables = os.path.join(data_root, "sf0.01")
+    batch = topic.minute_sentiment_backfill(spark, tables)
+    streamed = streams.analyze_post_stream(spark, tables)
+    expected, actual = as_multiset(batch.collect()), as_multiset(streamed.collect())
+    assert actual == expected, diff_summary(expected, actual)
