@@ -125,13 +125,26 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+# Models already loaded by this application, by (application id, model folder).
+_LOADED: dict[tuple[str, str], PipelineModel] = {}
+
+
 def load_or_fit_model(spark: SparkSession, rows: DataFrame, model_dir: str,
                       settings: ModelSettings = ModelSettings()) -> PipelineModel:
-    """Reload the model saved in ``model_dir``, or fit, save and return a new one."""
+    """Reload the model saved in ``model_dir``, or fit, save and return a new one.
+
+    A model read once is kept for the rest of the application, so jobs that
+    share a session share one loaded model.
+    """
+    key = (spark.sparkContext.applicationId, model_dir)
+    if key in _LOADED:
+        return _LOADED[key]
     if _path_exists(spark, model_dir + "/metadata"):
-        return PipelineModel.load(model_dir)
-    model = fit_sentiment_model(rows, settings)
-    model.write().overwrite().save(model_dir)
+        model = PipelineModel.load(model_dir)
+    else:
+        model = fit_sentiment_model(rows, settings)
+        model.write().overwrite().save(model_dir)
+    _LOADED[key] = model
     return model
 
 

@@ -11,6 +11,7 @@ substituted where a file says ``@name@`` (a fragment) or ``@name(expr)@``
 * ``@messages@``     CTEs ``topic_records`` and ``messages``: decoded post-topic records
 * ``@score_records@``  CTE ``score_records``: validated score records
 * ``@filtered_words(x)@``  lower-cased tokens of ``x`` without stop words
+* ``@cleaned(x)@``         ``x`` cleaned: lower case, trimmed, links and symbols removed
 * ``@stand_in(words)@``    stand-in probability of a word list
 """
 
@@ -128,6 +129,8 @@ score_points AS (
   FROM score_records WHERE reason IS NULL
 )""",
     "stop_words": _stop_list(),
+    # Unicode white space (the White_Space property), for RE2 patterns whose \s is ASCII only.
+    "unicode_space": r"\t\n\x{0b}\f\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}",
 }
 
 EXPRESSIONS = {
@@ -135,6 +138,10 @@ EXPRESSIONS = {
         f"list_filter(list_filter(regexp_split_to_array(lower({x}), '[^A-Za-z0-9_]'), lambda w: w <> ''), "
         f"lambda w: NOT list_contains({_stop_list()}, w))"
     ),
+    "cleaned": lambda x: (
+        f"regexp_replace(regexp_replace(lower({x}), '^[{{space}}]+|[{{space}}]+$', '', 'g'), "
+        f"'http[^{{space}}]+|www.[^{{space}}]+|[^a-z\\n ]', '', 'g')"
+    ).replace("{space}", FRAGMENTS["unicode_space"]),
     "stand_in": lambda words: (
         f"(1.0 / (1.0 + exp(-(-0.25 + CASE WHEN len({words}) > 0 THEN "
         f"list_sum(list_transform({words}, lambda w: (('0x' || substr(md5(w), 1, 2))::INTEGER - 128) / 32.0)) "
@@ -147,8 +154,15 @@ _FRAGMENT = re.compile(r"@(\w+)@")
 
 
 def render(sql: str) -> str:
-    """Substitute shared fragments and expressions into a statement."""
-    sql = _EXPRESSION.sub(lambda m: EXPRESSIONS[m.group(1)](m.group(2)), sql)
+    """Substitute shared fragments and expressions into a statement.
+
+    Expressions may nest; the innermost is expanded first, until none is left.
+    """
+    while True:
+        expanded = _EXPRESSION.sub(lambda m: EXPRESSIONS[m.group(1)](m.group(2)), sql)
+        if expanded == sql:
+            break
+        sql = expanded
     return _FRAGMENT.sub(lambda m: FRAGMENTS[m.group(1)].strip(), sql)
 
 
