@@ -2,7 +2,8 @@
 
 Two transports carry the same envelope (``partition, offset, timestamp, key,
 value``): a Kafka topic, or a folder of Parquet files that a producer keeps
-appending to.  Raw feed lines land as Parquet files too.  The file sources
+appending to.  Raw feed lines land as text files of JSON lines, or as
+Parquet files with ``received_at, raw`` columns.  The file sources
 read every file already present on first start; Kafka starts where the
 caller says.
 """
@@ -10,6 +11,7 @@ caller says.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodflow.sources.tables import TABLE_SCHEMAS
 
@@ -35,6 +37,26 @@ def table_stream(
     return reader.parquet(folder)
 
 
+def landed_lines_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream raw feed lines landed as text files (one JSON document per line).
+
+    ``received_at`` is the landing time of the line's file.
+    """
+    reader = spark.readStream.format("text")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.load(folder).select(
+        F.col("_metadata.file_modification_time").alias("received_at"), F.col("value").alias("raw")
+    )
+
+
+def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch read of landed feed lines, for backfills (same columns as the stream)."""
+    return spark.read.format("text").load(folder).select(
+        F.col("_metadata.file_modification_time").alias("received_at"), F.col("value").alias("raw")
+    )
+
+
 def folder_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Stream every Parquet file written into ``folder`` (a file-transport topic)."""
     return spark.readStream.schema(schema).parquet(folder)

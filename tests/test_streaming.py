@@ -192,3 +192,28 @@ def test_backfill_equals_streamed_analyzer(spark, data_root):
     streamed = streams.analyze_post_stream(spark, tables)
     expected, actual = as_multiset(batch.collect()), as_multiset(streamed.collect())
     assert actual == expected, diff_summary(expected, actual)
+
+
+def test_landed_json_lines_feed_the_ingest_job(spark, tmp_path):
+    from moodflow.sources.streams import landed_lines_stream, read_landed_lines
+
+    # Made-up feed lines, landed as two text files.
+    folder = tmp_path / "landing"
+    os.makedirs(folder)
+    date = "Mon May 05 00:00:07 +0000 2031"
+    (folder / "a.json").write_text(
+        '{"created_at": "%s", "id": 1, "lang": "en", "user": {"id": 7}, "text": "up, up"}\n'
+        '{"delete": {"status": {"id": 1}}}\n' % date
+    )
+    (folder / "b.json").write_text('{"created_at": "%s", "id": 2, "lang": "en", "user": {"id": 7}, "text": ""}\r\n' % date)
+    batch = read_landed_lines(spark, str(folder))
+    assert sorted(r.raw for r in batch.collect())[0].startswith('{"created_at"')
+    assert batch.where(F.col("received_at").isNull()).count() == 0
+    watchlist = spark.createDataFrame([(0, "someone", 7)], "position BIGINT, name STRING, id BIGINT")
+    targets = ingest.IngestTargets.under(str(tmp_path / "ingest"))
+    drain(ingest.start_ingest(landed_lines_stream(spark, str(folder)), watchlist, targets, DRAIN))
+    published = [(r.created_at, r.tweet) for r in ingest.read_published(spark, targets.topic).collect()]
+    assert published == [(date, "up up")]
+    assert spark.read.parquet(targets.archive).count() == 2
+    reasons = [r.reason for r in spark.read.parquet(targets.quarantine).collect()]
+    assert reasons == ["no_created_at"]
