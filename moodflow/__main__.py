@@ -2,6 +2,7 @@
 
     python -m moodflow list
     python -m moodflow run JOB TABLES_DIR [--output PATH] [--show N] [--master local[8]]
+    python -m moodflow serve SERVICE TABLES_DIR --state DIR [--landing DIR] [--trigger "1 minute"] [--once]
 
 ``run`` writes the job's result as Parquet to ``--output``, or prints the
 first ``--show`` rows.  State that jobs keep between runs (saved model,
@@ -47,7 +48,18 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--show", type=int, default=20)
     run.add_argument("--master")
     run.add_argument("--conf", action="append", default=[], help="extra Spark setting key=value")
+    serve = sub.add_parser("serve", help="run a long-running streaming service")
+    serve.add_argument("service", choices=["ingest", "analyze", "index"])
+    serve.add_argument("tables_dir", help="folder with the watchlist and training tables")
+    serve.add_argument("--state", required=True, help="shared folder for outputs and checkpoints")
+    serve.add_argument("--landing", help="folder where feed lines land (ingest)")
+    serve.add_argument("--trigger", default="1 minute", help="processing-time trigger")
+    serve.add_argument("--once", action="store_true", help="process what is available, then stop")
+    serve.add_argument("--master")
+    serve.add_argument("--conf", action="append", default=[], help="extra Spark setting key=value")
     args = parser.parse_args(argv)
+    if args.command == "serve":
+        return _serve(args, parser)
 
     catalog = jobs()
     if args.command == "list":
@@ -71,5 +83,26 @@ def main(argv: list[str] | None = None) -> int:
     return 0
 
 
+def _serve(args, parser) -> int:
+    from moodflow.session import build_session
+    from moodflow.streaming import services
+    from moodflow.streaming.runner import DRAIN, drain
+
+    extra = dict(item.split("=", 1) for item in args.conf)
+    spark = build_session(app_name=f"moodflow-{args.service}", master=args.master, extra=extra)
+    trigger = DRAIN if args.once else {"processingTime": args.trigger}
+    if args.service == "ingest":
+        if not args.landing:
+            parser.error("ingest needs --landing")
+        queries = services.serve_ingest(spark, args.tables_dir, args.state, args.landing, trigger)
+    elif args.service == "analyze":
+        queries = services.serve_analyze(spark, args.tables_dir, args.state, trigger)
+    else:
+        queries = services.serve_index(spark, args.state, trigger)
+    drain(*queries)
+    spark.stop()
+    return 0
+
+
 if __name__ == "__main__":
     sys.exit(main())

@@ -20,10 +20,13 @@ def configure(spark: SparkSession) -> SparkSession:
     """Pin the settings every job relies on, on a session built elsewhere.
 
     Post times are instants and every text format in the jobs is UTC, so the
-    session zone must be UTC.  Adaptive execution re-plans joins and
-    coalesces shuffle partitions at run time, and splits skewed join keys.
+    session zone must be UTC.  Dates are parsed strictly (an impossible date
+    such as 30 February is null, never rolled over).  Adaptive execution
+    re-plans joins and coalesces shuffle partitions at run time, and splits
+    skewed join keys.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.legacy.timeParserPolicy", "CORRECTED")
     spark.conf.set("spark.sql.adaptive.enabled", "true")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
