@@ -37,9 +37,11 @@ ENGLISH_STOP_WORDS = (
     "what's", "when's", "where's", "who's", "why's", "would",
 )
 
-# Token split: every character outside ASCII letters, digits and underscore
-# (Java's \W), applied after lower-casing, as RegexTokenizer(pattern="\\W") does.
-TOKEN_SEPARATOR = "[^A-Za-z0-9_]"
+# A token: a maximal run of ASCII letters, digits and underscore in the
+# lower-cased text.  Splitting at every other character (Java's \W) and
+# dropping empty pieces, as RegexTokenizer(pattern="\\W") does, gives the same
+# tokens; matching the runs directly produces no empty pieces to drop.
+TOKEN_PATTERN = "[a-z0-9_]+"
 
 # Cleaning patterns, applied in order to the lower-cased text, each match
 # replaced by nothing.  (?U) makes \s and \S Unicode-aware and (?d) lets "."
@@ -61,9 +63,8 @@ def clean_text(text) -> Column:
 
 
 def tokens(text) -> Column:
-    """Lower-cased word tokens in order; empty pieces dropped.  Null text gives null."""
-    pieces = F.split(F.lower(as_col(text)), TOKEN_SEPARATOR)
-    return F.filter(pieces, lambda piece: F.length(piece) > 0)
+    """Lower-cased word tokens in order.  Null text gives null."""
+    return F.regexp_extract_all(F.lower(as_col(text)), F.lit(TOKEN_PATTERN), 0)
 
 
 def remove_stop_words(words, stop_words=ENGLISH_STOP_WORDS) -> Column:
