@@ -64,14 +64,17 @@ def join_path(base: str, *parts: str) -> str:
 def workspace(spark: SparkSession, *parts: str) -> str:
     """Return a folder under the session's shared working folder.
 
-    Reads ``spark.checkpoint.dir`` from the session.  When it is unset and the
-    session is local (as in tests), a private folder is made once per session
-    and also used as the RDD checkpoint folder.  On a cluster an unset value is
+    Reads ``spark.checkpoint.dir`` from the session (or the folder given to
+    ``setCheckpointDir``).  When neither is set and the session is local (as in
+    tests), a private folder is made once per session and also used as the
+    RDD checkpoint folder.  On a cluster an unset value is
     an error, because a machine-local folder would not survive executor loss.
     """
     base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not base:
         base = spark.conf.get(_WORKSPACE_KEY, None)
+    if not base:
+        base = spark.sparkContext.getCheckpointDir()
     if not base:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(

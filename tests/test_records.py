@@ -212,3 +212,20 @@ def test_revision_history_brute_force_across_buckets(spark):
         assert row.versions == 1 + changes
         assert (row.first_score, row.first_at) == (seq[0][1], seq[0][0])
         assert (row.final_score, row.final_at) == (seq[-1][1], seq[-1][0])
+
+
+def test_archive_backfill_rerun_changes_nothing(spark, data_root, tmp_path):
+    import os
+
+    from moodflow.plans import feed as feed_plans
+    from tests.helpers import as_multiset
+
+    tables = os.path.join(data_root, "odd")
+    target = str(tmp_path / "archive")
+    first = as_multiset(feed_plans.archive_feed_backfill(spark, tables, target).collect())
+    second = as_multiset(feed_plans.archive_feed_backfill(spark, tables, target).collect())
+    assert first == second
+    lines = feed_ops.annotate_feed_lines(spark.read.parquet(os.path.join(tables, "feed_posts.parquet")))
+    assert sum(first.values()) == lines.where("is_post").count()
+    quarantined = spark.read.parquet(target + "/quarantine")
+    assert quarantined.count() == lines.where("NOT is_post").count()

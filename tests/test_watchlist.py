@@ -124,3 +124,17 @@ def test_resolve_watchlist_writes_and_reuses(spark, tmp_path):
         "multiLine", True).csv(target + "/unresolved").collect()
     assert sorted(r.line_no for r in unresolved) == [0, 3, 4, 5, 6, 7, 8]
     assert read_watchlist_csv(spark, target + "/watchlist").where(F.col("id") == BIG).count() == 1
+
+
+def test_resolve_watchlist_fails_and_writes_nothing_when_nothing_matches(spark, tmp_path):
+    import pytest
+
+    tables = tmp_path / "tables"
+    os.makedirs(tables)
+    spark.createDataFrame([(0, "nobody"), (1, None)], "line_no BIGINT, handle STRING").write.parquet(
+        str(tables / "handles.parquet"))
+    _accounts(spark).write.parquet(str(tables / "accounts.parquet"))
+    target = tmp_path / "out"
+    with pytest.raises(watch_plans.NoHandleResolved):
+        watch_plans.resolve_watchlist(spark, str(tables), str(target))
+    assert not target.exists()
