@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs whose result plain SQL can state.
+"""Oracle SQL (DuckDB dialect) for the jobs whose result plain SQL can state.
 
 Each ``<job>.sql`` file beside the job code states what that job returns,
 over views named after the tables.  They are used to test the Spark jobs,
@@ -167,5 +167,5 @@ def render(sql: str) -> str:
 
 
 def oracle_queries() -> dict[str, str]:
-    """Every job's reference SQL, keyed by the job's name."""
+    """Every job's oracle SQL, keyed by the job's name."""
     return {path.stem: render(path.read_text()) for path in sorted(SQL_DIR.glob("*.sql"))}

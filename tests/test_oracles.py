@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns exactly the rows DuckDB computes from it."""
+"""Each job with oracle SQL returns exactly the rows DuckDB computes from it."""
 
 import os
 
@@ -12,7 +12,7 @@ ORACLES = oracle_queries()
 
 @pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_job_matches_reference_sql(spark, data_root, name, table_set):
+def test_job_matches_oracle_sql(spark, data_root, name, table_set):
     tables_dir = os.path.join(data_root, table_set)
     result = find_job(name)(spark, tables_dir)
     columns, expected_rows = duckdb_rows(tables_dir, ORACLES[name])
