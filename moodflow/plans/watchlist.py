@@ -11,7 +11,7 @@ from moodflow.operators.indexing import with_consecutive_index
 from moodflow.plans.inputs import feed_lines, table
 from moodflow.session import fingerprint, workspace
 from moodflow.sinks.files import path_exists
-from moodflow.sinks.tables import write_csv_table
+from moodflow.sinks.tables import write_csv_table, write_watchlist_csv
 from moodflow.sources.tables import read_watchlist_csv, table_path
 
 
@@ -81,7 +81,7 @@ def resolve_watchlist(spark: SparkSession, tables_dir: str, target: str | None =
     rows = numbered.select(
         "position", F.col("handle").alias("name"), F.col("account_id").alias("id")
     )
-    write_csv_table(rows.orderBy("position"), saved)
+    write_watchlist_csv(rows, saved)
     unresolved = watch_ops.unresolved_handles(handles, accounts).orderBy("line_no")
     write_csv_table(unresolved, target + "/unresolved")
     return read_watchlist_csv(spark, saved)

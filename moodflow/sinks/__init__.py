@@ -8,6 +8,7 @@ from moodflow.sinks.tables import (
     write_archive,
     write_batch,
     write_csv_table,
+    write_watchlist_csv,
 )
 
 __all__ = [
@@ -21,4 +22,5 @@ __all__ = [
     "write_archive",
     "write_batch",
     "write_csv_table",
+    "write_watchlist_csv",
 ]

@@ -81,3 +81,11 @@ def publish_to_kafka(rows: DataFrame, bootstrap_servers: str, topic: str, value:
 def write_csv_table(rows: DataFrame, target: str, mode: str = "overwrite") -> None:
     """Write a headed CSV table whose text reads back exactly (see CSV_OPTIONS)."""
     rows.write.mode(mode).options(**CSV_OPTIONS).csv(target)
+
+
+def write_watchlist_csv(rows: DataFrame, target: str) -> None:
+    """Write a watchlist (``position, name, id``) as a headed CSV in position order.
+
+    Ids are written as plain 64-bit integers, so 19-digit ids keep every digit.
+    """
+    write_csv_table(rows.select("position", "name", "id").orderBy("position"), target)

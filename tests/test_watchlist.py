@@ -138,3 +138,11 @@ def test_resolve_watchlist_fails_and_writes_nothing_when_nothing_matches(spark,
     with pytest.raises(watch_plans.NoHandleResolved):
         watch_plans.resolve_watchlist(spark, str(tables), str(target))
     assert not target.exists()
+
+
+def test_training_csv_reader_on_awkward_lines(spark, tmp_path):
+    # A made-up training file: doubled quotes, a quoted newline, a bad label and an empty text.
+    path = tmp_path / "train.csv"
+    path.write_text('id,label,tweet\n1,0,"say ""hi"", ok"\n2,x,bad\n3,1,\n4,1,"two\nlines"\n')
+    rows = {r.id: (r.label, r.tweet) for r in read_training_csv(spark, str(path)).collect()}
+    assert rows == {1: (0, 'say "hi", ok'), 2: (None, "bad"), 3: (1, None), 4: (1, "two\nlines")}
