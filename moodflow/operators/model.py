@@ -185,6 +185,45 @@ def word_vectors(model: PipelineModel) -> DataFrame:
     return vectors.select("word", vector_to_array(F.col("vector")).alias("vector"))
 
 
+def word_weights(model: PipelineModel) -> DataFrame:
+    """Each vocabulary word's weight in the model's logit: ``word, weight``.
+
+    The feature is the mean of the post's word vectors (unknown words count
+    as zero vectors) and the classifier is linear, so the logit is the
+    intercept plus the mean over the post's words of
+    ``coefficients . vector(word)``.  The weight table is therefore an exact
+    restatement of the model, one number per vocabulary word, and shows
+    which words push a score up or down.  It is computed on the executors
+    from the vocabulary table; only the 100 coefficients are shipped.
+    """
+    coefficients = [float(c) for c in model.stages[3].coefficients.toArray()]
+    vectors = word_vectors(model)
+    dot = F.aggregate(
+        F.zip_with(F.col("vector"), F.array(*[F.lit(c) for c in coefficients]), lambda v, c: v * c),
+        F.lit(0.0),
+        lambda acc, x: acc + x,
+    )
+    return vectors.select("word", dot.alias("weight"))
+
+
+def score_with_word_weights(posts: DataFrame, weights: DataFrame, intercept: float,
+                            key: list[str], text: str = "tweet") -> DataFrame:
+    """Probability of label 1 from a word-weight table: sigmoid(intercept + mean weight).
+
+    Words missing from the table weigh 0 but still count in the mean; a post
+    with no words scores the intercept.  ``key`` identifies a post.
+    """
+    exploded = posts.select(*key, F.explode_outer(filtered_words(F.col(text))).alias("_word"))
+    joined = exploded.join(weights, exploded["_word"] == weights["word"], "left")
+    per_post = joined.groupBy(*key).agg(
+        F.count("_word").alias("_n"), F.sum(F.coalesce(F.col("weight"), F.lit(0.0))).alias("_total")
+    )
+    mean = F.when(F.col("_n") > 0, F.col("_total") / F.col("_n")).otherwise(F.lit(0.0))
+    return per_post.select(
+        *key, (F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.lit(intercept) + mean)))).alias("probability")
+    )
+
+
 def word_vocabulary(rows: DataFrame, min_count: int = 5) -> DataFrame:
     """Filtered training words seen at least ``min_count`` times, with their counts.
 

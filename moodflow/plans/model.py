@@ -67,3 +67,8 @@ def evaluate_sentiment_holdout(spark: SparkSession, tables_dir: str) -> DataFram
 def calibrate_fixed_weight_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Two-parameter logistic calibration of labels on the stand-in word-weight score."""
     return model_ops.calibrate_stand_in(spark, training_rows(spark, tables_dir))
+
+
+def model_word_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vocabulary word's contribution to the model's logit, to explain scores."""
+    return model_ops.word_weights(sentiment_model(spark, tables_dir))

@@ -134,3 +134,18 @@ def test_holdout_counts(spark, tables):
     assert row.holdout_positives == hold.where("label = 1").count()
     assert 0.0 <= row.accuracy <= 1.0
     assert 0.0 <= row.auc <= 1.0
+
+
+def test_word_weights_restate_the_model_exactly(spark, tables, fitted):
+    from moodflow.operators.messages import decode_post_messages
+
+    model, _ = fitted
+    messages = decode_post_messages(read_table(spark, tables, "post_topic")).select("partition", "offset", "tweet")
+    direct = {(r.partition, r.offset): r.probability for r in model_ops.score_with_model(model, messages).collect()}
+    weights = model_ops.word_weights(model)
+    via_weights = model_ops.score_with_word_weights(
+        messages, weights, float(model.stages[3].intercept), ["partition", "offset"]
+    ).collect()
+    assert len(via_weights) == len(direct)
+    for row in via_weights:
+        assert row.probability == pytest.approx(direct[(row.partition, row.offset)], abs=1e-9)
