@@ -21,7 +21,7 @@ from moodflow.operators.messages import annotate_messages
 from moodflow.operators.model import score_with_model
 from moodflow.operators.windows import MINUTE
 from moodflow.session import join_path
-from moodflow.sinks.keyed import read_keyed, upsert_keyed
+from moodflow.sinks.keyed import compact_keyed, read_keyed, upsert_keyed
 from moodflow.streaming.runner import start
 
 # How far behind the newest post time a message may arrive and still count.
@@ -76,3 +76,8 @@ def start_watermarked(records_stream: DataFrame, model: PipelineModel, targets:
 
 def read_windows(spark: SparkSession, targets: WatermarkTargets) -> DataFrame:
     return read_keyed(spark, targets.windows, ["window_start"], WINDOW_SCHEMA)
+
+
+def compact_windows(spark: SparkSession, targets: WatermarkTargets) -> str | None:
+    """Compact the upserted minutes of a long run (readers see the same rows)."""
+    return compact_keyed(spark, targets.windows, ["window_start"], WINDOW_SCHEMA)

@@ -217,3 +217,21 @@ def test_landed_json_lines_feed_the_ingest_job(spark, tmp_path):
     assert spark.read.parquet(targets.archive).count() == 2
     reasons = [r.reason for r in spark.read.parquet(targets.quarantine).collect()]
     assert reasons == ["no_created_at"]
+
+
+def test_keyed_upserts_compact_without_changing_rows(spark, tmp_path):
+    from moodflow.sinks.keyed import compact_keyed, read_keyed
+
+    schema = "k STRING, v DOUBLE"
+    table = str(tmp_path / "keyed")
+    batches = [[("a", 1.0), ("b", 2.0)], [("a", 3.0)], [("c", 4.0), ("b", 5.0)]]
+    for batch_id, rows in enumerate(batches):
+        upsert_keyed(spark.createDataFrame(rows, schema), table, batch_id)
+    expected = {"a": 3.0, "b": 5.0, "c": 4.0}
+    assert {r.k: r.v for r in read_keyed(spark, table, ["k"], schema).collect()} == expected
+    compact_keyed(spark, table, ["k"], schema)
+    assert {r.k: r.v for r in read_keyed(spark, table, ["k"], schema).collect()} == expected
+    upsert_keyed(spark.createDataFrame([("a", 9.0)], schema), table, 3)
+    upsert_keyed(spark.createDataFrame([("a", 3.0), ("b", 2.0)], schema), table, 1)
+    compact_keyed(spark, table, ["k"], schema)
+    assert {r.k: r.v for r in read_keyed(spark, table, ["k"], schema).collect()} == {"a": 9.0, "b": 5.0, "c": 4.0}
