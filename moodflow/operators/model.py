@@ -159,24 +159,17 @@ def score_with_model(model: PipelineModel, posts: DataFrame, text: str = "tweet"
     The input's other columns are kept.  Intermediate columns of the
     pipeline are dropped, and Catalyst prunes the unused ones away.
     """
-    renamed = posts.withColumnRenamed(text, "tweet") if text != "tweet" else posts
-    scored = model.transform(renamed)
-    keep = [c for c in renamed.columns]
-    out = scored.select(*keep, positive_probability().alias("_p"))
-    out = out.withColumnRenamed("_p", "probability")
-    if text != "tweet":
-        out = out.withColumnRenamed("tweet", text)
-    return out
+    renamed = posts if text == "tweet" else posts.withColumnRenamed(text, "tweet")
+    out = model.transform(renamed).select(*renamed.columns, positive_probability().alias("probability"))
+    return out if text == "tweet" else out.withColumnRenamed("tweet", text)
 
 
 def embed_with_model(model: PipelineModel, posts: DataFrame, text: str = "tweet") -> DataFrame:
     """Add ``vector`` (the embedding feature as an array of doubles) to each post."""
     featurizer = PipelineModel(stages=model.stages[:3])
-    renamed = posts.withColumnRenamed(text, "tweet") if text != "tweet" else posts
-    embedded = featurizer.transform(renamed)
-    return embedded.select(*renamed.columns, vector_to_array(F.col("vector")).alias("_v")).withColumnRenamed(
-        "_v", "vector"
-    )
+    renamed = posts if text == "tweet" else posts.withColumnRenamed(text, "tweet")
+    out = featurizer.transform(renamed).select(*renamed.columns, vector_to_array(F.col("vector")).alias("vector"))
+    return out if text == "tweet" else out.withColumnRenamed("tweet", text)
 
 
 def word_vectors(model: PipelineModel) -> DataFrame:
