@@ -136,21 +136,24 @@ def archive_rows(annotated: DataFrame) -> DataFrame:
     )
 
 
-def archive_document(raw="raw", created_ts="created_ts") -> Column:
-    """The post object as JSON with its ``timestamp`` field set from the post time.
-
-    The object is read as ``MAP<STRING, VARIANT>``, so nested values, numbers
-    of any width and escapes pass through unchanged.
+def export_archive_documents(lines: DataFrame, raw: str = "raw") -> DataFrame:
+    """One JSON document per post line, ready for a document index.
+
+    The document is the post object with its ``timestamp`` field set from
+    the post time (``yyyy-MM-ddTHH:mm:ss.SSSSSS+0000``).  Each line is parsed
+    once, as ``MAP<STRING, VARIANT>``: that parse is null exactly for lines
+    that are not JSON objects, gives the created_at text, and carries nested
+    values, numbers of any width and escapes through to the document
+    unchanged.
     """
-    fields = F.from_json(F.col(raw) if isinstance(raw, str) else raw, "MAP<STRING, VARIANT>")
+    parsed = evaluate_once(lines, F.from_json(F.col(raw), "MAP<STRING, VARIANT>").alias("_fields"))
+    fields = F.col("_fields")
+    created_ts = parse_post_time(F.try_variant_get(fields["created_at"], "$", "string"))
     kept = F.map_filter(fields, lambda key, _value: key != F.lit("timestamp"))
     stamp = F.create_map(F.lit("timestamp"), archive_stamp(created_ts).cast("variant"))
-    return F.to_json(F.map_concat(kept, stamp))
-
-
-def export_archive_documents(annotated: DataFrame) -> DataFrame:
-    """One JSON document per post line, ready for a document index."""
-    return annotated.where(F.col("is_post")).select(archive_document().alias("doc"))
+    return parsed.where(fields.isNotNull() & created_ts.isNotNull()).select(
+        F.to_json(F.map_concat(kept, stamp)).alias("doc")
+    )
 
 
 def parse_event_times(annotated: DataFrame) -> DataFrame:

@@ -144,7 +144,7 @@ def duplicate_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def export_archive_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts as JSON documents with a UTC ``timestamp`` field, for a document index."""
-    return feed_ops.export_archive_documents(feed_lines(spark, tables_dir))
+    return feed_ops.export_archive_documents(table(spark, tables_dir, "feed_posts"))
 
 
 def archive_feed_backfill(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

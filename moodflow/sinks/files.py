@@ -58,10 +58,3 @@ def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
     jvm.org.apache.hadoop.fs.FileContext.getFileContext(
         hadoop_path.toUri(), spark.sparkContext._jsc.hadoopConfiguration()
     ).rename(staging, hadoop_path, rename_options)
-
-
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this job wrote earlier in the same run."""
-    fs, hadoop_path = _fs_and_path(spark, path)
-    if fs.exists(hadoop_path):
-        fs.delete(hadoop_path, True)

@@ -82,13 +82,27 @@ def test_archive_stamp_and_documents(spark):
     assert row.date == dt.date(2031, 5, 5)
     raw = '{"created_at": "%s", "id": %d, "timestamp": "old", "n": {"x": [1, 2.5, null, true]}, "s": "caf\\u00e9"}' % (
         DATE, BIG_ID)
-    one = feed_ops.annotate_feed_lines(spark.createDataFrame([(T0, raw)], "received_at TIMESTAMP, raw STRING"))
+    one = spark.createDataFrame([(T0, raw)], "received_at TIMESTAMP, raw STRING")
     doc = json.loads(feed_ops.export_archive_documents(one).first().doc)
     original = json.loads(raw)
     original["timestamp"] = "2031-05-05T00:00:07.000000+0000"
     assert doc == original
 
 
+def test_documents_are_exported_for_posts_only(spark):
+    lines = spark.createDataFrame([(T0, raw) for raw, *_ in FEED_CASES], "received_at TIMESTAMP, raw STRING")
+    docs = [json.loads(r.doc) for r in feed_ops.export_archive_documents(lines).collect()]
+    expected = []
+    for raw, archived, _, _ in FEED_CASES:
+        if archived:
+            obj = json.loads(raw)
+            obj["timestamp"] = "2031-05-05T00:00:07.000000+0000"
+            expected.append(obj)
+    assert sorted(docs, key=lambda d: json.dumps(d, sort_keys=True)) == sorted(
+        expected, key=lambda d: json.dumps(d, sort_keys=True)
+    )
+
+
 def test_message_values_round_trip(spark):
     annotated = _feed(spark)
     messages = feed_ops.encode_post_messages(annotated).collect()
