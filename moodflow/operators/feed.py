@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodflow.functions.dates import archive_stamp, parse_post_time
-from moodflow.functions.text import has_any_word, strip_commas
+from moodflow.functions.text import has_any_word, strip_commas, tokens
 from moodflow.functions.util import evaluate_once
 
 # Fields of a post that the jobs read; other fields are skipped by the parser.
@@ -127,6 +127,33 @@ def filter_keywords(posts: DataFrame, terms, text: str = "text") -> DataFrame:
     return posts.where(has_any_word(F.col(text), terms))
 
 
+def keyword_daily_counts(posts: DataFrame, terms, text: str = "text") -> DataFrame:
+    """Posts and distinct authors per tracked term and UTC day of post time.
+
+    A term counts when it is a whole word of the text, ignoring case (the
+    rule of ``filter_keywords``); a post naming two terms counts once for
+    each.  Returns ``keyword, date, posts, authors``.  Each post's tokens are
+    intersected with the term list in one pass, and the counts combine on
+    each partition before the shuffle, so a term that fills a third of the
+    feed costs one partial row per (term, day, author) and partition.
+    """
+    wanted = sorted({term.lower() for term in terms})
+    if not wanted:
+        return posts.where(F.lit(False)).select(
+            F.lit(None).cast("string").alias("keyword"),
+            F.lit(None).cast("date").alias("date"),
+            F.lit(0).cast("bigint").alias("posts"),
+            F.lit(0).cast("bigint").alias("authors"),
+        )
+    named = F.array_intersect(F.array(*[F.lit(term) for term in wanted]), tokens(F.col(text)))
+    mentions = posts.select(
+        F.explode(named).alias("keyword"), F.to_date("created_ts").alias("date"), "author_id"
+    )
+    return mentions.groupBy("keyword", "date").agg(
+        F.count(F.lit(1)).alias("posts"), F.count_distinct("author_id").alias("authors")
+    )
+
+
 def archive_rows(annotated: DataFrame) -> DataFrame:
     """Archive rows for every post: the raw line, its UTC stamp text and its UTC date."""
     return annotated.where(F.col("is_post")).select(

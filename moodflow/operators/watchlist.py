@@ -140,3 +140,29 @@ def watchlist_coverage(watchlist: DataFrame, posts: DataFrame, accounts: DataFra
         F.col("last_post"),
         F.col("_dir_id").isNotNull().alias("in_directory"),
     )
+
+
+def followed_share_per_window(posts: DataFrame, watchlist: DataFrame, n: int | None = FOLLOW_LIMIT,
+                              length: str = "1 minute", author: str = "author_id") -> DataFrame:
+    """Per window of post time: all posts, those by followed accounts, and their share.
+
+    Returns ``window_start, window_end, posts, followed_posts, followed_share``
+    for every window holding a post.  Posts are flagged by a left join on
+    the distinct followed ids (so no post is repeated); the id list is
+    broadcast only under a head limit, whose size is proven.  Both counts
+    come from one aggregation pass.
+    """
+    ids = followed_ids(watchlist, n)
+    if n is not None:
+        ids = F.broadcast(ids)
+    flagged = posts.join(ids, posts[author] == ids["_followed_id"], "left")
+    return flagged.groupBy(F.window("created_ts", length).alias("_w")).agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.count("_followed_id").alias("followed_posts"),
+    ).select(
+        F.col("_w.start").alias("window_start"),
+        F.col("_w.end").alias("window_end"),
+        "posts",
+        "followed_posts",
+        (F.col("followed_posts") / F.col("posts")).alias("followed_share"),
+    )

@@ -126,6 +126,27 @@ def account_daily_sentiment_fixed_weights(spark: SparkSession, tables_dir: str)
     )
 
 
+def keyword_daily_counts(spark: SparkSession, tables_dir: str, terms=TRACKED_TERMS) -> DataFrame:
+    """Posts and distinct authors per tracked keyword and UTC day, among English posts.
+
+    Shows how busy each candidate keyword is before it is tracked by the
+    keyword-following mode.
+    """
+    posts = feed_ops.feed_posts(feed_lines(spark, tables_dir)).where(F.col("lang") == "en")
+    return feed_ops.keyword_daily_counts(posts, terms)
+
+
+def followed_minute_coverage(spark: SparkSession, tables_dir: str,
+                             n: int = watch_ops.FOLLOW_LIMIT) -> DataFrame:
+    """Per minute: English posts, those by the first ``n`` watchlist accounts, and their share.
+
+    Shows how much of the English feed the followed accounts capture.
+    """
+    posts = feed_ops.feed_posts(feed_lines(spark, tables_dir)).where(F.col("lang") == "en")
+    coverage = watch_ops.followed_share_per_window(posts, table(spark, tables_dir, "watchlist"), n)
+    return coverage.withColumnRenamed("posts", "english_posts")
+
+
 def archive_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts and distinct authors per UTC day and language."""
     return daily_counts(feed_ops.feed_posts(feed_lines(spark, tables_dir)))
