@@ -60,3 +60,18 @@ def test_message_jobs_parse_each_record_once(spark, tables):
 def test_top_words_limit_runs_before_the_shuffle(spark, tables):
     plan = _plan(topic.top_words_per_hour(spark, tables))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_keyword_counts_combine_before_the_shuffle(spark, tables):
+    df = feed.keyword_daily_counts(spark, tables)
+    plan = _plan(df)
+    assert plan.count("jsonObjectKeys") == 1
+    assert "partial_count" in plan
+    assert "struct<raw:string>" in df._jdf.queryExecution().toString()
+
+
+def test_coverage_broadcasts_only_the_followed_head(spark, tables):
+    plan = _plan(feed.followed_minute_coverage(spark, tables))
+    assert "BroadcastHashJoin" in plan and "LeftOuter" in plan
+    assert "TakeOrderedAndProject" in plan or "limit=50" in plan.replace(" ", "")
+    assert plan.count("jsonObjectKeys") == 1
