@@ -115,6 +115,23 @@ def keyword_minute_sentiment_fixed_weights(spark: SparkSession, tables_dir: str,
     return mean_per_window(_stand_in_scored(posts)).select("window_end", "n_posts", "sentiment")
 
 
+def keyword_minute_sentiment(spark: SparkSession, tables_dir: str, terms=TRACKED_TERMS) -> DataFrame:
+    """Per-minute model sentiment of English posts that mention a tracked keyword.
+
+    The keyword-following mode's series: the posts of
+    ``keyword_minute_sentiment_fixed_weights``, scored by the fitted model
+    instead of the stand-in.  The model is a broadcast vocabulary lookup and
+    a linear classifier evaluated in the JVM, so scoring is a narrow
+    per-row step before the one per-minute aggregate.
+    """
+    model = sentiment_model(spark, tables_dir)
+    posts = feed_ops.publishable_text(feed_lines(spark, tables_dir)).where(
+        (F.col("lang") == "en") & has_any_word(F.col("text"), terms)
+    )
+    scored = score_with_model(model, posts.select("created_ts", "tweet"))
+    return mean_per_window(scored).select("window_end", "n_posts", "sentiment")
+
+
 def account_daily_sentiment_fixed_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily stand-in sentiment per watchlist account, from its English posts."""
     posts = feed_ops.publishable_text(feed_lines(spark, tables_dir)).where(F.col("lang") == "en")

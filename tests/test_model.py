@@ -1,7 +1,9 @@
 """Properties of the sentiment model on the sf0.01 labeled posts."""
 
+import datetime as dt
 import math
 import os
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from moodflow.functions.text import ENGLISH_STOP_WORDS
 from moodflow.operators import model as model_ops
+from moodflow.plans import feed as feed_plans
 from moodflow.plans import model as model_plans
 from moodflow.sources.tables import read_table
 
@@ -149,3 +152,30 @@ def test_word_weights_restate_the_model_exactly(spark, tables, fitted):
     assert len(via_weights) == len(direct)
     for row in via_weights:
         assert row.probability == pytest.approx(direct[(row.partition, row.offset)], abs=1e-9)
+
+
+def test_keyword_minute_sentiment_is_mean_of_archive_scores(spark, tables):
+    keyword_posts = {
+        (r.post_id, r.created_ts) for r in feed_plans.filter_keywords(spark, tables).collect()
+    }
+    sums = defaultdict(lambda: [0, 0.0])
+    for r in feed_plans.score_archive_posts(spark, tables).where(F.col("lang") == "en").collect():
+        if (r.post_id, r.created_ts) in keyword_posts:
+            end = r.created_ts.replace(second=0, microsecond=0)
+            sums[end][0] += 1
+            sums[end][1] += r.probability
+    expected = {end: (n, total / n) for end, (n, total) in sums.items()}
+
+    got = {}
+    for r in feed_plans.keyword_minute_sentiment(spark, tables).collect():
+        got[r.window_end - dt.timedelta(minutes=1)] = (r.n_posts, r.sentiment)
+    assert got.keys() == expected.keys()
+    for start, (n, mean) in expected.items():
+        assert got[start][0] == n
+        assert got[start][1] == pytest.approx(mean, abs=1e-12)
+
+    stand_in = {
+        r.window_end: r.n_posts
+        for r in feed_plans.keyword_minute_sentiment_fixed_weights(spark, tables).collect()
+    }
+    assert {start + dt.timedelta(minutes=1): n for start, (n, _) in got.items()} == stand_in
