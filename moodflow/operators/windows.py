@@ -101,3 +101,30 @@ def daily_counts(posts: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("posts"),
         F.count_distinct("author_id").alias("authors"),
     )
+
+
+def top_author_share(posts: DataFrame, length: str = MINUTE, ts: str = "created_ts",
+                     author: str = "author_id") -> DataFrame:
+    """Per window: posts, the author with most of them, that author's posts and share.
+
+    Ties go to the smallest author id.  Posts are first counted per (window,
+    author), combining on each partition, so an author holding a third of
+    the feed costs one partial row per window and partition; the second
+    aggregate picks the top author per window with ``min_by`` over
+    (-posts, author) rather than sorting each window's authors.
+    """
+    per_author = posts.groupBy(F.window(F.col(ts), length).alias("_w"), F.col(author).alias("_a")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    per_window = per_author.groupBy("_w").agg(
+        F.sum("_n").alias("n_posts"),
+        F.min_by(F.struct("_n", "_a"), F.struct(-F.col("_n"), F.col("_a"))).alias("_top"),
+    )
+    return per_window.select(
+        F.col("_w.start").alias("window_start"),
+        F.col("_w.end").alias("window_end"),
+        "n_posts",
+        F.col("_top._a").alias("top_author_id"),
+        F.col("_top._n").alias("top_author_posts"),
+        (F.col("_top._n") / F.col("n_posts")).alias("top_author_share"),
+    )

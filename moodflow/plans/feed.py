@@ -12,7 +12,12 @@ from moodflow.operators import feed as feed_ops
 from moodflow.operators import watchlist as watch_ops
 from moodflow.operators.model import score_with_model
 from moodflow.operators.sketches import approx_distinct_authors_per_hour as hll_authors
-from moodflow.operators.windows import daily_counts, duplicate_deliveries, mean_per_window
+from moodflow.operators.windows import (
+    daily_counts,
+    duplicate_deliveries,
+    mean_per_window,
+    top_author_share,
+)
 from moodflow.plans.inputs import feed_lines, sentiment_model, table
 from moodflow.session import fingerprint, workspace
 from moodflow.sinks.tables import write_archive
@@ -106,6 +111,17 @@ def minute_sentiment_fixed_weights(spark: SparkSession, tables_dir: str,
     return minute_sentiment_windows(spark, tables_dir, n).select("window_end", "n_posts", "sentiment")
 
 
+def minute_top_author_share(spark: SparkSession, tables_dir: str,
+                            n: int = watch_ops.FOLLOW_LIMIT) -> DataFrame:
+    """Per minute of followed English posts: the busiest account and its share of the minute.
+
+    Covers the posts the per-minute series averages, so a high share marks a
+    minute whose sentiment is mostly one account's.
+    """
+    posts = _followed_english(spark, tables_dir, n)
+    return top_author_share(posts.select("created_ts", "author_id"))
+
+
 def keyword_minute_sentiment_fixed_weights(spark: SparkSession, tables_dir: str,
                                            terms=TRACKED_TERMS) -> DataFrame:
     """Per-minute stand-in sentiment of English posts that mention a tracked keyword."""

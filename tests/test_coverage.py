@@ -82,3 +82,17 @@ def test_followed_share_per_window_match_brute_force(spark):
             for r in watch_ops.followed_share_per_window(_posts(spark), watchlist, n).collect()
         }
         assert got == _brute_coverage(followed), n
+
+
+def test_top_author_share_ties_and_hot_author(spark):
+    from moodflow.operators.windows import top_author_share
+
+    rows = [(7, T0 + dt.timedelta(seconds=s % 30)) for s in range(3000)]  # one author floods the minute
+    rows += [(3, T0), (3, T0), (5, T0)]
+    rows += [(9, T0 + dt.timedelta(minutes=5)), (4, T0 + dt.timedelta(minutes=5))]  # a tie: 4 wins
+    posts = spark.createDataFrame(rows, "author_id BIGINT, created_ts TIMESTAMP").repartition(8)
+    got = {r.window_start: tuple(r)[2:] for r in top_author_share(posts).collect()}
+    start = T0.replace(second=0)
+    assert got[start] == (3003, 7, 3000, 3000 / 3003)
+    assert got[start + dt.timedelta(minutes=5)] == (2, 4, 1, 0.5)
+    assert len(got) == 2
