@@ -159,6 +159,23 @@ def account_daily_sentiment_fixed_weights(spark: SparkSession, tables_dir: str)
     )
 
 
+def account_daily_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily model sentiment per watchlist account, from its English posts.
+
+    The posts of ``account_daily_sentiment_fixed_weights``, scored by the
+    fitted model.  Posts are reduced to (account, day) partial sums on each
+    partition before the shuffle, so a prolific account costs one row per
+    day and partition.
+    """
+    model = sentiment_model(spark, tables_dir)
+    posts = feed_ops.publishable_text(feed_lines(spark, tables_dir)).where(F.col("lang") == "en")
+    followed = watch_ops.filter_followed(posts, table(spark, tables_dir, "watchlist"), None)
+    scored = score_with_model(model, followed.select("author_id", "created_ts", "tweet"))
+    return scored.groupBy("author_id", F.to_date("created_ts").alias("date")).agg(
+        F.count(F.lit(1)).alias("posts"), F.avg("probability").alias("sentiment")
+    )
+
+
 def keyword_daily_counts(spark: SparkSession, tables_dir: str, terms=TRACKED_TERMS) -> DataFrame:
     """Posts and distinct authors per tracked keyword and UTC day, among English posts.
 

@@ -179,3 +179,26 @@ def test_keyword_minute_sentiment_is_mean_of_archive_scores(spark, tables):
         for r in feed_plans.keyword_minute_sentiment_fixed_weights(spark, tables).collect()
     }
     assert {start + dt.timedelta(minutes=1): n for start, (n, _) in got.items()} == stand_in
+
+
+def test_account_daily_sentiment_is_mean_of_archive_scores(spark, tables):
+    followed = {r.id for r in read_table(spark, tables, "watchlist").collect()}
+    sums = defaultdict(lambda: [0, 0.0])
+    for r in feed_plans.score_archive_posts(spark, tables).where(F.col("lang") == "en").collect():
+        if r.author_id in followed:
+            key = (r.author_id, r.created_ts.date())
+            sums[key][0] += 1
+            sums[key][1] += r.probability
+    got = {
+        (r.author_id, r.date): (r.posts, r.sentiment)
+        for r in feed_plans.account_daily_sentiment(spark, tables).collect()
+    }
+    assert got.keys() == sums.keys()
+    for key, (n, total) in sums.items():
+        assert got[key][0] == n
+        assert got[key][1] == pytest.approx(total / n, abs=1e-12)
+    stand_in = {
+        (r.author_id, r.date): r.posts
+        for r in feed_plans.account_daily_sentiment_fixed_weights(spark, tables).collect()
+    }
+    assert {key: n for key, (n, _) in got.items()} == stand_in
