@@ -126,6 +126,21 @@ def score_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_with_model(model, messages).select("partition", "offset", "created_ts", "probability")
 
 
+def hourly_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly mean model sentiment over all messages, with message counts.
+
+    The model-scored form of the fixed-weight hourly rollup: the same hours
+    and counts, with each message's probability from the fitted model.  One
+    partial and one final hash aggregate over the scored messages.
+    """
+    scored = score_posts(spark, tables_dir)
+    return win_ops.mean_per_window(scored, win_ops.HOUR).select(
+        F.col("window_start").alias("hour_start"),
+        F.col("n_posts").alias("messages"),
+        "sentiment",
+    )
+
+
 def embed_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The model's embedding feature of every message (100 doubles)."""
     model = sentiment_model(spark, tables_dir)

@@ -15,6 +15,7 @@ from moodflow.functions.text import ENGLISH_STOP_WORDS
 from moodflow.operators import model as model_ops
 from moodflow.plans import feed as feed_plans
 from moodflow.plans import model as model_plans
+from moodflow.plans import topic as topic_plans
 from moodflow.sources.tables import read_table
 
 
@@ -202,3 +203,25 @@ def test_account_daily_sentiment_is_mean_of_archive_scores(spark, tables):
         for r in feed_plans.account_daily_sentiment_fixed_weights(spark, tables).collect()
     }
     assert {key: n for key, (n, _) in got.items()} == stand_in
+
+
+def test_hourly_sentiment_is_mean_of_message_scores(spark, tables):
+    sums = defaultdict(lambda: [0, 0.0])
+    for r in topic_plans.score_posts(spark, tables).collect():
+        if r.created_ts is not None:
+            hour = r.created_ts.replace(minute=0, second=0, microsecond=0)
+            sums[hour][0] += 1
+            sums[hour][1] += r.probability
+    got = {
+        r.hour_start: (r.messages, r.sentiment)
+        for r in topic_plans.hourly_sentiment(spark, tables).collect()
+    }
+    assert got.keys() == sums.keys()
+    for hour, (n, total) in sums.items():
+        assert got[hour][0] == n
+        assert got[hour][1] == pytest.approx(total / n, abs=1e-12)
+    stand_in = {
+        r.hour_start: r.messages
+        for r in topic_plans.hourly_sentiment_fixed_weights(spark, tables).collect()
+    }
+    assert {hour: n for hour, (n, _) in got.items()} == stand_in
