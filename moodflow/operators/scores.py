@@ -128,6 +128,29 @@ def series_points(points: DataFrame) -> DataFrame:
     return latest_points(points).select("id", "timestamp", "sentiment_score")
 
 
+def publication_lag(points: DataFrame) -> DataFrame:
+    """Per window, when its first and final score records reached the broker.
+
+    Lags are seconds from the window's end to the record's broker time; a
+    window still open when a trigger fires is published early, so the first
+    lag can be negative.  Only min and max per window: a partial aggregate
+    on each partition, then one row per window crosses the shuffle.
+    """
+    lags = points.groupBy("id", "window_end").agg(
+        F.min("published_at").alias("first_at"),
+        F.max("published_at").alias("final_at"),
+    )
+    end_us = F.unix_micros("window_end")
+    return lags.select(
+        "id",
+        "window_end",
+        "first_at",
+        "final_at",
+        ((F.unix_micros("first_at") - end_us) / 1e6).alias("first_lag_s"),
+        ((F.unix_micros("final_at") - end_us) / 1e6).alias("final_lag_s"),
+    )
+
+
 def revision_history(points: DataFrame, bucket: str = "1 minute") -> DataFrame:
     """How each window's published score changed over its valid records.
 

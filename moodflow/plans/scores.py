@@ -31,6 +31,15 @@ def score_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_ops.revision_history(_points(spark, tables_dir))
 
 
+def score_publication_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long after each window's end its first and final scores were published.
+
+    The analyzer must finish each micro-batch within its trigger; the final
+    lag shows how far behind real time a window's last revision landed.
+    """
+    return score_ops.publication_lag(_points(spark, tables_dir))
+
+
 def series_gap_minutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minutes inside the covered span with no series point."""
     return score_ops.gap_minutes(spark, _points(spark, tables_dir))
