@@ -228,6 +228,29 @@ def test_revision_history_brute_force_across_buckets(spark):
         assert (row.final_score, row.final_at) == (seq[-1][1], seq[-1][0])
 
 
+def test_publication_lag_spans_first_to_final_valid_record(spark):
+    # Made-up records: one window published before it closed, re-sent in the
+    # other bracket form, then once more with a bad value that must not count.
+    key = "[2031-05-05 00:00:00, 2031-05-05 00:01:00]"
+    rows = [
+        (0, 0, T0 + dt.timedelta(seconds=45), key.encode(), b"0.5"),
+        (1, 0, T0 + dt.timedelta(seconds=125, microseconds=250), b"{2031-05-05 00:00:00, 2031-05-05 00:01:00}", b"0.6"),
+        (0, 1, T0 + dt.timedelta(seconds=900), key.encode(), b"bad"),
+        (0, 2, T0 + dt.timedelta(seconds=61), b"[2031-05-05 00:01:00, 2031-05-05 00:02:00]", b"0.1"),
+    ]
+    records = spark.createDataFrame(rows, "partition INT, offset BIGINT, timestamp TIMESTAMP, key BINARY, value BINARY")
+    got = {r.id: r for r in score_ops.publication_lag(score_ops.decode_score_records(records)).collect()}
+    assert set(got) == {key, "[2031-05-05 00:01:00, 2031-05-05 00:02:00]"}
+    first = got[key]
+    assert first.window_end == T0 + dt.timedelta(minutes=1)
+    assert first.first_at == T0 + dt.timedelta(seconds=45)
+    assert first.final_at == T0 + dt.timedelta(seconds=125, microseconds=250)
+    assert first.first_lag_s == -15.0
+    assert first.final_lag_s == 65.00025
+    second = got["[2031-05-05 00:01:00, 2031-05-05 00:02:00]"]
+    assert second.first_lag_s == second.final_lag_s == -59.0
+
+
 def test_archive_backfill_rerun_changes_nothing(spark, data_root, tmp_path):
     import os
 
