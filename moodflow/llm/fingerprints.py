@@ -16,7 +16,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
 from moodflow.llm.common import column, with_results
 
@@ -173,25 +172,38 @@ def rarity_ranks(df: DataFrame, text: str = "text") -> list[int]:
     return np.argsort(order).tolist()
 
 
-def with_fingerprints(df: DataFrame, columns: dict[str, str], ranks: list[int]) -> DataFrame:
+def with_fingerprints(df: DataFrame, columns: dict[str, str], ranks: list[int],
+                      compared: dict[str, tuple[str, str]] | None = None) -> DataFrame:
     """Add fingerprints of whole texts; ``columns`` maps text columns to the new columns.
 
-    Equal texts have equal fingerprints under equal ``ranks``.  Null and empty
-    texts have an empty one.  Columns named like a result are replaced.
+    ``compared`` maps further new columns to pairs of text columns, whose
+    fingerprints' likeness they hold.  Equal texts have equal fingerprints under
+    equal ``ranks``.  Null and empty texts have an empty one.  Columns named like a
+    result are replaced.
     """
-    order = np.array(ranks, np.int64)
+    order, compared = np.array(ranks, np.int64), compared or {}
+    place = {text: i for i, text in enumerate(columns)}
+    kinds = [f"f{i} string" for i in range(len(columns))] + [f"l{i} double" for i in range(len(compared))]
 
-    @F.arrow_udf("string")
+    @F.arrow_udf(f"struct<{','.join(kinds).replace(' ', ':')}>")
     def fingerprint(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            found = [f for part in batches_of_texts(texts) for f in text_fingerprints(part, order)]
-            yield pa.array(found, pa.string())
-
-    return with_results(df, **{new: fingerprint(column(text)) for text, new in columns.items()})
-
-
-@F.arrow_udf(DoubleType())
-def fingerprint_likeness(one: pa.Array, other: pa.Array) -> pa.Array:
-    """A column function: the likeness of two fingerprints, 0 to 1."""
-    pairs = zip(one.to_pylist(), other.to_pylist(), strict=True)
-    return pa.array([likeness(a, b) for a, b in pairs], pa.float64())
+        for rows in batches:
+            texts = [field.to_pylist() for field in rows.flatten()]
+            # A text that occurs again in the batch is worked out once.
+            distinct = pa.array(dict.fromkeys(t for column in texts for t in column), pa.string())
+            made = [f for part in batches_of_texts(distinct) for f in text_fingerprints(part, order)]
+            known = dict(zip(distinct.to_pylist(), made, strict=True))
+            found = [[known[t] for t in column] for column in texts]
+            alike = [
+                [likeness(a, b) for a, b in zip(found[place[one]], found[place[other]], strict=True)]
+                for one, other in compared.values()
+            ]
+            yield pa.StructArray.from_arrays(
+                [*(pa.array(f, pa.string()) for f in found), *(pa.array(x, pa.float64()) for x in alike)],
+                [kind.split(" ")[0] for kind in kinds],
+            )
+
+    # One function for all columns, so that one Python worker does everything for a row.
+    made = fingerprint(F.struct(*[column(text).alias(f"t{i}") for text, i in place.items()]))
+    names = [*columns.values(), *compared]
+    return with_results(df, **{name: made.getField(kind.split(" ")[0]) for name, kind in zip(names, kinds, strict=True)})

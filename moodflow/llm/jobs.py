@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from moodflow.llm import bpe, mixing, pseudonyms, recurrent_lm, sharding, simhash, toxicity, vectors
-from moodflow.llm.common import corpus_table
+from moodflow.llm.common import BATCH_BYTES, corpus_table
 
 # The setting that holds the secret of the pseudonyms; Spark redacts it in its logs.
 SECRET_SETTING = "spark.moodflow.pseudonym.secret"
@@ -54,7 +54,10 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score all documents with a recurrent language model of the corpus."""
-    return recurrent_lm.document_likelihoods(corpus_table(spark, tables_dir, "documents"))
+    documents = corpus_table(spark, tables_dir, "documents")
+    # More documents side by side make the network's steps cheaper.
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(2 * BATCH_BYTES))
+    return recurrent_lm.document_likelihoods(documents)
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ CLASSES = 96
 HIDDEN = 24
 WINDOW = 24
 LANES = 256
-CHUNK_TOKENS = 1_000_000
+CHUNK_TOKENS = 4_000_000
 START_DOCUMENTS = 600  # documents of the common start
 
 
@@ -224,6 +224,18 @@ def token_counts(df: DataFrame, text: str = "text") -> DataFrame:
     return counted.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def frequent_words(counts: DataFrame) -> DataFrame:
+    """The most frequent words, ``FREQUENT_WORDS`` at most and in order, all down to some count."""
+    size = F.floor(F.log2("count") * 16)
+    usable = counts.where((F.col("word") != END) & (F.col("count") >= FREQUENT_COUNT))
+    # One row for each range of counts: under a thousand.
+    ranges = usable.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect()
+    held = np.cumsum([r["count"] for r in ranges])
+    fitting = [r["size"] for r, words_so_far in zip(ranges, held, strict=True) if words_so_far <= FREQUENT_WORDS]
+    least = fitting[-1] if fitting else ranges[0]["size"] + 1 if ranges else 0
+    return usable.where(size >= least).orderBy(F.desc("count"), "word")
+
+
 class Vocabulary:
     """Classes and counts of the frequent words; class 0 is a text's end, class 1 all other words."""
 
@@ -250,13 +262,13 @@ class Vocabulary:
         return np.array([*(get(t, 1) for t in tokens), 0], np.int32)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[list[bytes]]]:
-    """Group the texts in the first column of all batches into lists of bounded size."""
+def _chunks(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[list[np.ndarray]]:
+    """The classes of the texts in the first column of all batches, in lists of bounded size."""
     held, size = [], 0
     for batch in batches:
         for one in batch.column(0):
-            held.append(words(one.as_py()))
-            size += len(held[-1]) + 1
+            held.append(vocabulary.classes[vocabulary.numbers(words(one.as_py()))])
+            size += len(held[-1])
             if size >= CHUNK_TOKENS:
                 yield held
                 held, size = [], 0
@@ -268,11 +280,10 @@ def averaged_weights(df: DataFrame, start: np.ndarray, vocabulary, text: str = "
     """Train on every partition's documents from the same start; average the weights by tokens."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, trainer, tokens = vocabulary.value, Trainer(start, 0), 0
-        for documents in _chunks(batches):
-            classed = [known.classes[known.numbers(d)] for d in documents]
-            trainer.learn(classed)
-            tokens += sum(map(len, classed))
+        trainer, tokens = Trainer(start, 0), 0
+        for documents in _chunks(batches, vocabulary.value):
+            trainer.learn(documents)
+            tokens += sum(map(len, documents))
         if tokens:
             columns = [pa.array([tokens], pa.int64()), pa.array([trainer.weights], pa.list_(pa.float32()))]
             yield pa.RecordBatch.from_arrays(columns, ["tokens", "weights"])
@@ -302,14 +313,16 @@ def score_documents(df: DataFrame, training: Column, share: int = 4, key: str =
     known = df.where(training)
     counts = scratch_table(token_counts(known, text), "token-counts")
     tokens, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count(F.lit(1))).first()
-    frequent = counts.where((F.col("word") != END) & (F.col("count") >= FREQUENT_COUNT)).orderBy(F.desc("count"), "word").limit(FREQUENT_WORDS).collect()
+    frequent = frequent_words(counts).collect()
     ends = sum(r["count"] for r in counts.where(F.col("word") == END).collect())
     vocabulary = Vocabulary([(r["word"], r["count"]) for r in frequent], ends, tokens, distinct)
     shared = spark.sparkContext.broadcast(vocabulary)
 
     order = F.xxhash64(column(key))
-    first = known.select(column(text).alias("text"), order.alias("order")).orderBy("order", F.xxhash64("text"))
-    start = averaged_weights(first.limit(START_DOCUMENTS).repartition(1), first_weights(vocabulary.shares), shared, "text")
+    # The keys of the common start are chosen first, so only their texts move.
+    first = known.select(column(key).alias("first")).distinct().orderBy(F.xxhash64("first"), "first").limit(START_DOCUMENTS)
+    begun = known.join(F.broadcast(first), column(key) == F.col("first"), "left_semi").select(column(text)).repartition(1)
+    start = averaged_weights(begun, first_weights(vocabulary.shares), shared, text)
     weights = averaged_weights(known.where(F.pmod(order, F.lit(share)) == 0), start, shared, text)
 
     kind = "struct<tokens:bigint,known:bigint,counts:double,score:double,rare:array<string>>"
