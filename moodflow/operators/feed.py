@@ -6,10 +6,10 @@ layout.  Everything else (rate-limit and deletion notices, broken JSON,
 arrays, ``null``, bad dates) is quarantined with a reason instead of being
 lost.
 
-Each line is parsed twice by the JSON reader: ``json_object_keys`` tells a
-real object from anything else and which top-level keys exist (a missing key
-and a ``null`` value differ here), and ``from_json`` with a narrow schema
-extracts the few fields the jobs read.  Ids are read as BIGINT straight from
+A strict parse tells a whole JSON document from anything else and gives the
+texts, which must be strings; ``json_object_keys`` tells which top-level keys
+exist (a missing key and a ``null`` value differ here), and ``from_json`` with a
+narrow schema extracts the other fields the jobs read.  Ids are read as BIGINT straight from
 the JSON text, so 19-digit ids keep every digit.
 """
 
@@ -19,13 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodflow.functions.dates import archive_stamp, parse_post_time
+from moodflow.functions.json import framed_json, is_whole, json_string
 from moodflow.functions.text import has_any_word, strip_commas, tokens
 from moodflow.functions.util import evaluate_once
 
 # Fields of a post that the jobs read; other fields are skipped by the parser.
 POST_FIELDS = (
-    "created_at STRING, id BIGINT, lang STRING, text STRING, "
-    "user STRUCT<id: BIGINT>, extended_tweet STRUCT<full_text: STRING>"
+    "id BIGINT, lang STRING, user STRUCT<id: BIGINT>"
 )
 
 # Quarantine reasons for feed lines, in the order they are tested.
@@ -45,16 +45,25 @@ def annotate_feed_lines(lines: DataFrame, raw: str = "raw") -> DataFrame:
         lines,
         F.json_object_keys(F.col(raw)).alias("_keys"),
         F.from_json(F.col(raw), POST_FIELDS).alias("_post"),
+        framed_json(F.col(raw)).alias("_frame"),
     )
-    keys = F.col("_keys")
+    frame = F.col("_frame")
+    strings = evaluate_once(
+        parsed,
+        is_whole(frame).alias("_whole"),
+        json_string(frame, "$.document.created_at").alias("_created_at"),
+        json_string(frame, "$.document.text").alias("_text"),
+        json_string(frame, "$.document.extended_tweet.full_text").alias("_full_text"),
+    )
+    keys = F.when(F.col("_whole"), F.col("_keys"))
     post = F.col("_post")
 
     def has_key(name: str) -> Column:
         return F.array_contains(keys, name)
 
-    created_ts = parse_post_time(post["created_at"])
+    created_ts = parse_post_time(F.col("_created_at"))
     has_extended = has_key("extended_tweet")
-    full_text = post["extended_tweet"]["full_text"]
+    full_text = F.col("_full_text")
     is_object = keys.isNotNull()
     reason = (
         F.when(~is_object, F.lit("not_json"))
@@ -64,13 +73,13 @@ def annotate_feed_lines(lines: DataFrame, raw: str = "raw") -> DataFrame:
         .when(~has_extended & ~has_key("text"), F.lit("no_text_field"))
     )
     selectable = F.when(has_extended, full_text.isNotNull()).otherwise(F.coalesce(has_key("text"), F.lit(False)))
-    text = F.when(has_extended, full_text).otherwise(post["text"])
-    annotated = parsed.select(
+    text = F.when(has_extended, full_text).otherwise(F.col("_text"))
+    annotated = strings.select(
         *[F.col(c) for c in lines.columns],
         post["id"].alias("post_id"),
         post["user"]["id"].alias("author_id"),
         post["lang"].alias("lang"),
-        post["created_at"].alias("created_at"),
+        F.col("_created_at").alias("created_at"),
         created_ts.alias("created_ts"),
         is_object.alias("is_object"),
         F.coalesce(is_object & created_ts.isNotNull(), F.lit(False)).alias("is_post"),
@@ -168,14 +177,17 @@ def export_archive_documents(lines: DataFrame, raw: str = "raw") -> DataFrame:
 
     The document is the post object with its ``timestamp`` field set from
     the post time (``yyyy-MM-ddTHH:mm:ss.SSSSSS+0000``).  Each line is parsed
-    once, as ``MAP<STRING, VARIANT>``: that parse is null exactly for lines
+    once, as a map of variants: that parse is null exactly for lines
     that are not JSON objects, gives the created_at text, and carries nested
     values, numbers of any width and escapes through to the document
     unchanged.
     """
-    parsed = evaluate_once(lines, F.from_json(F.col(raw), "MAP<STRING, VARIANT>").alias("_fields"))
+    parsed = evaluate_once(lines, framed_json(F.col(raw)).alias("_frame"))
+    frame = F.col("_frame")
+    document = F.when(is_whole(frame), F.try_variant_get(frame, "$.document", "map<string,variant>"))
+    parsed = evaluate_once(parsed, document.alias("_fields"))
     fields = F.col("_fields")
-    created_ts = parse_post_time(F.try_variant_get(fields["created_at"], "$", "string"))
+    created_ts = parse_post_time(json_string(fields["created_at"], "$"))
     kept = F.map_filter(fields, lambda key, _value: key != F.lit("timestamp"))
     stamp = F.create_map(F.lit("timestamp"), archive_stamp(created_ts).cast("variant"))
     return parsed.where(fields.isNotNull() & created_ts.isNotNull()).select(

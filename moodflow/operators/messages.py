@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodflow.functions.dates import parse_post_time
+from moodflow.functions.json import framed_json, is_whole, json_string
 from moodflow.functions.text import clean_text, filtered_words, tokens
 from moodflow.functions.util import evaluate_once
 
@@ -33,13 +34,22 @@ def annotate_messages(records: DataFrame) -> DataFrame:
     parsed = evaluate_once(
         with_payload,
         F.json_object_keys(F.col("payload")).alias("_keys"),
-        F.from_json(F.col("payload"), MESSAGE_FIELDS).alias("_msg"),
+        framed_json(F.col("payload")).alias("_frame"),
+    )
+    frame = F.col("_frame")
+    parsed = evaluate_once(
+        parsed,
+        F.struct(
+            is_whole(frame).alias("whole"),
+            json_string(frame, "$.document.tweet").alias("tweet"),
+            json_string(frame, "$.document.created_at").alias("created_at"),
+        ).alias("_msg"),
     )
     msg = F.col("_msg")
     created_ts = parse_post_time(msg["created_at"])
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
-        .when(F.col("_keys").isNull(), F.lit("not_json"))
+        .when(F.col("_keys").isNull() | ~msg["whole"], F.lit("not_json"))
         .when(msg["created_at"].isNull(), F.lit("no_created_at"))
         .when(created_ts.isNull(), F.lit("bad_created_at"))
         .when(msg["tweet"].isNull(), F.lit("no_tweet"))

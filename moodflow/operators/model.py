@@ -21,11 +21,10 @@ scores of two models.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import RegexTokenizer, StopWordsRemover, VectorAssembler, Word2Vec
@@ -36,10 +35,6 @@ from pyspark.sql import functions as F
 from moodflow.functions.text import ENGLISH_STOP_WORDS, filtered_words
 from moodflow.functions.weights import mean_stand_in_weight
 
-# Training rows per Word2Vec partition once the training table grows large;
-# below this a single partition trains, which is MLlib's exact algorithm.
-ROWS_PER_WORD2VEC_PARTITION = 1_000_000
-
 
 @dataclass(frozen=True)
 class ModelSettings:
@@ -51,7 +46,6 @@ class ModelSettings:
     word2vec_iterations: int = 1
     step_size: float = 0.025
     seed: int = 42
-    word2vec_partitions: int | None = None
     max_iter: int = 100
     tol: float = 1e-6
     reg_param: float = 0.0
@@ -77,7 +71,14 @@ def valid_training_rows(training: DataFrame) -> DataFrame:
     return training.where(F.col("tweet").isNotNull() & F.col("label").isin(0, 1))
 
 
-def build_pipeline(settings: ModelSettings = ModelSettings(), partitions: int = 1) -> Pipeline:
+def fit_sentiment_model(rows: DataFrame, settings: ModelSettings = ModelSettings()) -> PipelineModel:
+    """Fit the model's stages on valid training rows (the caller filters them).
+
+    Word vectors depend on the order of the texts and on how they are split, so
+    they are trained in one partition in a fixed order: the same rows and seed give
+    the same vectors, however the table is stored.  The classifier trains on
+    distributed rows.
+    """
     tokenizer = RegexTokenizer(inputCol="tweet", outputCol="tokens", pattern="\\W")
     remover = StopWordsRemover(
         inputCol="tokens", outputCol="filtered_words", stopWords=list(ENGLISH_STOP_WORDS)
@@ -91,7 +92,7 @@ def build_pipeline(settings: ModelSettings = ModelSettings(), partitions: int =
         maxIter=settings.word2vec_iterations,
         stepSize=settings.step_size,
         seed=settings.seed,
-        numPartitions=partitions,
+        numPartitions=1,
     )
     classifier = LogisticRegression(
         featuresCol="vector",
@@ -101,21 +102,15 @@ def build_pipeline(settings: ModelSettings = ModelSettings(), partitions: int =
         regParam=settings.reg_param,
         fitIntercept=True,
     )
-    return Pipeline(stages=[tokenizer, remover, word2vec, classifier])
-
-
-def fit_sentiment_model(rows: DataFrame, settings: ModelSettings = ModelSettings()) -> PipelineModel:
-    """Fit the pipeline on valid training rows (the caller filters them)."""
-    data = rows.select("tweet", F.col("label").cast("double").alias("label")).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    data = rows.select("tweet", F.col("label").cast("double").alias("label"))
+    words = remover.transform(tokenizer.transform(data)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        partitions = settings.word2vec_partitions
-        if partitions is None:
-            partitions = max(1, math.ceil(data.count() / ROWS_PER_WORD2VEC_PARTITION))
-        return build_pipeline(settings, partitions).fit(data)
+        ordered = words.select("filtered_words").repartition(1).sortWithinPartitions("filtered_words")
+        vectors = word2vec.fit(ordered)
+        fitted = classifier.fit(vectors.transform(words))
+        return PipelineModel([tokenizer, remover, vectors, fitted])
     finally:
-        data.unpersist()
+        words.unpersist()
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:

@@ -17,11 +17,11 @@ from moodflow.functions.dates import WINDOW_TIME_LAYOUT, series_time, window_key
 # bracket.  Square and curly brackets both occur; the pair must match.
 KEY_PATTERN = (
     r"^([\[{])([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}), "
-    r"([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})([\]}])$"
+    r"([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})([\]}])\z"
 )
 
 # Value text: a decimal or scientific number.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Quarantine reasons for score records, in the order they are tested.
 SCORE_REASONS = ("null_key", "bad_key", "null_value", "bad_value")

@@ -84,7 +84,8 @@ def duplicate_deliveries(posts_with_raw: DataFrame) -> DataFrame:
     shuffle carries 32 bytes per line instead of the whole document.
     """
     return (
-        posts_with_raw.groupBy("post_id")
+        posts_with_raw.where(F.col("post_id").isNotNull())
+        .groupBy("post_id")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.count_distinct(F.sha2(F.col("raw"), 256)).alias("payloads"),

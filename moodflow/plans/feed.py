@@ -230,7 +230,8 @@ def archive_feed_backfill(spark: SparkSession, tables_dir: str, target: str | No
     write_archive(feed_ops.archive_rows(lines), target + "/posts")
     not_posts = lines.where(~F.col("is_post"))
     feed_ops.quarantine_feed_lines(not_posts).write.mode("overwrite").parquet(target + "/quarantine")
-    return spark.read.parquet(target + "/posts").select("raw", "timestamp", "date")
+    archive = spark.read.schema("raw STRING, timestamp STRING, date DATE").parquet(target + "/posts")
+    return archive.select("raw", "timestamp", "date")
 
 
 def score_archive_posts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from moodflow.operators.feed import annotate_feed_lines
 from moodflow.operators.messages import decode_post_messages
 from moodflow.operators.model import ModelSettings, load_or_fit_model, valid_training_rows
-from moodflow.session import configure, fingerprint, workspace
+from moodflow.session import configure, fingerprint, join_path, workspace
+from moodflow.sinks.files import file_versions, read_text, write_text_atomically
 from moodflow.sources.tables import read_table, table_path
 
 
@@ -34,13 +35,25 @@ def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valid_training_rows(table(spark, tables_dir, "training_posts"))
 
 
-def model_dir(spark: SparkSession, tables_dir: str, variant: str = "all") -> str:
-    """Where the model trained on this deployment's training table is saved."""
+def model_dir(spark: SparkSession, tables_dir: str, variant: str = "all",
+              settings: ModelSettings = ModelSettings()) -> str:
+    """Where the model of these settings and this state of the training table is saved."""
     source = table_path(tables_dir, "training_posts")
-    return workspace(spark, "models", f"{variant}-{fingerprint(source)}")
+    name = fingerprint(source, file_versions(spark, source), repr(settings))
+    return workspace(spark, "models", f"{variant}-{name}")
+
+
+def stream_model(spark: SparkSession, tables_dir: str, state_dir: str) -> PipelineModel:
+    """The model that the stream with this state folder started with, or the current one at its first start."""
+    note = join_path(state_dir, "_model")
+    started_with = read_text(spark, note)
+    if started_with is None:
+        started_with = model_dir(spark, tables_dir)
+        write_text_atomically(spark, note, started_with)
+    return load_or_fit_model(spark, training_rows(spark, tables_dir), started_with)
 
 
 def sentiment_model(spark: SparkSession, tables_dir: str,
                     settings: ModelSettings = ModelSettings()) -> PipelineModel:
     """The saved model for this training table, fitted (once, seeded) when missing."""
-    return load_or_fit_model(spark, training_rows(spark, tables_dir), model_dir(spark, tables_dir), settings)
+    return load_or_fit_model(spark, training_rows(spark, tables_dir), model_dir(spark, tables_dir, settings=settings), settings)

@@ -36,7 +36,13 @@ def clean_training_table(spark: SparkSession, tables_dir: str, target: str | Non
 
 
 def train_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit (or reload) the model and give each kept training row its probability of label 1."""
+    """Fit (or reload) the model and give each kept training row its probability of label 1.
+
+    Rows unfit for training go to a quarantine table with their status.
+    """
+    checked = model_ops.training_status(table(spark, tables_dir, "training_posts"))
+    quarantine = workspace(spark, "training", fingerprint(table_path(tables_dir, "training_posts")), "unfit")
+    checked.where(F.col("status") != "ok").write.mode("overwrite").parquet(quarantine)
     model = sentiment_model(spark, tables_dir)
     rows = training_rows(spark, tables_dir).select("id", "label", "tweet")
     return model_ops.score_with_model(model, rows).select("id", "label", "probability")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodflow.plans.inputs import sentiment_model, table
+from moodflow.plans.inputs import stream_model, table
 from moodflow.session import configure, fingerprint, workspace
 from moodflow.sources.streams import table_stream
 from moodflow.sources.tables import table_path
@@ -35,8 +35,9 @@ def ingest_feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def analyze_post_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the post topic as a stream; returns the current per-minute windows."""
     configure(spark)
-    model = sentiment_model(spark, tables_dir)
-    targets = analyze.AnalyzeTargets.under(_base(spark, "analyze", tables_dir, "post_topic"))
+    base = _base(spark, "analyze", tables_dir, "post_topic")
+    model = stream_model(spark, tables_dir, base)
+    targets = analyze.AnalyzeTargets.under(base)
     records = table_stream(spark, tables_dir, "post_topic")
     drain(*analyze.start_analyze(records, model, targets, DRAIN))
     return analyze.read_windows(spark, targets)
@@ -65,8 +66,9 @@ def compact_series_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sentiment_series_end_to_end(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fused feed-to-series stream; returns the upserted series points."""
     configure(spark)
-    model = sentiment_model(spark, tables_dir)
-    targets = end_to_end.SeriesTargets.under(_base(spark, "series", tables_dir, "feed_posts"))
+    base = _base(spark, "series", tables_dir, "feed_posts")
+    model = stream_model(spark, tables_dir, base)
+    targets = end_to_end.SeriesTargets.under(base)
     lines = table_stream(spark, tables_dir, "feed_posts")
     watchlist = table(spark, tables_dir, "watchlist")
     drain(*end_to_end.start_series(lines, watchlist, model, targets, DRAIN))
@@ -76,8 +78,9 @@ def sentiment_series_end_to_end(spark: SparkSession, tables_dir: str) -> DataFra
 def watermarked_minute_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-minute sentiment with a watermark (bounded state); returns the upserted minutes."""
     configure(spark)
-    model = sentiment_model(spark, tables_dir)
-    targets = watermarked.WatermarkTargets.under(_base(spark, "watermarked", tables_dir, "post_topic"))
+    base = _base(spark, "watermarked", tables_dir, "post_topic")
+    model = stream_model(spark, tables_dir, base)
+    targets = watermarked.WatermarkTargets.under(base)
     records = table_stream(spark, tables_dir, "post_topic")
     drain(watermarked.start_watermarked(records, model, targets, trigger=DRAIN))
     return watermarked.read_windows(spark, targets)

@@ -81,7 +81,8 @@ def resolve_watchlist(spark: SparkSession, tables_dir: str, target: str | None =
     rows = numbered.select(
         "position", F.col("handle").alias("name"), F.col("account_id").alias("id")
     )
-    write_watchlist_csv(rows, saved)
+    # The saved watchlist ends the job, so the report comes first.
     unresolved = watch_ops.unresolved_handles(handles, accounts).orderBy("line_no")
     write_csv_table(unresolved, target + "/unresolved")
+    write_watchlist_csv(rows, saved)
     return read_watchlist_csv(spark, saved)

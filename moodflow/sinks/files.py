@@ -23,6 +23,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def file_versions(spark: SparkSession, path: str) -> str:
+    """Names, sizes and times of the files at ``path``: equal only while nothing changed."""
+    fs, hadoop_path = _fs_and_path(spark, path)
+    found = [(f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(hadoop_path)]
+    return repr(sorted(found))
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """Content of a small text file, or None when it does not exist."""
     fs, hadoop_path = _fs_and_path(spark, path)

@@ -39,6 +39,14 @@ def upsert_batch(points: DataFrame, table_dir: str, batch_id: int) -> None:
         .write.mode("overwrite")
         .parquet(join_path(table_dir, "batches", f"batch_id={batch_id}"))
     )
+    spark = points.sparkSession
+    if _committed(spark, table_dir) < batch_id:
+        write_text_atomically(spark, join_path(table_dir, "_committed"), str(batch_id))
+
+
+def _committed(spark: SparkSession, table_dir: str) -> int:
+    """The last batch that was written whole; later files may still be arriving."""
+    return int(read_text(spark, join_path(table_dir, "_committed")) or -1)
 
 
 def _current(spark: SparkSession, table_dir: str) -> tuple[str | None, int]:
@@ -50,7 +58,12 @@ def _current(spark: SparkSession, table_dir: str) -> tuple[str | None, int]:
 
 
 def read_points(spark: SparkSession, table_dir: str) -> DataFrame:
-    """All live points: the compacted base plus every batch written after it."""
+    """All live points: the compacted base plus every batch committed after it."""
+    return _points(spark, table_dir, _committed(spark, table_dir))
+
+
+def _points(spark: SparkSession, table_dir: str, last: int) -> DataFrame:
+    """The points of the compacted base and of the batches after it, up to ``last``."""
     name, through = _current(spark, table_dir)
     parts = []
     if name is not None:
@@ -58,7 +71,7 @@ def read_points(spark: SparkSession, table_dir: str) -> DataFrame:
     batches_dir = join_path(table_dir, "batches")
     if path_exists(spark, batches_dir):
         batches = spark.read.schema(POINT_SCHEMA + ", batch_id BIGINT").parquet(batches_dir)
-        parts.append(batches.where(F.col("batch_id") > through).drop("batch_id"))
+        parts.append(batches.where((F.col("batch_id") > through) & (F.col("batch_id") <= last)).drop("batch_id"))
     if not parts:
         return spark.createDataFrame([], POINT_SCHEMA)
     out = parts[0]
@@ -78,17 +91,10 @@ def compact(spark: SparkSession, table_dir: str) -> str:
     Returns the new version's name.  Nothing is deleted: superseded batches
     and versions stay until an operator removes them.
     """
-    batches_dir = join_path(table_dir, "batches")
-    through = -1
-    if path_exists(spark, batches_dir):
-        row = spark.read.schema(POINT_SCHEMA + ", batch_id BIGINT").parquet(batches_dir).agg(
-            F.max("batch_id")
-        ).first()
-        through = -1 if row[0] is None else int(row[0])
     _, old_through = _current(spark, table_dir)
-    through = max(through, old_through)
+    through = max(_committed(spark, table_dir), old_through)
     name = f"v={uuid.uuid4().hex}"
-    latest_points(read_points(spark, table_dir)).select(
+    latest_points(_points(spark, table_dir, through)).select(
         "id", "published_at", "partition", "offset", "timestamp", "sentiment_score"
     ).write.parquet(join_path(table_dir, "compacted", name))
     write_text_atomically(spark, join_path(table_dir, "_current"), f"{name} {through}")

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodflow.session import join_path
 from moodflow.sources.tables import TABLE_SCHEMAS
 
 
@@ -24,17 +25,14 @@ def table_stream(
 ) -> DataFrame:
     """Stream the Parquet files of table ``name`` as they land in ``folder``.
 
-    Files are matched by the glob ``<name>*.parquet``, so one folder can hold
-    several tables, and a table can grow by new files.
+    The table is every file, or folder of part files, that matches the glob
+    ``<name>*.parquet``, so one folder can hold several tables, and a table can
+    grow by new files.
     """
-    reader = (
-        spark.readStream.schema(TABLE_SCHEMAS[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
-        .option("recursiveFileLookup", "false")
-    )
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(join_path(folder, f"{name}*.parquet"))
 
 
 def landed_lines_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -33,7 +33,7 @@ def tables(data_root):
 
 @pytest.mark.parametrize("job", BATCH_JOBS, ids=lambda j: j.__name__)
 def test_no_python_in_plans(spark, tables, job):
-    if job.__name__ in ("feed_lines", "post_messages", "table", "training_rows", "sentiment_model", "model_dir"):
+    if job.__name__ in ("feed_lines", "post_messages", "table", "training_rows", "sentiment_model", "model_dir", "stream_model"):
         pytest.skip("input helper, not a job")
     plan = _plan(job(spark, tables))
     for node in PYTHON_NODES:
