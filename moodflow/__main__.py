@@ -46,6 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables_dir")
     run.add_argument("--output")
     run.add_argument("--show", type=int, default=20)
+    run.add_argument("--option", action="append", default=[], help="text option of the job, name=value")
     run.add_argument("--master")
     run.add_argument("--conf", action="append", default=[], help="extra Spark setting key=value")
     serve = sub.add_parser("serve", help="run a long-running streaming service")
@@ -53,6 +54,12 @@ def main(argv: list[str] | None = None) -> int:
     serve.add_argument("tables_dir", help="folder with the watchlist and training tables")
     serve.add_argument("--state", required=True, help="shared folder for outputs and checkpoints")
     serve.add_argument("--landing", help="folder where feed lines land (ingest)")
+    serve.add_argument("--track", action="append", metavar="WORD",
+                       help="publish posts that name this word instead of the watchlist's (ingest; repeatable)")
+    serve.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers of the topics below")
+    serve.add_argument("--from-topic", help="read this Kafka topic (analyze, index)")
+    serve.add_argument("--from-offsets", default="earliest", help="where a first start begins: earliest or latest")
+    serve.add_argument("--to-topic", help="publish to this Kafka topic (ingest, analyze)")
     serve.add_argument("--trigger", default="1 minute", help="processing-time trigger")
     serve.add_argument("--once", action="store_true", help="process what is available, then stop")
     serve.add_argument("--master")
@@ -74,7 +81,8 @@ def main(argv: list[str] | None = None) -> int:
 
     extra = dict(item.split("=", 1) for item in args.conf)
     spark = build_session(app_name=f"moodflow-{args.job}", master=args.master, extra=extra)
-    result = catalog[args.job](spark, args.tables_dir)
+    options = dict(item.split("=", 1) for item in args.option)
+    result = catalog[args.job](spark, args.tables_dir, **options)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:
@@ -88,17 +96,24 @@ def _serve(args, parser) -> int:
     from moodflow.streaming import services
     from moodflow.streaming.runner import DRAIN, drain
 
+    if args.service == "ingest" and not args.landing:
+        parser.error("ingest needs --landing")
+    if (args.from_topic or args.to_topic) and not args.kafka:
+        parser.error("Kafka topics need --kafka")
+
+    def topic(name: str | None) -> dict | None:
+        return {"bootstrap_servers": args.kafka, "topic": name, "starting_offsets": args.from_offsets} if name else None
+
     extra = dict(item.split("=", 1) for item in args.conf)
     spark = build_session(app_name=f"moodflow-{args.service}", master=args.master, extra=extra)
     trigger = DRAIN if args.once else {"processingTime": args.trigger}
+    source, target = topic(args.from_topic), topic(args.to_topic)
     if args.service == "ingest":
-        if not args.landing:
-            parser.error("ingest needs --landing")
-        queries = services.serve_ingest(spark, args.tables_dir, args.state, args.landing, trigger)
+        queries = services.serve_ingest(spark, args.tables_dir, args.state, args.landing, trigger, target, args.track)
     elif args.service == "analyze":
-        queries = services.serve_analyze(spark, args.tables_dir, args.state, trigger)
+        queries = services.serve_analyze(spark, args.tables_dir, args.state, trigger, source, target)
     else:
-        queries = services.serve_index(spark, args.state, trigger)
+        queries = services.serve_index(spark, args.state, trigger, source)
     drain(*queries)
     spark.stop()
     return 0

@@ -151,7 +151,7 @@ def publication_lag(points: DataFrame) -> DataFrame:
     )
 
 
-def revision_history(points: DataFrame, bucket: str = "1 minute") -> DataFrame:
+def revision_history(points: DataFrame, bucket: str = "1 day") -> DataFrame:
     """How each window's published score changed over its valid records.
 
     ``versions`` is 1 plus the number of records whose value differs from the
@@ -219,8 +219,7 @@ def gap_minutes(spark: SparkSession, points: DataFrame) -> DataFrame:
     first_minute = -(-lo // 60)  # the first whole minute at or after the first end
     last_minute = hi // 60
     count = max(0, last_minute - first_minute + 1)
-    partitions = max(1, min(10_000, count // 100_000 + 1))
-    grid = spark.range(first_minute, first_minute + count, 1, partitions).select(
+    grid = spark.range(first_minute, first_minute + count, 1, count // 100_000 + 1).select(
         (F.col("id") * 60).alias("_end_s")
     )
     return grid.join(ends, "_end_s", "left_anti").select(

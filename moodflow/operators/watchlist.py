@@ -85,6 +85,20 @@ def filter_followed(posts: DataFrame, watchlist: DataFrame, n: int | None = None
     return posts.join(ids, posts[author] == ids["_followed_id"], "left_semi")
 
 
+def with_followed(posts: DataFrame, watchlist: DataFrame, n: int | None = None,
+                  author: str = "author_id") -> DataFrame:
+    """Add ``followed``: whether the post's author is a followed account.
+
+    Followed ids are distinct, so no post is repeated; the id list is
+    broadcast only under a head limit, whose size is proven.
+    """
+    ids = followed_ids(watchlist, n)
+    if n is not None:
+        ids = F.broadcast(ids)
+    joined = posts.join(ids, posts[author] == ids["_followed_id"], "left")
+    return joined.withColumn("followed", F.col("_followed_id").isNotNull()).drop("_followed_id")
+
+
 def stale_watchlist_entries(watchlist: DataFrame, accounts: DataFrame) -> DataFrame:
     """Watchlist rows whose id is gone from the directory, or whose name was renamed."""
     directory = accounts.select(F.col("account_id"), F.col("screen_name").alias("current_name"))
@@ -118,11 +132,12 @@ def watchlist_drift(resolved: DataFrame, watchlist: DataFrame) -> DataFrame:
 def watchlist_coverage(watchlist: DataFrame, posts: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per watchlist row: its posts, English posts, last post time and directory presence.
 
-    Posts are reduced per author before the join (a partial aggregate runs on
-    each partition first, so a prolific author costs one row per partition),
-    leaving a join between two tables of account size.
+    Posts of other authors are dropped first; the rest are reduced per author
+    before the join (a partial aggregate runs on each partition first, so a
+    prolific author costs one row per partition), leaving a join between two
+    tables of watchlist size.
     """
-    per_author = posts.where(F.col("author_id").isNotNull()).groupBy("author_id").agg(
+    per_author = filter_followed(posts, watchlist).groupBy("author_id").agg(
         F.count(F.lit(1)).alias("posts"),
         F.count(F.when(F.col("lang") == "en", F.lit(1))).alias("en_posts"),
         F.max("created_ts").alias("last_post"),
@@ -147,18 +162,13 @@ def followed_share_per_window(posts: DataFrame, watchlist: DataFrame, n: int | N
     """Per window of post time: all posts, those by followed accounts, and their share.
 
     Returns ``window_start, window_end, posts, followed_posts, followed_share``
-    for every window holding a post.  Posts are flagged by a left join on
-    the distinct followed ids (so no post is repeated); the id list is
-    broadcast only under a head limit, whose size is proven.  Both counts
-    come from one aggregation pass.
+    for every window holding a post.  Both counts come from one aggregation
+    pass.
     """
-    ids = followed_ids(watchlist, n)
-    if n is not None:
-        ids = F.broadcast(ids)
-    flagged = posts.join(ids, posts[author] == ids["_followed_id"], "left")
+    flagged = with_followed(posts, watchlist, n, author)
     return flagged.groupBy(F.window("created_ts", length).alias("_w")).agg(
         F.count(F.lit(1)).alias("posts"),
-        F.count("_followed_id").alias("followed_posts"),
+        F.count_if("followed").alias("followed_posts"),
     ).select(
         F.col("_w.start").alias("window_start"),
         F.col("_w.end").alias("window_end"),

@@ -227,7 +227,9 @@ def archive_feed_backfill(spark: SparkSession, tables_dir: str, target: str | No
     lines = feed_lines(spark, tables_dir)
     if target is None:
         target = workspace(spark, "archive", fingerprint(table_path(tables_dir, "feed_posts")))
-    write_archive(feed_ops.archive_rows(lines), target + "/posts")
+    # Each date's posts meet in few tasks, so that a date does not get a file from every task.
+    posts = feed_ops.archive_rows(lines).hint("rebalance", F.col("date"))
+    write_archive(posts, target + "/posts")
     not_posts = lines.where(~F.col("is_post"))
     feed_ops.quarantine_feed_lines(not_posts).write.mode("overwrite").parquet(target + "/quarantine")
     archive = spark.read.schema("raw STRING, timestamp STRING, date DATE").parquet(target + "/posts")

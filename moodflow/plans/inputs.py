@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from moodflow.functions.text import clean_text
 from moodflow.operators.feed import annotate_feed_lines
 from moodflow.operators.messages import decode_post_messages
 from moodflow.operators.model import ModelSettings, load_or_fit_model, valid_training_rows
@@ -43,6 +44,12 @@ def model_dir(spark: SparkSession, tables_dir: str, variant: str = "all",
     return workspace(spark, "models", f"{variant}-{name}")
 
 
+def cleaned_text_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
+    """The saved model of cleaned training texts, for scoring texts cleaned the same way."""
+    rows = training_rows(spark, tables_dir).withColumn("tweet", clean_text("tweet"))
+    return load_or_fit_model(spark, rows, model_dir(spark, tables_dir, "cleaned"))
+
+
 def stream_model(spark: SparkSession, tables_dir: str, state_dir: str) -> PipelineModel:
     """The model that the stream with this state folder started with, or the current one at its first start."""
     note = join_path(state_dir, "_model")

@@ -13,7 +13,7 @@ from moodflow.operators import messages as msg_ops
 from moodflow.operators import sketches
 from moodflow.operators import windows as win_ops
 from moodflow.operators.model import embed_with_model, score_with_model, word_vocabulary
-from moodflow.plans.inputs import post_messages, sentiment_model, table, training_rows
+from moodflow.plans.inputs import cleaned_text_model, post_messages, sentiment_model, table, training_rows
 from moodflow.streaming.analyze import minute_sentiment
 
 
@@ -126,6 +126,15 @@ def score_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_with_model(model, messages).select("partition", "offset", "created_ts", "probability")
 
 
+def score_cleaned_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Model probability of every message, with a model trained and applied on cleaned text."""
+    model = cleaned_text_model(spark, tables_dir)
+    messages = post_messages(spark, tables_dir).withColumn("tweet", clean_text("tweet"))
+    return score_with_model(model, messages.select("partition", "offset", "created_ts", "tweet")).select(
+        "partition", "offset", "created_ts", "probability"
+    )
+
+
 def hourly_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly mean model sentiment over all messages, with message counts.
 

@@ -12,7 +12,7 @@ from moodflow.plans.inputs import feed_lines, table
 from moodflow.session import fingerprint, workspace
 from moodflow.sinks.files import path_exists
 from moodflow.sinks.tables import write_csv_table, write_watchlist_csv
-from moodflow.sources.tables import read_watchlist_csv, table_path
+from moodflow.sources.tables import read_handles_csv, read_watchlist_csv, table_path
 
 
 def watchlist_head(spark: SparkSession, tables_dir: str, n: int = watch_ops.FOLLOW_LIMIT) -> DataFrame:
@@ -59,22 +59,25 @@ class NoHandleResolved(RuntimeError):
     """Raised when not one handle of the list matches an account."""
 
 
-def resolve_watchlist(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+def resolve_watchlist(spark: SparkSession, tables_dir: str, target: str | None = None,
+                      handles_csv: str | None = None) -> DataFrame:
     """Resolve the handle list into a saved watchlist CSV, or reuse the saved one.
 
+    The handles come from the ``handles`` table, or from the file ``handles_csv``.
+
     Positions number the resolved (line, account) pairs from 0 in order of
     line then account id.  Unresolved handles are written, in line order,
     to a report beside the watchlist.  When nothing resolves the job raises
     and writes nothing.
     """
     if target is None:
-        target = workspace(spark, "watchlist", fingerprint(table_path(tables_dir, "handles")))
+        target = workspace(spark, "watchlist", fingerprint(handles_csv or table_path(tables_dir, "handles")))
     saved = target + "/watchlist"
     if path_exists(spark, saved + "/_SUCCESS"):
         return read_watchlist_csv(spark, saved)
-    handles = table(spark, tables_dir, "handles")
+    handles = read_handles_csv(spark, handles_csv) if handles_csv else table(spark, tables_dir, "handles")
     accounts = table(spark, tables_dir, "accounts")
-    resolved = watch_ops.resolve_handles(handles, accounts)
+    resolved =watch_ops.resolve_handles(handles, accounts)
     if resolved.isEmpty():
         raise NoHandleResolved("no handle of the list matches an account")
     numbered = with_consecutive_index(resolved, ["line_no", "account_id"], "position")

@@ -7,6 +7,7 @@ Catalyst prunes columns and pushes filters into each scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodflow.session import join_path
 
@@ -67,5 +68,7 @@ def read_watchlist_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_handles_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a one-column handle list; the header line is skipped."""
-    return spark.read.schema("handle STRING").options(**CSV_OPTIONS).csv(path)
+    """Read a one-column handle file as ``line_no, handle``; the header line is skipped and not counted."""
+    lines = spark.read.schema("handle STRING").options(**CSV_OPTIONS).csv(path)
+    # A file with quoted newlines is read by one task, so its lines are numbered from 0 in order.
+    return lines.select(F.monotonically_increasing_id().alias("line_no"), "handle")

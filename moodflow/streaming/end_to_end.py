@@ -21,7 +21,7 @@ from moodflow.functions.dates import series_time, window_key
 from moodflow.functions.text import strip_commas
 from moodflow.operators.feed import annotate_feed_lines, quarantine_feed_lines
 from moodflow.operators.model import score_with_model
-from moodflow.operators.watchlist import FOLLOW_LIMIT, filter_followed
+from moodflow.operators.watchlist import FOLLOW_LIMIT, filter_followed, with_followed
 from moodflow.operators.windows import mean_per_window
 from moodflow.session import join_path
 from moodflow.sinks.keyed import read_snapshot, upsert_keyed
@@ -47,15 +47,11 @@ class SeriesTargets:
         )
 
 
-def _counted_posts(parsed: DataFrame, watchlist: DataFrame, follow: int) -> DataFrame:
-    english = parsed.where(F.col("is_post") & (F.col("lang") == "en"))
-    return filter_followed(english, watchlist, follow)
-
-
 def series_points(lines: DataFrame, watchlist: DataFrame, model: PipelineModel,
                   follow: int = FOLLOW_LIMIT) -> DataFrame:
     """Series points of a batch or stream of raw lines."""
-    kept = _counted_posts(annotate_feed_lines(lines), watchlist, follow)
+    english = annotate_feed_lines(lines).where(F.col("is_post") & (F.col("lang") == "en"))
+    kept = filter_followed(english, watchlist, follow)
     text = F.col("text")
     posts = kept.where(text.isNotNull() & (F.length(text) > 0)).select(
         "created_ts", strip_commas(text).alias("tweet")
@@ -71,12 +67,10 @@ def series_points(lines: DataFrame, watchlist: DataFrame, model: PipelineModel,
 
 def quarantined_lines(lines: DataFrame, watchlist: DataFrame, follow: int = FOLLOW_LIMIT) -> DataFrame:
     """Lines that are not posts, and counted posts whose text cannot be selected."""
-    parsed = annotate_feed_lines(lines)
-    bad_lines = parsed.where(~F.col("is_post"))
-    bad_kept = _counted_posts(parsed, watchlist, follow).where(
-        F.col("reason").isin("bad_extended", "no_text_field")
-    )
-    return quarantine_feed_lines(bad_lines).unionByName(quarantine_feed_lines(bad_kept))
+    flagged = with_followed(annotate_feed_lines(lines), watchlist, follow)
+    counted = F.col("followed") & (F.col("lang") == "en")
+    no_text = F.col("reason").isin("bad_extended", "no_text_field")
+    return quarantine_feed_lines(flagged.where(~F.col("is_post") | (counted & no_text)))
 
 
 def series_batch(lines: DataFrame, watchlist: DataFrame, model: PipelineModel,

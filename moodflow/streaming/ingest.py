@@ -16,6 +16,7 @@ files were read, so a restart neither loses nor repeats lines.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moodflow.functions.text import strip_commas
+from moodflow.functions.text import has_any_word, strip_commas
 from moodflow.operators.feed import (
     annotate_feed_lines,
     archive_rows,
@@ -54,12 +55,21 @@ class IngestTargets:
         )
 
 
-def ingest_lines(lines: DataFrame, watchlist: DataFrame, follow: int = FOLLOW_LIMIT):
-    """Split parsed lines into (archive rows, quarantine rows, messages to publish)."""
+def ingest_lines(lines: DataFrame, watchlist: DataFrame | None, follow: int = FOLLOW_LIMIT,
+                 terms: Sequence[str] | None = None):
+    """Split parsed lines into (archive rows, quarantine rows, messages to publish).
+
+    With ``terms`` the English posts that name one of them are published, by
+    any account.  A post without a readable text may have named one, so it is
+    quarantined.
+    """
     archive = archive_rows(lines)
     english = lines.where(F.col("is_post") & (F.col("lang") == "en"))
-    kept = filter_followed(english, watchlist, follow)
     text = F.col("text")
+    if terms:
+        kept = english.where(has_any_word(text, terms) | F.col("reason").isNotNull())
+    else:
+        kept = filter_followed(english, watchlist, follow)
     published = kept.where(text.isNotNull() & (F.length(text) > 0)).select(
         "created_at", strip_commas(text).alias("tweet")
     )
@@ -71,14 +81,18 @@ def ingest_lines(lines: DataFrame, watchlist: DataFrame, follow: int = FOLLOW_LI
 
 def start_ingest(
     lines_stream: DataFrame,
-    watchlist: DataFrame,
+    watchlist: DataFrame | None,
     targets: IngestTargets,
     trigger: dict | None = None,
     follow: int = FOLLOW_LIMIT,
     kafka: dict | None = None,
+    terms: Sequence[str] | None = None,
 ) -> StreamingQuery:
     """Start the ingest query over a stream of ``received_at, raw`` lines.
 
+    The feed follows the first ``follow`` accounts of the watchlist, or, with
+    ``terms``, everyone who names one of these words.
+
     ``kafka`` (``{"bootstrap_servers": ..., "topic": ...}``) publishes to
     Kafka instead of the topic folder.
     """
@@ -86,7 +100,7 @@ def start_ingest(
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         lines = annotate_feed_lines(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            archive, quarantine, published = ingest_lines(lines, watchlist, follow)
+            archive, quarantine, published = ingest_lines(lines, watchlist, follow, terms)
             write_archive(archive, targets.archive, batch_id)
             write_batch(quarantine, targets.quarantine, batch_id)
             messages = published.select(post_message_value().alias("value"))

@@ -27,18 +27,20 @@ SERVICES = ("ingest", "analyze", "index")
 
 def _topic_source(spark: SparkSession, folder: str, kafka: dict | None):
     if kafka:
-        return kafka_topic_stream(spark, kafka["bootstrap_servers"], kafka["topic"], "earliest")
+        offsets = kafka.get("starting_offsets", "earliest")
+        return kafka_topic_stream(spark, kafka["bootstrap_servers"], kafka["topic"], offsets)
     return folder_stream(spark, folder, TABLE_SCHEMAS["post_topic"])
 
 
 def serve_ingest(spark: SparkSession, tables_dir: str, state: str, landing: str,
-                 trigger: dict | None = None, kafka_out: dict | None = None) -> list[StreamingQuery]:
-    """Ingest landed JSON-lines files against the deployment's watchlist."""
+                 trigger: dict | None = None, kafka_out: dict | None = None,
+                 terms: list[str] | None = None) -> list[StreamingQuery]:
+    """Ingest landed JSON-lines files: posts of the deployment's watchlist, or posts that name one of ``terms``."""
     configure(spark)
     targets = ingest.IngestTargets.under(join_path(state, "ingest"))
-    watchlist = read_table(spark, tables_dir, "watchlist")
+    watchlist = None if terms else read_table(spark, tables_dir, "watchlist")
     lines = landed_lines_stream(spark, landing)
-    return [ingest.start_ingest(lines, watchlist, targets, trigger or DEFAULT_TRIGGER, kafka=kafka_out)]
+    return [ingest.start_ingest(lines, watchlist, targets, trigger or DEFAULT_TRIGGER, kafka=kafka_out, terms=terms)]
 
 
 def serve_analyze(spark: SparkSession, tables_dir: str, state: str, trigger: dict | None = None,

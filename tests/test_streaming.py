@@ -162,6 +162,22 @@ def test_ingest_stream_equals_batch_across_restart(spark, data_root, tmp_path):
         assert actual == expected, diff_summary(expected, actual)
 
 
+def test_keyword_ingest_publishes_what_a_batch_filter_keeps(spark, data_root, tmp_path):
+    tables, terms = os.path.join(data_root, "odd"), ["rally", "crash"]
+    folder = str(tmp_path / "feed")
+    cut = dt.datetime(2031, 5, 6, 12, tzinfo=dt.timezone.utc)
+    rest = _split(table_path(tables, "feed_posts"), folder, "feed_posts", "received_at", cut)
+    targets = ingest.IngestTargets.under(str(tmp_path / "ingest"))
+    drain(ingest.start_ingest(table_stream(spark, folder, "feed_posts"), None, targets, DRAIN, terms=terms))
+    pq.write_table(rest, os.path.join(folder, "feed_posts_2.parquet"))
+    drain(ingest.start_ingest(table_stream(spark, folder, "feed_posts"), None, targets, DRAIN, terms=terms))
+    posts = feed_ops.publishable_text(feed_ops.annotate_feed_lines(read_table(spark, tables, "feed_posts")))
+    batch = feed_ops.filter_keywords(feed_ops.filter_language(posts), terms).select("created_at", "tweet")
+    expected = as_multiset(batch.collect())
+    actual = as_multiset(ingest.read_published(spark, targets.topic).collect())
+    assert expected and actual == expected, diff_summary(expected, actual)
+
+
 @pytest.mark.parametrize("table_set", ["odd"])
 def test_end_to_end_stream_equals_batch(spark, data_root, tmp_path, table_set):
     tables = os.path.join(data_root, table_set)

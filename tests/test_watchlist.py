@@ -3,6 +3,7 @@
 Handles and account names are made up for the tests.
 """
 
+import csv
 import os
 
 from pyspark.sql import functions as F
@@ -120,12 +121,22 @@ def test_resolve_watchlist_writes_and_reuses(spark, tmp_path):
     ]
     again = watch_plans.resolve_watchlist(spark, str(tables), target).orderBy("position").collect()
     assert again == first
-    unresolved = spark.read.schema("line_no BIGINT, handle STRING").option("header", True).option(
-        "multiLine", True).csv(target + "/unresolved").collect()
-    assert sorted(r.line_no for r in unresolved) == [0, 3, 4, 5, 6, 7, 8]
+    written = []
+    for part in sorted((tmp_path / "out" / "unresolved").glob("part-*.csv")):
+        with open(part, newline="", encoding="utf-8") as file:
+            written += [int(row["line_no"]) for row in csv.DictReader(file)]
+    assert written == [0, 3, 4, 5, 6, 7, 8]
     assert read_watchlist_csv(spark, target + "/watchlist").where(F.col("id") == BIG).count() == 1
 
 
+def test_resolve_watchlist_reads_a_handle_file(spark, tmp_path):
+    _accounts(spark).write.parquet(str(tmp_path / "accounts.parquet"))
+    handles = tmp_path / "handles.csv"
+    handles.write_text("handle\nZed\nnobody\nalice\n")
+    found = watch_plans.resolve_watchlist(spark, str(tmp_path), str(tmp_path / "out"), handles_csv=str(handles))
+    assert sorted((r.position, r.name, r.id) for r in found.collect()) == [(0, "Zed", BIG), (1, "alice", 11), (2, "alice", 12)]
+
+
 def test_resolve_watchlist_fails_and_writes_nothing_when_nothing_matches(spark, tmp_path):
     import pytest
 
