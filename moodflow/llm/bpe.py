@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodflow.llm.common import column, with_results
+from moodflow.llm.common import batches_of_texts, column, with_results
 
 # Distinct pieces between white space that a Python worker remembers before it starts anew.
 REMEMBERED_PIECES = 400_000
@@ -154,6 +154,27 @@ def read_tokenizer(path: str) -> dict:
     return spec
 
 
+def encoded(encoder: WordEncoder, texts: pa.Array) -> pa.Array:
+    """Token ids of a batch, worked out in parts of bounded size."""
+    return pa.concat_arrays([encoder.encode(part) for part in batches_of_texts(texts)])
+
+
+def token_names(spec: dict) -> pa.Array:
+    """The token of each id."""
+    tokens = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
+    named = [""] * (max(tokens.values()) + 1)
+    for token, number in tokens.items():
+        named[number] = token
+    return pa.array(named, pa.string())
+
+
+def decoded_texts(ids: pa.Array, names: pa.Array) -> pa.Array:
+    """The tokens of each array of ids, joined by one space."""
+    sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+    offsets = pa.array(np.r_[0, np.cumsum(sizes)], pa.int32())
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, names.take(ids.flatten())), " ")
+
+
 def token_encoder(spark: SparkSession, spec: dict):
     """A column function from texts to arrays of token ids."""
     shared = spark.sparkContext.broadcast(spec)
@@ -162,40 +183,55 @@ def token_encoder(spark: SparkSession, spec: dict):
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = WordEncoder(shared.value)
         for texts in batches:
-            yield encoder.encode(texts.to_pylist())
+            yield encoded(encoder, texts)
 
     return encode
 
 
 def token_decoder(spark: SparkSession, spec: dict):
-    """A column function from arrays of token ids to texts: the tokens joined by one space."""
-    tokens = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
-    named = [""] * (max(tokens.values()) + 1)
-    for token, number in tokens.items():
-        named[number] = token
-    shared = spark.sparkContext.broadcast(named)
+    """A column function from arrays of token ids to texts."""
+    shared = spark.sparkContext.broadcast(token_names(spec))
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        vocabulary = pa.array(shared.value, pa.string())
         for ids in batches:
-            sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
-            offsets = pa.array(np.r_[0, np.cumsum(sizes)], pa.int32())
-            lists = pa.ListArray.from_arrays(offsets, vocabulary.take(ids.flatten()))
-            yield pc.binary_join(lists, " ")
+            yield decoded_texts(ids, shared.value)
 
     return decode
 
 
-def encode_texts(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
+def token_round_trip(spark: SparkSession, spec: dict):
+    """A column function from texts to a struct of their token ids and what these decode to.
+
+    One Python worker does both, which takes half the memory of two functions in a row.
+    """
+    shared = spark.sparkContext.broadcast(spec)
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, names = WordEncoder(shared.value), token_names(shared.value)
+        for texts in batches:
+            ids = encoded(encoder, texts)
+            yield pa.StructArray.from_arrays([ids, decoded_texts(ids, names)], ["ids", "decoded"])
+
+    return code
+
+
+def encode_texts(df: DataFrame, tokenizer: str, text: str = "text", ids: str = "token_ids",
+                 decoded: str | None = None) -> DataFrame:
     """Add the token ids of each whole text.
 
     ``tokenizer`` is the path of a tokenizer file.  Special tokens written out in
     a text become their ids; none are added.  A null or empty text gives an empty
-    array.  An input column named like the result is replaced.
+    array.  ``decoded`` names a further column to add: the text that the ids
+    decode to, as ``decode_tokens`` gives it.  An input column named like a result
+    is replaced.
     """
-    encode = token_encoder(df.sparkSession, read_tokenizer(tokenizer))
-    return with_results(df, **{ids: encode(column(text))})
+    spec = read_tokenizer(tokenizer)
+    if decoded is None:
+        return with_results(df, **{ids: token_encoder(df.sparkSession, spec)(column(text))})
+    coded = token_round_trip(df.sparkSession, spec)(column(text))
+    return with_results(df, **{ids: coded.getField("ids"), decoded: coded.getField("decoded")})
 
 
 def decode_tokens(df: DataFrame, tokenizer: str, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
@@ -215,7 +251,7 @@ def digest(value: Column) -> Column:
 
 def encoding_digests(df: DataFrame, tokenizer: str) -> DataFrame:
     """One row for each document: its number of tokens and digests of its ids and its decoded text."""
-    coded = decode_tokens(encode_texts(df.select("doc_id", "text"), tokenizer), tokenizer)
+    coded = encode_texts(df.select("doc_id", "text"), tokenizer, decoded="decoded")
     return coded.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),

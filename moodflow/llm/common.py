@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,19 @@ def scratch_table(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def batches_of_texts(texts: pa.Array, characters: int = 1 << 20) -> Iterator[list[str | None]]:
+    """Cut a batch into lists of bounded size; a longer text ends its list."""
+    part, size = [], 0
+    for text in texts.to_pylist():
+        part.append(text)
+        size += len(text or "")
+        if size >= characters:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
+
+
 def column(name: str) -> Column:
     """The column of exactly that name, dots included."""
     return F.col("`" + name.replace("`", "``") + "`")

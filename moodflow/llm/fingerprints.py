@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodflow.llm.common import column, with_results
+from moodflow.llm.common import batches_of_texts, column, with_results
 
 WINDOW = 16  # bytes of a window, and windows that compete with each other
 LEVELS = 1000
@@ -141,19 +141,6 @@ def likeness(one: str | None, other: str | None) -> float:
     return float(np.clip(np.average(score.max(1), weights=size_a[:, 0]), 0, 1))
 
 
-def batches_of_texts(texts: pa.Array, characters: int = 1 << 20) -> Iterator[list[str | None]]:
-    """Cut a batch into lists of bounded size; a longer text stands alone."""
-    part, size = [], 0
-    for text in texts.to_pylist():
-        part.append(text)
-        size += len(text or "")
-        if size >= characters:
-            yield part
-            part, size = [], 0
-    if part:
-        yield part
-
-
 def rarity_ranks(df: DataFrame, text: str = "text") -> list[int]:
     """Rank the entropy levels by how few windows of all texts have them, the rarest first."""
 

@@ -54,6 +54,8 @@ def test_tokens_match_the_tokenizer_library(spark, documents, empty):
         want = library.encode(row["text"] or "", add_special_tokens=False).ids
         assert row["token_ids"] == want
         assert row["decoded"] == library.decode(want, skip_special_tokens=False)
+    both = bpe.encode_texts(found.select("doc_id", "text"), path, decoded="decoded")
+    assert _rows(both) == _rows(bpe.decode_tokens(found, path))
     assert bpe.encoding_digests(empty, path).count() == 0
 
 
