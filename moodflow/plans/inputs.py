@@ -31,9 +31,10 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
-def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Labeled posts fit for training."""
-    return valid_training_rows(table(spark, tables_dir, "training_posts"))
+def training_rows(spark: SparkSession, tables_dir: str, cleaned: bool = False) -> DataFrame:
+    """Labeled posts fit for training, with their text as written or cleaned."""
+    rows = valid_training_rows(table(spark, tables_dir, "training_posts"))
+    return rows.withColumn("tweet", clean_text("tweet")) if cleaned else rows
 
 
 def model_dir(spark: SparkSession, tables_dir: str, variant: str = "all",
@@ -46,18 +47,18 @@ def model_dir(spark: SparkSession, tables_dir: str, variant: str = "all",
 
 def cleaned_text_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
     """The saved model of cleaned training texts, for scoring texts cleaned the same way."""
-    rows = training_rows(spark, tables_dir).withColumn("tweet", clean_text("tweet"))
+    rows = training_rows(spark, tables_dir, cleaned=True)
     return load_or_fit_model(spark, rows, model_dir(spark, tables_dir, "cleaned"))
 
 
-def stream_model(spark: SparkSession, tables_dir: str, state_dir: str) -> PipelineModel:
+def stream_model(spark: SparkSession, tables_dir: str, state_dir: str, cleaned: bool = False) -> PipelineModel:
     """The model that the stream with this state folder started with, or the current one at its first start."""
     note = join_path(state_dir, "_model")
     started_with = read_text(spark, note)
     if started_with is None:
-        started_with = model_dir(spark, tables_dir)
+        started_with = model_dir(spark, tables_dir, "cleaned" if cleaned else "all")
         write_text_atomically(spark, note, started_with)
-    return load_or_fit_model(spark, training_rows(spark, tables_dir), started_with)
+    return load_or_fit_model(spark, training_rows(spark, tables_dir, cleaned), started_with)
 
 
 def sentiment_model(spark: SparkSession, tables_dir: str,

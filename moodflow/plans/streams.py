@@ -43,6 +43,17 @@ def analyze_post_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analyze.read_windows(spark, targets)
 
 
+def analyze_cleaned_post_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the post topic's cleaned text as a stream, with a model of cleaned text; returns the windows."""
+    configure(spark)
+    base = _base(spark, "analyze-cleaned", tables_dir, "post_topic")
+    model = stream_model(spark, tables_dir, base, cleaned=True)
+    targets = analyze.AnalyzeTargets.under(base)
+    records = table_stream(spark, tables_dir, "post_topic")
+    drain(*analyze.start_analyze(records, model, targets, DRAIN, cleaned=True))
+    return analyze.read_windows(spark, targets).select("window_start", "window_end", "n_posts", "sentiment")
+
+
 def _index(spark: SparkSession, tables_dir: str) -> index.IndexTargets:
     configure(spark)
     targets = index.IndexTargets.under(_base(spark, "index", tables_dir, "score_topic"))

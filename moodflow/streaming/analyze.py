@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodflow.functions.dates import window_key
+from moodflow.functions.text import clean_text
 from moodflow.operators.messages import annotate_messages
 from moodflow.operators.model import score_with_model
 from moodflow.operators.scores import encode_score_records
@@ -55,13 +56,15 @@ class AnalyzeTargets:
         )
 
 
-def minute_sentiment(records: DataFrame, model: PipelineModel) -> DataFrame:
+def minute_sentiment(records: DataFrame, model: PipelineModel, cleaned: bool = False) -> DataFrame:
     """Per-minute ``window_start, window_end, n_posts, sentiment`` of topic records.
 
-    Works on a batch or a streaming frame of topic records.
+    Works on a batch or a streaming frame of topic records.  ``cleaned`` scores
+    the cleaned text, for a model trained on cleaned text.
     """
     messages = annotate_messages(records).where(F.col("reason").isNull())
-    scored = score_with_model(model, messages.select("created_ts", "tweet"))
+    tweet = clean_text("tweet") if cleaned else F.col("tweet")
+    scored = score_with_model(model, messages.select("created_ts", tweet.alias("tweet")))
     return mean_per_window(scored)
 
 
@@ -71,6 +74,7 @@ def start_analyze(
     targets: AnalyzeTargets,
     trigger: dict | None = None,
     kafka: dict | None = None,
+    cleaned: bool = False,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the scoring query and the quarantine query over a topic stream."""
 
@@ -93,7 +97,7 @@ def start_analyze(
             current.unpersist()
 
     scoring = start(
-        minute_sentiment(records_stream, model).writeStream.outputMode("complete").foreachBatch(each_batch),
+        minute_sentiment(records_stream, model, cleaned).writeStream.outputMode("complete").foreachBatch(each_batch),
         targets.checkpoint,
         trigger,
         "analyze",

@@ -210,6 +210,17 @@ def test_backfill_equals_streamed_analyzer(spark, data_root):
     assert actual == expected, diff_summary(expected, actual)
 
 
+def test_cleaned_stream_equals_cleaned_batch_scores(spark, data_root):
+    from moodflow.plans import streams, topic
+
+    tables = os.path.join(data_root, "odd")
+    batch = mean_per_window(topic.score_cleaned_posts(spark, tables)).select(
+        "window_start", "window_end", "n_posts", "sentiment")
+    streamed = streams.analyze_cleaned_post_stream(spark, tables)
+    expected, actual = as_multiset(batch.collect()), as_multiset(streamed.collect())
+    assert expected and actual == expected, diff_summary(expected, actual)
+
+
 def test_landed_json_lines_feed_the_ingest_job(spark, tmp_path):
     from moodflow.sources.streams import landed_lines_stream, read_landed_lines
 
