@@ -21,7 +21,8 @@ scores of two models.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -49,6 +50,7 @@ class ModelSettings:
     max_iter: int = 100
     tol: float = 1e-6
     reg_param: float = 0.0
+    remove_stop_words: bool = True
 
 
 def training_status(training: DataFrame) -> DataFrame:
@@ -72,7 +74,12 @@ def valid_training_rows(training: DataFrame) -> DataFrame:
 
 
 def fit_sentiment_model(rows: DataFrame, settings: ModelSettings = ModelSettings()) -> PipelineModel:
-    """Fit the model's stages on valid training rows (the caller filters them).
+    """Fit the model's stages on valid training rows (the caller filters them)."""
+    return fit_with_penalties(rows, settings, [settings.reg_param])[0]
+
+
+def fit_with_penalties(rows: DataFrame, settings: ModelSettings, penalties: Sequence[float]) -> list[PipelineModel]:
+    """Fit one model for each classifier penalty; all share their word vectors.
 
     Word vectors depend on the order of the texts and on how they are split, so
     they are trained in one partition in a fixed order: the same rows and seed give
@@ -81,7 +88,7 @@ def fit_sentiment_model(rows: DataFrame, settings: ModelSettings = ModelSettings
     """
     tokenizer = RegexTokenizer(inputCol="tweet", outputCol="tokens", pattern="\\W")
     remover = StopWordsRemover(
-        inputCol="tokens", outputCol="filtered_words", stopWords=list(ENGLISH_STOP_WORDS)
+        inputCol="tokens", outputCol="filtered_words", stopWords=list(ENGLISH_STOP_WORDS) if settings.remove_stop_words else []
     )
     word2vec = Word2Vec(
         inputCol="filtered_words",
@@ -99,7 +106,6 @@ def fit_sentiment_model(rows: DataFrame, settings: ModelSettings = ModelSettings
         labelCol="label",
         maxIter=settings.max_iter,
         tol=settings.tol,
-        regParam=settings.reg_param,
         fitIntercept=True,
     )
     data = rows.select("tweet", F.col("label").cast("double").alias("label"))
@@ -107,8 +113,11 @@ def fit_sentiment_model(rows: DataFrame, settings: ModelSettings = ModelSettings
     try:
         ordered = words.select("filtered_words").repartition(1).sortWithinPartitions("filtered_words")
         vectors = word2vec.fit(ordered)
-        fitted = classifier.fit(vectors.transform(words))
-        return PipelineModel([tokenizer, remover, vectors, fitted])
+        embedded = vectors.transform(words)
+        return [
+            PipelineModel([tokenizer, remover, vectors, classifier.copy({classifier.regParam: penalty}).fit(embedded)])
+            for penalty in penalties
+        ]
     finally:
         words.unpersist()
 
@@ -268,6 +277,37 @@ def holdout_metrics(spark: SparkSession, rows: DataFrame, model_dir: str,
     )
 
 
+def area_under_roc(scored: DataFrame) -> float | None:
+    """Area under the exact ROC curve of ``probability`` against ``label``; None when a label is absent."""
+    labelled = scored.select(F.col("label").cast("double").alias("label"), "probability")
+    if labelled.select("label").distinct().count() < 2:
+        return None
+    return BinaryClassificationEvaluator(
+        rawPredictionCol="probability", labelCol="label", metricName="areaUnderROC", numBins=0
+    ).evaluate(labelled)
+
+
+def cross_validated(rows: DataFrame, penalties: Sequence[float] = (0.0, 0.01, 0.1),
+                    folds: int = 3) -> list[tuple[ModelSettings, float | None, bool]]:
+    """Mean area under the ROC curve of each setting, with and without stop words, and which is best.
+
+    Folds follow the row's id, so copies of a row share one.  Each fold is scored by
+    models, word vectors included, that never saw it.  Ties go to the earlier setting.
+    """
+    fold_of = F.pmod("id", F.lit(folds))
+    found: dict[ModelSettings, list[float]] = {}
+    for settings in (ModelSettings(), ModelSettings(remove_stop_words=False)):
+        for fold in range(folds):
+            held_out = rows.where(fold_of == fold).select("label", "tweet")
+            models = fit_with_penalties(rows.where(fold_of != fold), settings, penalties)
+            for penalty, model in zip(penalties, models):
+                area = area_under_roc(score_with_model(model, held_out))
+                found.setdefault(replace(settings, reg_param=penalty), []).extend([] if area is None else [area])
+    means = {settings: sum(areas) / len(areas) if areas else None for settings, areas in found.items()}
+    best = max(means, key=lambda settings: -1.0 if means[settings] is None else means[settings])
+    return [(settings, mean, settings == best) for settings, mean in means.items()]
+
+
 def calibrate_stand_in(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """Logistic calibration of labels on the stand-in mean word weight m.
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodflow.functions.dates import WINDOW_TIME_LAYOUT, series_time, window_key
+from moodflow.operators.indexing import with_consecutive_index
 
 # Key text: an opening bracket, start time, comma and space, end time, closing
 # bracket.  Square and curly brackets both occur; the pair must match.
@@ -225,3 +226,55 @@ def gap_minutes(spark: SparkSession, points: DataFrame) -> DataFrame:
     return grid.join(ends, "_end_s", "left_anti").select(
         F.timestamp_seconds("_end_s").alias("missing_end")
     )
+
+
+def shift_alerts(points: DataFrame, baseline: int = 30, least: int = 10, deviations: float = 3.0,
+                 stretch: int = 10_000) -> DataFrame:
+    """Compare each point of the series with the ``baseline`` points just before it.
+
+    A point raises an alert when it differs from their mean by more than
+    ``deviations`` sample standard deviations; with fewer than ``least`` earlier
+    points there is no baseline and no alert.  A long series is not ordered in one
+    task: points are numbered and cut into stretches, and the last ``baseline``
+    points of a stretch also go to the next one, as earlier points only.
+    """
+    series = points.groupBy("id", "window_end").agg(F.max_by("sentiment_score", _record_order()).alias("sentiment_score"))
+    numbered = with_consecutive_index(series, ["window_end", "id"], "place")
+    stretch_of = lambda place: F.floor(place / stretch)
+    home, reach = stretch_of(F.col("place")), stretch_of(F.col("place") + baseline)
+    dealt = numbered.withColumn("stretch", F.explode(F.sequence(home, reach)))
+    earlier = Window.partitionBy("stretch").orderBy("place").rowsBetween(-baseline, -1)
+    enough = F.count("sentiment_score").over(earlier) >= least
+    compared = dealt.withColumns({
+        "baseline_mean": F.when(enough, F.avg("sentiment_score").over(earlier)),
+        "baseline_sd": F.when(enough, F.stddev_samp("sentiment_score").over(earlier)),
+    })
+    shift = F.abs(F.col("sentiment_score") - F.col("baseline_mean"))
+    # Equal scores can differ from their mean by a rounding error.
+    alert = shift > F.greatest(deviations * F.col("baseline_sd"), F.lit(1e-9))
+    return compared.where(F.col("stretch") == home).select(
+        "id", "window_end", "sentiment_score", "baseline_mean", "baseline_sd",
+        F.coalesce(alert, F.lit(False)).alias("alert"),
+    )
+
+
+def series_repairs(points: DataFrame, windows: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Compare published scores with recomputed ``windows`` and name what to do about each.
+
+    ``action`` is ``orphan`` (published, but no message falls into the window),
+    ``publish`` (never published), ``revise`` (another score) or ``keep``.
+    """
+    published = latest_points(points).select("id", F.col("sentiment_score").alias("published_score"))
+    recomputed = windows.select(
+        window_key("window_start", "window_end").alias("id"), "n_posts", F.col("sentiment").alias("recomputed_score")
+    )
+    action = (
+        F.when(F.col("n_posts").isNull(), F.lit("orphan"))
+        .when(F.col("published_score").isNull(), F.lit("publish"))
+        .when(F.abs(F.col("published_score") - F.col("recomputed_score")) > tolerance, F.lit("revise"))
+        .otherwise(F.lit("keep"))
+    )
+    return recomputed.join(published, "id", "full_outer").select(
+        "id", F.coalesce("n_posts", F.lit(0)).cast("bigint").alias("n_posts"), "published_score", "recomputed_score",
+        action.alias("action"),
+    )

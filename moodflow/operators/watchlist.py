@@ -15,7 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodflow.functions.util import ascii_lower
+from moodflow.functions.json import framed_json, json_string
+from moodflow.functions.util import ascii_lower, evaluate_once
+from moodflow.operators.indexing import with_consecutive_index
 
 # Number of watchlist accounts the feed follows.
 FOLLOW_LIMIT = 50
@@ -176,3 +178,52 @@ def followed_share_per_window(posts: DataFrame, watchlist: DataFrame, n: int | N
         "followed_posts",
         (F.col("followed_posts") / F.col("posts")).alias("followed_share"),
     )
+
+
+def refreshed_watchlist(watchlist: DataFrame, handles: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The watchlist with current names, without gone accounts, and with newly listed ones at its end.
+
+    Returns ``position, name, id, status``; ``status`` is ``kept``, ``renamed`` or
+    ``added``.  An id listed twice keeps its first place.
+    """
+    listed = watchlist.groupBy("id").agg(F.min("position").alias("place"), F.min_by("name", "position").alias("listed_name"))
+    renamed = ascii_lower("listed_name") != ascii_lower("screen_name")
+    present = accounts.join(listed, accounts["account_id"] == listed["id"]).select(
+        F.lit(0).alias("part"), "place", "id", F.col("screen_name").alias("name"),
+        F.when(renamed, F.lit("renamed")).otherwise(F.lit("kept")).alias("status"),
+    )
+    named = resolve_handles(handles, accounts).groupBy("account_id").agg(F.min("line_no").alias("place"))
+    new = named.join(listed, named["account_id"] == listed["id"], "left_anti").join(accounts, "account_id").select(
+        F.lit(1).alias("part"), "place", F.col("account_id").alias("id"), F.col("screen_name").alias("name"),
+        F.lit("added").alias("status"),
+    )
+    return with_consecutive_index(present.unionByName(new), ["part", "place", "id"], "position").select(
+        "position", "name", "id", "status"
+    )
+
+
+def suggested_handles(posts: DataFrame, watchlist: DataFrame, handles: DataFrame, accounts: DataFrame,
+                      raw: str = "raw") -> DataFrame:
+    """Handles that watchlist accounts mention in their posts and that no list has yet.
+
+    ``posts`` has ``author_id`` and the feed line.  Returns ``handle`` (ASCII letters in
+    lower case), the ``posts`` and ``authors`` that mention it and whether it is
+    ``in_directory``.
+    """
+    followed = evaluate_once(filter_followed(posts, watchlist).select("author_id", raw), framed_json(F.col(raw)).alias("_frame"))
+    mentions = F.try_variant_get("_frame", "$.document.entities.user_mentions", "array<variant>")
+    names = F.array_distinct(F.transform(mentions, lambda m: ascii_lower(json_string(m, "$.screen_name"))))
+    mentioned = followed.select("author_id", F.explode(names).alias("handle")).where(F.length("handle") > 0)
+    counts = mentioned.groupBy("handle").agg(
+        F.count(F.lit(1)).alias("posts"), F.count_distinct("author_id").alias("authors")
+    )
+    directory = accounts.select("account_id", ascii_lower("screen_name").alias("handle"))
+    known = (
+        handles.select(ascii_lower("handle").alias("handle"))
+        .union(watchlist.select(ascii_lower("name")))
+        .union(directory.join(watchlist, directory["account_id"] == watchlist["id"], "left_semi").select("handle"))
+    )
+    in_directory = directory.select("handle").distinct().withColumn("in_directory", F.lit(True))
+    return counts.join(known, "handle", "left_anti").join(in_directory, "handle", "left").select(
+        "handle", "posts", "authors", F.coalesce("in_directory", F.lit(False)).alias("in_directory")
+    )

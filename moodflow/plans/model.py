@@ -78,3 +78,18 @@ def calibrate_fixed_weight_scores(spark: SparkSession, tables_dir: str) -> DataF
 def model_word_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each vocabulary word's contribution to the model's logit, to explain scores."""
     return model_ops.word_weights(sentiment_model(spark, tables_dir))
+
+
+def tune_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Choose stop words and penalty by cross-validation, and save the best model, fitted on all rows.
+
+    The default stop list removes *not*, *no*, *up* and *down*, which can carry sentiment.
+    """
+    rows = training_rows(spark, tables_dir)
+    results = model_ops.cross_validated(rows)
+    best = next(settings for settings, _, chosen in results if chosen)
+    model_ops.load_or_fit_model(spark, rows, model_dir(spark, tables_dir, "tuned", best), best)
+    return spark.createDataFrame(
+        [("default" if s.remove_stop_words else "none", s.reg_param, auc, chosen) for s, auc, chosen in results],
+        "stop_words STRING, penalty DOUBLE, mean_auc DOUBLE, chosen BOOLEAN",
+    )

@@ -9,8 +9,11 @@ twice and returns the same result, as a restarted service would.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from moodflow.plans.feed import TRACKED_TERMS
 from moodflow.plans.inputs import stream_model, table
 from moodflow.session import configure, fingerprint, workspace
 from moodflow.sources.streams import table_stream
@@ -32,6 +35,15 @@ def ingest_feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.read_published(spark, targets.topic)
 
 
+def ingest_keyword_stream(spark: SparkSession, tables_dir: str, terms: Sequence[str] = TRACKED_TERMS) -> DataFrame:
+    """Archive and quarantine the feed, and publish English posts that name a term; returns the messages."""
+    configure(spark)
+    base = _base(spark, f"ingest-{fingerprint(*sorted(terms))}", tables_dir, "feed_posts")
+    targets = ingest.IngestTargets.under(base)
+    drain(ingest.start_ingest(table_stream(spark, tables_dir, "feed_posts"), None, targets, DRAIN, terms=terms))
+    return ingest.read_published(spark, targets.topic)
+
+
 def analyze_post_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the post topic as a stream; returns the current per-minute windows."""
     configure(spark)
@@ -93,5 +105,5 @@ def watermarked_minute_sentiment(spark: SparkSession, tables_dir: str) -> DataFr
     model = stream_model(spark, tables_dir, base)
     targets = watermarked.WatermarkTargets.under(base)
     records = table_stream(spark, tables_dir, "post_topic")
-    drain(watermarked.start_watermarked(records, model, targets, trigger=DRAIN))
+    drain(*watermarked.start_watermarked(records, model, targets, trigger=DRAIN))
     return watermarked.read_windows(spark, targets)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,8 +11,8 @@ from moodflow.operators import feed as feed_ops
 from moodflow.operators import watchlist as watch_ops
 from moodflow.operators.indexing import with_consecutive_index
 from moodflow.plans.inputs import feed_lines, table
-from moodflow.session import fingerprint, workspace
-from moodflow.sinks.files import path_exists
+from moodflow.session import fingerprint, join_path, workspace
+from moodflow.sinks.files import path_exists, write_text_atomically
 from moodflow.sinks.tables import write_csv_table, write_watchlist_csv
 from moodflow.sources.tables import read_handles_csv, read_watchlist_csv, table_path
 
@@ -77,7 +79,7 @@ def resolve_watchlist(spark: SparkSession, tables_dir: str, target: str | None =
         return read_watchlist_csv(spark, saved)
     handles = read_handles_csv(spark, handles_csv) if handles_csv else table(spark, tables_dir, "handles")
     accounts = table(spark, tables_dir, "accounts")
-    resolved =watch_ops.resolve_handles(handles, accounts)
+    resolved = watch_ops.resolve_handles(handles, accounts)
     if resolved.isEmpty():
         raise NoHandleResolved("no handle of the list matches an account")
     numbered = with_consecutive_index(resolved, ["line_no", "account_id"], "position")
@@ -89,3 +91,43 @@ def resolve_watchlist(spark: SparkSession, tables_dir: str, target: str | None =
     write_csv_table(unresolved, target + "/unresolved")
     write_watchlist_csv(rows, saved)
     return read_watchlist_csv(spark, saved)
+
+
+class EmptyWatchlist(RuntimeError):
+    """Raised when a refreshed watchlist would have no account."""
+
+
+def refresh_watchlist(spark: SparkSession, tables_dir: str, target: str | None = None,
+                      handles_csv: str | None = None) -> DataFrame:
+    """Bring the watchlist up to date with the handle list and the account directory.
+
+    Each refresh is a folder of its own under ``target``: the new watchlist as CSV, the
+    changes, the removed entries and the unresolved handles.  The file ``_current``
+    names the newest complete one, so a failed refresh leaves the old list in force.
+    The handles come from the ``handles`` table, or from the file ``handles_csv``.
+    """
+    if target is None:
+        target = workspace(spark, "refreshed", fingerprint(table_path(tables_dir, "watchlist")))
+    watchlist, accounts = table(spark, tables_dir, "watchlist"), table(spark, tables_dir, "accounts")
+    handles = read_handles_csv(spark, handles_csv) if handles_csv else table(spark, tables_dir, "handles")
+    version = uuid.uuid4().hex
+    folder = join_path(target, version)
+    changes = watch_ops.refreshed_watchlist(watchlist, handles, accounts)
+    changes.write.parquet(join_path(folder, "changes"))
+    changes = spark.read.schema(changes.schema).parquet(join_path(folder, "changes"))
+    if changes.isEmpty():
+        raise EmptyWatchlist("no account of the watchlist or the handle list is in the directory")
+    gone = watchlist.join(accounts, watchlist["id"] == accounts["account_id"], "left_anti")
+    write_csv_table(gone.orderBy("position"), join_path(folder, "removed"))
+    write_csv_table(watch_ops.unresolved_handles(handles, accounts).orderBy("line_no"), join_path(folder, "unresolved"))
+    write_watchlist_csv(changes, join_path(folder, "watchlist"))
+    write_text_atomically(spark, join_path(target, "_current"), version)
+    return changes
+
+
+def suggest_handles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Handles that watchlist accounts mention but that are not listed yet."""
+    posts = feed_lines(spark, tables_dir).where("is_post")
+    return watch_ops.suggested_handles(
+        posts, *[table(spark, tables_dir, name) for name in ("watchlist", "handles", "accounts")]
+    )

@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moodflow.functions.dates import window_key
 from moodflow.functions.text import clean_text
-from moodflow.operators.messages import annotate_messages
+from moodflow.operators.messages import annotate_messages, quarantine_post_messages
 from moodflow.operators.model import score_with_model
 from moodflow.operators.scores import encode_score_records
 from moodflow.operators.windows import mean_per_window
@@ -102,16 +102,13 @@ def start_analyze(
         trigger,
         "analyze",
     )
-    bad = annotate_messages(records_stream).where(F.col("reason").isNotNull()).select(
-        "partition", "offset", "payload", "reason"
-    )
-    quarantine = start(
-        bad.writeStream.format("parquet").option("path", targets.quarantine),
-        targets.quarantine_checkpoint,
-        trigger,
-        "analyze_quarantine",
-    )
-    return scoring, quarantine
+    return scoring, start_quarantine(records_stream, targets, trigger, "analyze_quarantine")
+
+
+def start_quarantine(records_stream: DataFrame, targets, trigger: dict | None, name: str) -> StreamingQuery:
+    """Start the query that keeps unreadable records, each with one reason."""
+    bad = quarantine_post_messages(records_stream).writeStream.format("parquet").option("path", targets.quarantine)
+    return start(bad, targets.quarantine_checkpoint, trigger, name)
 
 
 def read_windows(spark: SparkSession, targets: AnalyzeTargets) -> DataFrame:

@@ -22,6 +22,7 @@ from moodflow.operators.model import score_with_model
 from moodflow.operators.windows import MINUTE
 from moodflow.session import join_path
 from moodflow.sinks.keyed import compact_keyed, read_keyed, upsert_keyed
+from moodflow.streaming.analyze import start_quarantine
 from moodflow.streaming.runner import start
 
 # How far behind the newest post time a message may arrive and still count.
@@ -33,11 +34,18 @@ WINDOW_SCHEMA = "window_start TIMESTAMP, window_end TIMESTAMP, n_posts BIGINT, s
 @dataclass(frozen=True)
 class WatermarkTargets:
     windows: str
+    quarantine: str
     checkpoint: str
+    quarantine_checkpoint: str
 
     @classmethod
     def under(cls, base: str) -> "WatermarkTargets":
-        return cls(windows=join_path(base, "windows"), checkpoint=join_path(base, "_checkpoint"))
+        return cls(
+            windows=join_path(base, "windows"),
+            quarantine=join_path(base, "quarantine"),
+            checkpoint=join_path(base, "_checkpoint"),
+            quarantine_checkpoint=join_path(base, "_checkpoint_quarantine"),
+        )
 
 
 def watermarked_windows(records_stream: DataFrame, model: PipelineModel,
@@ -59,19 +67,20 @@ def watermarked_windows(records_stream: DataFrame, model: PipelineModel,
 
 
 def start_watermarked(records_stream: DataFrame, model: PipelineModel, targets: WatermarkTargets,
-                      delay: str = DEFAULT_DELAY, trigger: dict | None = None) -> StreamingQuery:
-    """Start the update-mode query; changed minutes are upserted by window start."""
+                      delay: str = DEFAULT_DELAY, trigger: dict | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+    """Start the update-mode query, whose changed minutes are upserted by window start, and the quarantine query."""
 
     def each_batch(changed: DataFrame, batch_id: int) -> None:
         upsert_keyed(changed, targets.windows, batch_id)
 
     windows = watermarked_windows(records_stream, model, delay)
-    return start(
+    scoring = start(
         windows.writeStream.outputMode("update").foreachBatch(each_batch),
         targets.checkpoint,
         trigger,
         "watermarked",
     )
+    return scoring, start_quarantine(records_stream, targets, trigger, "watermarked_quarantine")
 
 
 def read_windows(spark: SparkSession, targets: WatermarkTargets) -> DataFrame:

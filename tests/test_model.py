@@ -225,3 +225,24 @@ def test_hourly_sentiment_is_mean_of_message_scores(spark, tables):
         for r in topic_plans.hourly_sentiment_fixed_weights(spark, tables).collect()
     }
     assert {hour: n for hour, (n, _) in got.items()} == stand_in
+
+
+def test_classifier_is_at_the_likelihood_optimum(spark, rows, fitted):
+    model, _ = fitted
+    coefficients = {r["index"]: r["coefficient"] for r in model_ops.classifier_coefficients(spark, model).collect()}
+    assert sorted(coefficients) == list(range(-1, 100))
+    data = model_ops.embed_with_model(model, rows.select("label", "tweet")).collect()
+    x, y = np.array([r.vector for r in data]), np.array([r.label for r in data])
+    weights = np.array([coefficients[i] for i in range(100)])
+    error = 1 / (1 + np.exp(-(coefficients[-1] + x @ weights))) - y
+    # Features are scaled by their deviation, as the optimizer sees them.
+    scale = x.std(axis=0, ddof=1)
+    assert abs(error.mean()) < 1e-3
+    assert np.abs((error @ x) / len(y) / np.where(scale > 0, scale, 1)).max() < 1e-2
+
+
+def test_tuning_tries_every_setting_and_chooses_the_best(spark, tables):
+    found = model_plans.tune_sentiment_model(spark, tables).collect()
+    assert sorted((r.stop_words, r.penalty) for r in found) == [(s, p) for s in ("default", "none") for p in (0.0, 0.01, 0.1)]
+    (chosen,) = [r for r in found if r.chosen]
+    assert 0.0 <= min(r.mean_auc for r in found) and chosen.mean_auc == max(r.mean_auc for r in found) <= 1.0

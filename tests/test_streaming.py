@@ -262,3 +262,29 @@ def test_keyed_upserts_compact_without_changing_rows(spark, tmp_path):
     upsert_keyed(spark.createDataFrame([("a", 3.0), ("b", 2.0)], schema), table, 1)
     compact_keyed(spark, table, ["k"], schema)
     assert {r.k: r.v for r in read_keyed(spark, table, ["k"], schema).collect()} == {"a": 9.0, "b": 5.0, "c": 4.0}
+
+
+def test_watermark_drops_posts_later_than_the_delay_only(spark, data_root, tmp_path):
+    import json
+
+    from moodflow.plans.inputs import sentiment_model
+    from moodflow.streaming import watermarked
+
+    folder = tmp_path / "topic"
+    schema = read_table(spark, os.path.join(data_root, "odd"), "post_topic").schema
+    targets = watermarked.WatermarkTargets.under(str(tmp_path / "state"))
+    model = sentiment_model(spark, os.path.join(data_root, "odd"))
+
+    def deliver(name, *times):
+        # Made-up messages, and one that is no JSON.
+        values = [json.dumps({"tweet": "up", "created_at": f"Mon May 05 {t} +0000 2031"}) for t in times] + ["broken"]
+        rows = [(0, i, dt.datetime(2031, 5, 5), None, v.encode()) for i, v in enumerate(values)]
+        spark.createDataFrame(rows, schema).write.parquet(str(folder / f"post_topic_{name}.parquet"))
+        records = table_stream(spark, str(folder), "post_topic")
+        drain(*watermarked.start_watermarked(records, model, targets, "10 minutes", DRAIN))
+
+    deliver("first", "12:00:05", "12:55:05", "13:00:00")
+    deliver("second", "12:00:30", "12:55:30")
+    counts = {r.window_start.strftime("%H:%M"): r.n_posts for r in watermarked.read_windows(spark, targets).collect()}
+    assert counts == {"12:00": 1, "12:55": 2, "13:00": 1}
+    assert [r.reason for r in spark.read.parquet(targets.quarantine).collect()] == ["not_json"] * 2
