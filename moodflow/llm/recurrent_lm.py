@@ -299,11 +299,10 @@ def averaged_weights(df: DataFrame, start: np.ndarray, vocabulary, text: str = "
     return np.array([found[i] for i in range(len(found))], np.float32) if found else start
 
 
-def score_documents(df: DataFrame, training: Column, share: int = 4, key: str = "doc_id", text: str = "text") -> DataFrame:
+def score_documents(df: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every whole text with a model of the rows where ``training`` holds.
 
-    Token counts cover all training rows; the network learns from one in ``share``
-    of them, chosen by the hash of their key.  Returns for each row ``key``,
+    Token counts and the network both learn from all training rows.  Returns for each row ``key``,
     ``n_tokens`` (words and one end), ``n_known`` (tokens seen in training),
     ``train_tokens``, ``base_score`` (log10 probability by add-one counts) and
     ``score`` (log10 probability by the model).  A null text has only its end.
@@ -318,12 +317,11 @@ def score_documents(df: DataFrame, training: Column, share: int = 4, key: str =
     vocabulary = Vocabulary([(r["word"], r["count"]) for r in frequent], ends, tokens, distinct)
     shared = spark.sparkContext.broadcast(vocabulary)
 
-    order = F.xxhash64(column(key))
     # The keys of the common start are chosen first, so only their texts move.
     first = known.select(column(key).alias("first")).distinct().orderBy(F.xxhash64("first"), "first").limit(START_DOCUMENTS)
     begun = known.join(F.broadcast(first), column(key) == F.col("first"), "left_semi").select(column(text)).repartition(1)
     start = averaged_weights(begun, first_weights(vocabulary.shares), shared, text)
-    weights = averaged_weights(known.where(F.pmod(order, F.lit(share)) == 0), start, shared, text)
+    weights = averaged_weights(known, start, shared, text)
 
     kind = "struct<tokens:bigint,known:bigint,counts:double,score:double,rare:array<string>>"
 

@@ -227,6 +227,19 @@ def test_likelihoods_count_every_token(documents, empty):
     assert recurrent_lm.document_likelihoods(empty).count() == 0
 
 
+def test_the_network_learns_from_all_training_rows(documents, monkeypatch):
+    learned, train = [], recurrent_lm.averaged_weights
+
+    def counted(df, *rest):
+        learned.append(df.count())
+        return train(df, *rest)
+
+    monkeypatch.setattr(recurrent_lm, "averaged_weights", counted)
+    training = F.col("doc_id") % 7 != 2
+    recurrent_lm.score_documents(documents, training)
+    assert learned[-1] == documents.where(training).count()
+
+
 def test_windows_levels_and_likeness():
     data = np.random.default_rng(0).integers(0, 5, 200).astype(np.uint8)
     entropy = [-sum(c / 16 * math.log2(c / 16) for c in Counter(data[i : i + 16].tolist()).values()) for i in range(185)]
