@@ -10,6 +10,7 @@ one before wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from moodflow.llm.bpe import encode_texts
 from moodflow.llm.common import corpus_table, scratch_table
@@ -19,12 +20,15 @@ from moodflow.llm.pseudonyms import with_pseudonyms
 from moodflow.llm.simhash import without_near_duplicates
 from moodflow.llm.toxicity import fit_toxicity, with_toxicity
 
+# Chosen on folds of labelled documents: the most toxic ones found with under 1% of the others lost.
+TOXIC_FROM = 0.1
+
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are likelier toxic than not, by a model of the labelled ones."""
+    """Drop documents that score ``TOXIC_FROM`` or more, by a model of the labelled ones."""
     weights = fit_toxicity(docs, corpus_table(spark, sf_dir, "labels"))
     scored = with_toxicity(docs, weights, score="toxicity", sentences="toxic_sentences")
-    return scored.where("toxicity < 0.5").select(docs.columns)
+    return scored.where(F.col("toxicity") < TOXIC_FROM).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

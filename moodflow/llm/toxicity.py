@@ -4,7 +4,8 @@ A document is toxic if any of its sentences is, so sentence scores are combined
 by noisy-or: the document is clean only if every sentence is.  The labels of
 whole documents then teach a logistic model of sentences, which names the
 offending ones.  A word's weight is the sum of the weights of the word itself and
-of its beginnings, so that unseen words of a known stem count too.
+of its beginnings, so that unseen words of a known stem count too.  No weight is
+below zero: ordinary words around an offending one do not excuse it.
 """
 
 from __future__ import annotations
@@ -38,8 +39,8 @@ def sentences(text: str) -> list[str]:
     return _SENTENCE.findall(text)
 
 
-def fit(texts: list[str], labels: np.ndarray, rounds: int = 150, rate: float = 0.3, penalty: float = 1e-3,
-        least_documents: int = 8) -> dict[str, float]:
+def fit(texts: list[str], labels: np.ndarray, rounds: int = 150, rate: float = 0.3, penalty: float = 1e-5,
+        least_documents: int = 4) -> dict[str, float]:
     """Fit the sentence model to document labels (0 or 1) by full-batch gradient steps.
 
     Returns the weight of each feature seen in ``least_documents`` documents, and
@@ -75,7 +76,7 @@ def fit(texts: list[str], labels: np.ndarray, rounds: int = 150, rate: float = 0
         gradient = np.r_[np.bincount(feature, by_word[of_word], minlength=len(names)) + penalty * weights / 10, by_sentence.sum()]
         moments = np.array([[0.9], [0.99]]) * moments + np.array([[0.1], [0.01]]) * np.stack([gradient, gradient**2])
         step = rate * (moments[0] / (1 - 0.9**turn)) / (np.sqrt(moments[1] / (1 - 0.99**turn)) + 1e-4)
-        weights, bias = weights - step[:-1], bias - step[-1]
+        weights, bias = np.maximum(weights - step[:-1], 0), bias - step[-1]
     return {"": float(bias)} | {name: float(weights[i]) for name, i in names.items() if common[i] and weights[i]}
 
 

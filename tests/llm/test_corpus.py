@@ -193,6 +193,13 @@ def test_toxicity_is_learned_from_document_labels(spark, documents, empty):
     assert toxicity.document_toxicity(empty, labels.limit(0)).count() == 0
 
 
+def test_ordinary_words_do_not_excuse_an_offending_one():
+    rng = np.random.default_rng(4)
+    texts = [_text(rng, 12) + (" blockhead" if i % 8 == 0 else "") for i in range(400)]
+    scorer = toxicity.ToxicityScorer(toxicity.fit(texts, np.arange(400) % 8 == 0))
+    assert scorer.document("blockhead " + "sun and the river " * 20)[0] >= scorer.document("blockhead")[0] > 0.5
+
+
 def test_gradients_match_finite_differences():
     rng = np.random.default_rng(0)
     start = recurrent_lm.first_weights(np.full(recurrent_lm.CLASSES, 1 / recurrent_lm.CLASSES))
