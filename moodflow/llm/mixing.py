@@ -166,12 +166,15 @@ def source_mix(df: DataFrame) -> DataFrame:
 def mixed_documents(df: DataFrame) -> DataFrame:
     """Repeat or leave out documents as the mix takes them, whole.
 
-    Only the documents in which a shard's quota begins or ends are taken in part;
-    they are rounded to whole copies.  Documents without words are left out.
+    Documents without a key are taken like others.  Those without words are left out.
     """
-    mixed = source_mix(df)
-    copies = mixed.select(
-        F.col("doc_id").alias("taken_id"), F.round(F.try_divide("taken", "size")).cast("int").alias("copies")
-    ).where("copies > 0").groupBy("taken_id").agg(F.min("copies").alias("copies"))
-    repeated = packed(df, taken_id=column("doc_id")).join(copies, "taken_id")
+    key = F.xxhash64(column("doc_id"), F.when(column("doc_id").isNull(), column("text")))
+    # Keys can be missing or repeated, so each row has a number of its own.
+    rows = scratch_table(
+        packed(df, number=F.monotonically_increasing_id(), key=key, source=column("source"), size=word_count(column("text"))),
+        "numbered",
+    )
+    mixed = mix_sources(rows.select("number", "key", "source", "size"), cycled_weights(rows), key="key")
+    copies = mixed.select("number", F.round(F.try_divide("taken", "size")).cast("int").alias("copies")).where("copies > 0")
+    repeated = rows.select("number", "row").join(copies, "number")
     return unpacked(repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))), df.columns)

@@ -141,6 +141,12 @@ def test_the_mix_meets_its_targets(documents, empty):
     assert mixing.mixed_documents(documents).columns == documents.columns
 
 
+def test_rows_without_a_key_are_mixed_like_others(spark):
+    rows = [(None, f"word{i} " * 320, "en", "a", 0) for i in range(30)]
+    found = mixing.mixed_documents(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(r["text"] for r in found) == sorted(r[1] for r in rows)
+
+
 def test_seats_go_to_the_highest_quotients(spark):
     claims = {"a": 53.0, "b": 24.0, "c": 23.0, "d": 0.4}
     df = spark.createDataFrame([(k, v, 17) for k, v in claims.items()], "name string, claim double, seats long")
