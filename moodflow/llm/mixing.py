@@ -163,6 +163,34 @@ def source_mix(df: DataFrame) -> DataFrame:
     return mixed.select("doc_id", "size", F.coalesce("source_size", "size").alias("source_size"), "target", "taken")
 
 
+def whole_copies(mixed: DataFrame, parts: int = 64) -> DataFrame:
+    """The ``copies`` of each ``number`` that come closest to what the mix takes of its source.
+
+    Shares of documents are summed over each source from its shortest document to its
+    longest, and the running total is rounded.  So a source's copies have as many words
+    as the mix takes of it, but for one document at most.
+    """
+    whole = 1_000_000_000  # shares are whole numbers of this part, so sums are exact
+    share = F.round(F.col("taken") / F.col("size") * whole).cast("bigint")
+    ranged = mixed.where("size > 0").select("number", "source", "size", "key", share.alias("share")).repartitionByRange(
+        parts, "source", "size", "key"
+    )
+    ranged = scratch_table(ranged.withColumn("part", F.spark_partition_id()), "shares")
+    before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranged.groupBy("source", "part").agg(F.sum("share").alias("sum"))
+    # One row for each source and range.
+    starts = sums.select(
+        F.col("source").alias("of"), F.col("part").alias("at"), F.coalesce(F.sum("sum").over(before), F.lit(0)).alias("start")
+    )
+    inside = Window.partitionBy("source", "part").orderBy("size", "key").rowsBetween(Window.unboundedPreceding, 0)
+    summed = ranged.withColumn("end", F.sum("share").over(inside)).join(
+        F.broadcast(starts), F.col("source").eqNullSafe(F.col("of")) & (F.col("part") == F.col("at"))
+    )
+    rounded = lambda total: F.call_function("div", total + whole // 2, F.lit(whole))
+    end = F.col("start") + F.col("end")
+    return summed.select("number", (rounded(end) - rounded(end - F.col("share"))).cast("int").alias("copies"))
+
+
 def mixed_documents(df: DataFrame) -> DataFrame:
     """Repeat or leave out documents as the mix takes them, whole.
 
@@ -175,6 +203,6 @@ def mixed_documents(df: DataFrame) -> DataFrame:
         "numbered",
     )
     mixed = mix_sources(rows.select("number", "key", "source", "size"), cycled_weights(rows), key="key")
-    copies = mixed.select("number", F.round(F.try_divide("taken", "size")).cast("int").alias("copies")).where("copies > 0")
+    copies = whole_copies(mixed).where("copies > 0")
     repeated = rows.select("number", "row").join(copies, "number")
     return unpacked(repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))), df.columns)

@@ -147,6 +147,13 @@ def test_rows_without_a_key_are_mixed_like_others(spark):
     assert sorted(r["text"] for r in found) == sorted(r[1] for r in rows)
 
 
+def test_whole_copies_of_few_documents_meet_the_targets(spark):
+    # A third and two thirds of all words: 0.45 and 2.57 times what the sources have.
+    rows = [(i, f"word{i} " * 320, "en", "a" if i < 40 else "b", 0) for i in range(54)]
+    found = Counter(r["source"] for r in mixing.mixed_documents(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert abs(found["a"] - 18) <= 1 and abs(found["b"] - 36) <= 1
+
+
 def test_seats_go_to_the_highest_quotients(spark):
     claims = {"a": 53.0, "b": 24.0, "c": 23.0, "d": 0.4}
     df = spark.createDataFrame([(k, v, 17) for k, v in claims.items()], "name string, claim double, seats long")
