@@ -24,11 +24,12 @@ _DONE = "text with pseudonyms"
 HEX = ["0123456789", "abcdef", "ABCDEF"]
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-_KEY_BEFORE = r"(?<=(?i:token|secret|key|password)\s?[=:]\s?[\x22'])"
+_KEY_BEFORE = r"(?<=(?i:token|secret|key|password)\s?[=:]\s?)"
 # What each kind looks like; the order decides where two kinds could begin at one place.
 PATTERNS = {
     "mail": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
-    "secret": _KEY_BEFORE + "[0-9A-Fa-f]{16,}+",
+    # The opening quote tells a key of digits only from a number.
+    "secret": _KEY_BEFORE + r"[\x22'][0-9A-Fa-f]{16,}+",
     "date": r"(?<![\d.-])(?:\d{4}-\d{2}-\d{2}|\d{2}(?<dot>[./])\d{2}\k<dot>\d{4})(?![\d-])",
     "address": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
     "number": r"(?<![\p{L}\d])(?:\d{12,18}|\d{4}(?<gap>[ -])\d{4}\k<gap>\d{4}\k<gap>\d{1,6}|\d{3}-\d{2}-\d{4})(?![\p{L}\d])",
@@ -97,16 +98,40 @@ def check_digit(payload: Column) -> Column:
     return F.pmod(-F.aggregate(F.sequence(F.lit(1), size), F.lit(0), add), F.lit(10))
 
 
-def permuted_number(value: Column, secret: Column) -> Column:
-    """Permute a long number; one with a right Luhn digit gets one with a right Luhn digit, and no other does."""
+def permuted_card(value: Column, secret: Column) -> Column:
+    """Permute a card number among those with a right Luhn digit; null for a number without one."""
     digits = F.regexp_replace(value, r"\D", "")
     payload = F.substr(digits, F.lit(1), F.length(digits) - 1)
-    off = F.substr(digits, F.length(digits)).cast("int") - check_digit(payload)
+    completed = lambda new: F.concat(new, check_digit(new).cast("string"))
+    return F.when(
+        F.substr(digits, F.length(digits)).cast("int") == check_digit(payload),
+        refilled(value, _let(permuted_digits(payload, "number", secret), completed)),
+    )
 
-    def completed(new: Column) -> Column:
-        return F.concat(new, F.pmod(check_digit(new) + off, F.lit(10)).cast("string"))
 
-    return refilled(value, _let(permuted_digits(payload, "number", secret), completed))
+def permuted_social(value: Column, secret: Column) -> Column:
+    """Permute a social security number among those that can be given out; null for any other.
+
+    Areas 000, 666 and 900 to 999, group 00 and serial 0000 are never given out.
+    """
+    area, group, serial = (F.substring(value, at, size).cast("bigint") for at, size in ((1, 3), (5, 2), (8, 4)))
+    usable = area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0)
+    place = area - F.when(area > 666, 2).otherwise(1)
+    pair = permuted(
+        place * 99 + group - 1, serial - 1, F.lit(898 * 99).cast("bigint"), F.lit(9999).cast("bigint"), F.lit("social"), secret
+    )
+
+    def written(p: Column) -> Column:
+        at = F.floor(p.getField("a") / 99)
+        parts = [(at + F.when(at >= 665, 2).otherwise(1), 3), (p.getField("a") % 99 + 1, 2), (p.getField("b") + 1, 4)]
+        return F.concat_ws("-", *[F.lpad(part.cast("string"), size, "0") for part, size in parts])
+
+    return F.when(usable, _let(pair, written))
+
+
+def permuted_number(value: Column, secret: Column) -> Column:
+    """Permute a card or social security number; null for a number that is neither."""
+    return F.when(value.rlike(r"^\d{3}-\d{2}-\d{4}$"), permuted_social(value, secret)).otherwise(permuted_card(value, secret))
 
 
 def permuted_phone(value: Column, secret: Column) -> Column:
@@ -203,9 +228,10 @@ def with_pseudonyms(df: DataFrame, secret: str, text: str = "text", findings: st
     """Replace personal data in whole texts by pseudonyms of the same format.
 
     Found are mail addresses (the name before the at sign is replaced), phone
-    numbers, card and other long numbers, social security numbers, IPv4 addresses,
-    dates and hexadecimal keys in assignments.  What looks like a date but is none
-    from 1901 to 2096 stays.  ``findings`` names a column to add: an array of kind
+    numbers, card numbers, social security numbers, IPv4 addresses, dates and
+    hexadecimal keys in assignments.  What looks like a date but is none from 1901 to
+    2096 stays, and so do long numbers without a right Luhn digit and social security
+    numbers that are never given out.  ``findings`` names a column to add: an array of kind
     and pseudonym for each replaced value, in order.
 
     Null and empty texts stay as they are, with no findings, as do all other
@@ -222,11 +248,15 @@ def with_pseudonyms(df: DataFrame, secret: str, text: str = "text", findings: st
         ),
     )
 
+    def reported(f: Column) -> Column:
+        return F.struct(f.getField("kind").alias("kind"), F.ltrim(f.getField("pseudonym"), F.lit("\"'")).alias("pseudonym"))
+
     def woven(found: Column) -> Column:
         between = F.split(body, pattern, -1)
         parts = F.zip_with(between, found, lambda a, b: F.concat(a, F.coalesce(b.getField("pseudonym"), F.lit(""))))
         return F.struct(
-            F.array_join(parts, "").alias("text"), F.filter(found, lambda f: f.getField("kind").isNotNull()).alias("found")
+            F.array_join(parts, "").alias("text"),
+            F.transform(F.filter(found, lambda f: f.getField("kind").isNotNull()), reported).alias("found"),
         )
 
     none = F.array().cast("array<struct<kind:string,pseudonym:string>>")

@@ -182,6 +182,18 @@ def test_pseudonyms_keep_formats_and_links(spark, empty):
     assert pseudonyms.documents_with_pseudonyms(empty, "secret").count() == 0
 
 
+def test_only_valid_numbers_get_pseudonyms(spark):
+    kept = ["order 4111111111111112", "at 1700000000001 ms", "4111 1111 1111 1112", "666-12-3456", "912-12-3456", "123-00-4567"]
+    changed = ["4111 1111 1111 1111", "123-45-6789", "899-99-9999", "key = '4111111111111112'"]
+    df = spark.createDataFrame(list(enumerate(kept + changed)), "doc_id long, text string")
+    found = [r["text"] for r in pseudonyms.with_pseudonyms(df, "secret").orderBy("doc_id").collect()]
+    assert found[: len(kept)] == kept
+    assert all(a != b and len(a) == len(b) for a, b in zip(found[len(kept) :], changed, strict=True))
+    again = spark.createDataFrame(list(enumerate(found)), "doc_id long, text string")
+    kinds = [r["replaced"] for r in pseudonyms.documents_with_pseudonyms(again, "secret").orderBy("doc_id").collect()]
+    assert kinds == [[]] * len(kept) + [["number"]] * 3 + [["secret"]]
+
+
 def test_digits_are_permuted_one_to_one(spark):
     three = F.lpad(F.col("id").cast("string"), 3, "0")
     found = spark.range(1000).select(pseudonyms.permuted_digits(three, "test", F.lit("secret")).alias("p"))
