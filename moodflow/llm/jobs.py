@@ -9,7 +9,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodflow.llm import bpe, mixing, pseudonyms, recurrent_lm, sharding, simhash, toxicity, vectors
+from moodflow.llm import (
+    bpe,
+    lexical_search,
+    mixing,
+    pseudonyms,
+    quality,
+    recurrent_lm,
+    sharding,
+    simhash,
+    toxicity,
+    vectors,
+)
 from moodflow.llm.common import BATCH_BYTES, corpus_table
 
 # The setting that holds the secret of the pseudonyms; Spark redacts it in its logs.
@@ -68,3 +79,14 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def linked_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Link embedding vectors of equal label and a cosine of 0.93 or more."""
     return vectors.near_vectors(corpus_table(spark, tables_dir, "embeddings"))
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the 20 documents that match each benchmark item best."""
+    documents, items = (corpus_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return lexical_search.search_documents(documents, items)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measure all documents and keep those that rules, weighed by their accuracy, find good."""
+    return quality.document_quality(corpus_table(spark, tables_dir, "documents"))
