@@ -5,12 +5,14 @@ as one symbol per byte, the last one marked as the word's end; then the adjacent
 pair of the lowest rank, leftmost first, is merged until no pair has a rank.
 The symbols of many distinct words lie in one flat array, and each round merges
 one pair in every word that still has one; ranks come from a binary search over
-the sorted pair keys.  What stands between white space is encoded once for
+the sorted pair keys.  A very long word gets rounds of its own, each of which merges
+all its pairs of the lowest rank.  What stands between white space is encoded once for
 each Python worker and then remembered.
 """
 
 from __future__ import annotations
 
+import heapq
 import json
 import re
 from collections.abc import Iterator
@@ -29,6 +31,8 @@ from moodflow.llm.common import batches_of_texts, column, with_results
 REMEMBERED_PIECES = 400_000
 # str.split() also splits at these separators, which are no white space in Unicode.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
+# Symbols from which on a word is merged on its own, in time that grows with its length only.
+LONG_WORD = 256
 _NO_RANK = np.iinfo(np.int64).max
 
 
@@ -57,6 +61,12 @@ class WordEncoder:
         keys = left << 32 | right
         order = np.argsort(keys, kind="stable")
         self.keys, self.ranks, self.results = keys[order], order, result
+        # By rank: the merged pair, and whether no pair with its result has a lower rank.
+        self.by_rank = np.stack([left, right, result])
+        first_use = np.full(max(vocabulary.values()) + 1, _NO_RANK)
+        for side in (left, right):
+            np.minimum.at(first_use, side, np.arange(len(side)))
+        self.settled = first_use[result] > np.arange(len(result))
         symbols = byte_symbols()
         self.inner = np.array([vocabulary[s] for s in symbols], np.int64)
         self.last = np.array([vocabulary[s + self.end] for s in symbols], np.int64)
@@ -90,24 +100,92 @@ class WordEncoder:
         # Letters are lower-cased one by one, so a capital sigma has no form of its own at a word's end.
         return self.words(normalize("NFC", piece).replace("Σ", "σ").lower())
 
+    def pair_ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair of symbols."""
+        pairs = left << 32 | right
+        at = np.minimum(np.searchsorted(self.keys, pairs), len(self.keys) - 1)
+        return np.where(self.keys[at] == pairs, self.ranks[at], _NO_RANK)
+
+    def merge_long(self, word: bytes) -> np.ndarray:
+        """Ids of one word, by rounds that merge all its pairs of the lowest rank.
+
+        Symbols are linked to their neighbours, so a round only touches what it merges.
+        """
+        data = np.frombuffer(word, np.uint8)
+        ids = np.r_[self.inner[data[:-1]], self.last[data[-1]], -1]  # the last place ends the word
+        after, before = np.arange(1, len(ids) + 1), np.arange(-1, len(ids) - 1)
+        waiting: dict[int, list[np.ndarray]] = {}
+        ranks: list[int] = []
+
+        def add(at: np.ndarray) -> None:
+            """Let the pairs that begin at these places wait for their rank's turn."""
+            rank = self.pair_ranks(ids[at], ids[after[at]])
+            at, rank = at[rank < _NO_RANK], rank[rank < _NO_RANK]
+            order = np.argsort(rank, kind="stable")
+            at, rank = at[order], rank[order]
+            starts = np.flatnonzero(np.r_[True, rank[1:] != rank[:-1]]) if len(rank) else []
+            for number, places in zip(rank[starts].tolist(), np.split(at, starts[1:]), strict=True) if len(rank) else ():
+                if number not in waiting:
+                    waiting[number] = []
+                    heapq.heappush(ranks, number)
+                waiting[number].append(places)
+
+        add(np.arange(len(ids) - 2))
+        while ranks:
+            rank = heapq.heappop(ranks)
+            at = np.unique(np.concatenate(waiting.pop(rank)))
+            left, right, result = self.by_rank[:, rank]
+            at = at[(ids[at] == left) & (ids[after[at]] == right)]
+            if left == right and len(at) > 1:
+                # In a run of equal symbols every other pair is merged, from the left.
+                starts = np.r_[True, after[at[:-1]] != at[1:]]
+                place = np.arange(len(at))
+                at = at[(place - np.maximum.accumulate(np.where(starts, place, 0))) % 2 == 0]
+            if not len(at):
+                continue
+            if not self.settled[rank] and len(at) > 1:
+                add(at[1:])  # the first merge may give a pair of a lower rank
+                at = at[:1]
+            gone = after[at]
+            ids[at], ids[gone] = result, -1
+            after[at] = after[gone]
+            before[after[at]] = at
+            add(np.unique(np.r_[before[at][before[at] >= 0], at]))
+        return ids[ids >= 0]
+
     def merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the words, one after the other, and the number of ids of each word."""
-        if not words:
-            return np.zeros(0, np.int32), np.zeros(0, np.int64)
         coded = [w.encode() for w in words]
+        long = [i for i, w in enumerate(coded) if len(w) >= LONG_WORD]
+        if not long:
+            return self.merge_short(coded)
+        parts, sizes, at = [], [], 0
+        for i in [*long, len(coded)]:
+            ids, counts = self.merge_short(coded[at:i])
+            parts.append(ids)
+            sizes.append(counts)
+            if i < len(coded):
+                parts.append(self.merge_long(coded[i]).astype(np.int32))
+                sizes.append(np.array([len(parts[-1])]))
+            at = i + 1
+        return np.concatenate(parts), np.concatenate(sizes)
+
+    def merge_short(self, coded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words in UTF-8, by rounds that merge one pair in each word."""
+        if not coded:
+            return np.zeros(0, np.int32), np.zeros(0, np.int64)
         sizes = np.array([len(w) for w in coded], np.int64)
         data = np.frombuffer(b"".join(coded), np.uint8)
         ids = self.inner[data]
         ends = np.cumsum(sizes) - 1
         ids[ends] = self.last[data[ends]]
-        word = np.repeat(np.arange(len(words)), sizes)
+        word = np.repeat(np.arange(len(coded)), sizes)
         done_ids, done_words = [], []
         while len(ids):
-            pairs = ids[:-1] << 32 | ids[1:]
-            at = np.minimum(np.searchsorted(self.keys, pairs), len(self.keys) - 1)
-            found = (self.keys[at] == pairs) & (word[:-1] == word[1:])
+            ranks = self.pair_ranks(ids[:-1], ids[1:])
+            found = (ranks < _NO_RANK) & (word[:-1] == word[1:])
             order = np.full(len(ids), _NO_RANK)
-            order[:-1][found] = self.ranks[at[found]] * len(ids) + np.flatnonzero(found)
+            order[:-1][found] = ranks[found] * len(ids) + np.flatnonzero(found)
             starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
             best = np.minimum.reduceat(order, starts)
             going = np.repeat(best < _NO_RANK, np.diff(np.r_[starts, len(ids)]))
@@ -119,7 +197,7 @@ class WordEncoder:
             ids, word = ids[going], word[going]
         ids, word = np.concatenate(done_ids), np.concatenate(done_words)
         order = np.argsort(word, kind="stable")
-        return ids[order].astype(np.int32), np.bincount(word, minlength=len(words))
+        return ids[order].astype(np.int32), np.bincount(word, minlength=len(coded))
 
     def encode(self, texts: list[str | None]) -> pa.ListArray:
         """Token ids of each text; a null text has none."""

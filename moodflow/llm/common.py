@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,6 +24,20 @@ def corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
 
 
+# Folders that ``scratch_table`` made, for each open ``scratch_folders`` block.
+_made: list[list[str]] = []
+
+
+@contextmanager
+def scratch_folders() -> Iterator[list[str]]:
+    """Collect the folders that ``scratch_table`` makes inside the block, so that they can be removed."""
+    _made.append([])
+    try:
+        yield _made[-1]
+    finally:
+        _made.pop()
+
+
 def scratch_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared working folder and read it back.
 
@@ -31,6 +46,8 @@ def scratch_table(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = workspace(spark, "scratch", f"{name}-{uuid.uuid4().hex}")
+    for folders in _made:
+        folders.append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

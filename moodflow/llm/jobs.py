@@ -6,6 +6,7 @@ Every job is a function of (spark, tables_dir) and covers its whole table.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,8 +29,14 @@ SECRET_SETTING = "spark.moodflow.pseudonym.secret"
 
 
 def pseudonym_secret(spark: SparkSession) -> str:
-    """The secret that decides all pseudonyms.  Set one: the fallback is public."""
-    return spark.conf.get(SECRET_SETTING, "moodflow")
+    """The secret that decides all pseudonyms.
+
+    Without the setting the session gets a random one, and pseudonyms of different
+    sessions have nothing to do with each other.
+    """
+    if not spark.conf.get(SECRET_SETTING, None):
+        spark.conf.set(SECRET_SETTING, secrets.token_hex(32))
+    return spark.conf.get(SECRET_SETTING)
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json") -> str:

@@ -56,7 +56,8 @@ def apportioned(df: DataFrame, group: list[str], claim: str, seats: str, name: s
     those at one too fine; only quotients between are ranked.  Adds ``quota``.
     """
     window = Window.partitionBy(*group)
-    fair = F.col(seats) * F.col(claim) / F.sum(claim).over(window)
+    # In double precision, as the product of two counts can pass 64 bits; null where nobody claims anything.
+    fair = F.try_divide(F.col(seats).cast("double") * F.col(claim), F.sum(claim).over(window))
     slack = F.count(F.lit(1)).over(window) / (2 * F.greatest(F.col(seats), F.lit(1)))
     bounded = (
         df.withColumn("fair", F.coalesce(fair, F.lit(0.0)))
@@ -87,7 +88,8 @@ def mix_sources(df: DataFrame, weights: DataFrame, repeats: int = 3, block: int
     each ``source`` (null included) with its ``weight``; sources without one get
     nothing.  The mix is as large as all rows together.  Adds ``source_size``,
     ``target`` (the source's share) and ``taken`` (repeats counted, at most
-    ``repeats`` times the row's size).  Rows of null or equal keys are told apart by
+    ``repeats`` times the row's size).  Blocks have ``block`` words, or fewer if
+    the smallest source would get too few of them.  Rows of null or equal keys are told apart by
     size only, and rows alike in both may swap places between runs.  Columns named
     like a result are replaced.
 
@@ -104,21 +106,25 @@ def mix_sources(df: DataFrame, weights: DataFrame, repeats: int = 3, block: int
         "s.source", F.coalesce("w.weight", F.lit(0)).alias("weight"), "source_size"
     )
     targets = capped_targets(weighed.where("weight > 0"), repeats)
-    blocks = F.round(F.sum("target").over(Window.partitionBy()) / block).cast("bigint")
+    # The smallest source, too, gets a few blocks in each of its shards.
+    smallest = F.min(F.when(F.col("target") > 0, F.col("target"))).over(Window.partitionBy())
+    size_of_block = F.greatest(F.least(F.floor(smallest / (16 * shards)), F.lit(block)), F.lit(1))
+    targets = targets.withColumn("block", F.coalesce(size_of_block, F.lit(1)).cast("bigint"))
+    blocks = F.round(F.sum("target").over(Window.partitionBy()) / F.col("block")).cast("bigint")
     quotas = apportioned(targets.withColumn("blocks", blocks), [], "target", "blocks", "source")
     split = held.alias("h").join(quotas.alias("q"), F.col("h.source").eqNullSafe(F.col("q.source")), "left").select(
         F.coalesce("h.source", F.lit("")).alias("name"), F.col("h.source").isNull().alias("unnamed"), "shard", "held",
         "source_size", F.coalesce("target", F.lit(0.0)).alias("target"), F.coalesce("quota", F.lit(0)).alias("total"),
+        F.coalesce("block", F.lit(1)).alias("block"),
     )
     split = apportioned(split, ["name", "unnamed"], "held", "total", "shard")
     most = F.col("held") * repeats
-    wanted = F.when(F.col("quota") * block > most - block, F.when(F.col("quota") > 0, most).otherwise(0)).otherwise(
-        F.col("quota") * block
-    )
-    seeded = F.pmod(F.xxhash64("name", "shard", F.lit(seed)), F.greatest(F.call_function("div", F.col("held"), F.lit(block)), F.lit(1)))
+    words = F.col("quota") * F.col("block")
+    wanted = F.when(words > most - F.col("block"), F.when(F.col("quota") > 0, most).otherwise(0)).otherwise(words)
+    seeded = F.pmod(F.xxhash64("name", "shard", F.lit(seed)), F.greatest(F.call_function("div", F.col("held"), F.col("block")), F.lit(1)))
     plan = split.select(
         "name", "unnamed", "shard", "held", "source_size", "target",
-        wanted.alias("wanted"), (seeded * block).alias("start"),
+        wanted.alias("wanted"), (seeded * F.col("block")).alias("start"),
     )
     plan = scratch_table(plan, "quotas")
     stream = Window.partitionBy("source", "shard").orderBy("order").rowsBetween(Window.unboundedPreceding, 0)

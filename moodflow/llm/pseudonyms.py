@@ -33,8 +33,9 @@ PATTERNS = {
     "date": r"(?<![\d.-])(?:\d{4}-\d{2}-\d{2}|\d{2}(?<dot>[./])\d{2}\k<dot>\d{4})(?![\d-])",
     "address": rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)",
     "number": r"(?<![\p{L}\d])(?:\d{12,18}|\d{4}(?<gap>[ -])\d{4}\k<gap>\d{4}\k<gap>\d{1,6}|\d{3}-\d{2}-\d{4})(?![\p{L}\d])",
-    "phone": r"(?<![\p{L}\d])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\d-])"
-             r"|(?<![\p{L}\d])\+\d{8,15}(?!\d)",
+    # A country code, an area code in brackets or a North American number; never the thousands groups of a figure.
+    "phone": r"(?<![\p{L}\d])(?:\+(?!\d{1,3}(?:[ .]\d{3})*[ .]000)\d{1,3}[ .-]?(?:\(\d{1,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}"
+             r"|\(\d{2,4}\) ?\d{3,4}[ .-]\d{3,4}|[2-9]\d{2}(?<part>[.-])[2-9]\d{2}\k<part>\d{4}|\+\d{8,15})(?![\d-])",
 }
 # Dates from 1901 to 2096: 49 cycles of four years, and as many days as 147 * 487.
 FIRST_DAY, LAST_DAY, DAY_PARTS = "1901-01-01", "2096-12-31", (147, 487)

@@ -250,7 +250,7 @@ class Vocabulary:
         in_class = np.bincount(self.classes, self.counts, minlength=CLASSES)
         self.rare_total = tokens - int(self.counts.sum())
         self.log_part = np.log10(np.maximum(self.counts, 1) / np.maximum(in_class[self.classes], 1))
-        self.rare_size = self.rare_total + distinct - len(frequent)
+        self.rare_size = max(self.rare_total + distinct - len(frequent), 1)
         self.log_counts = np.log10(self.counts + 1)
         shares = in_class + 1
         shares[1] = self.rare_total + 1
@@ -318,8 +318,9 @@ def score_documents(df: DataFrame, training: Column, key: str = "doc_id", text:
     shared = spark.sparkContext.broadcast(vocabulary)
 
     # The keys of the common start are chosen first, so only their texts move.
-    first = known.select(column(key).alias("first")).distinct().orderBy(F.xxhash64("first"), "first").limit(START_DOCUMENTS)
-    begun = known.join(F.broadcast(first), column(key) == F.col("first"), "left_semi").select(column(text)).repartition(1)
+    texts = known.select(column(key).alias("key"), column(text).alias(text))
+    first = texts.select(F.col("key").alias("first")).distinct().orderBy(F.xxhash64("first"), "first").limit(START_DOCUMENTS)
+    begun = texts.join(F.broadcast(first), F.col("key") == F.col("first"), "left_semi").select(column(text)).repartition(1)
     start = averaged_weights(begun, first_weights(vocabulary.shares), shared, text)
     weights = averaged_weights(known, start, shared, text)
 

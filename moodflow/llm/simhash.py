@@ -4,8 +4,9 @@ Fingerprints are embedded as their bit counts over 32 segments of two bits.  The
 Manhattan distance of two embeddings is never more than their number of
 differing bits, so fingerprints within ``distance`` bits differ in at most as
 many of the bands that the segments are grouped into.  They share a grid cell
-made of all other bands, where a join on cells finds them; the exact number of
-differing bits then decides.
+made of all other bands, where a join on cells finds them.  Pairs whose Manhattan
+distance is too large are left out, and the exact number of differing bits decides
+about the rest.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodflow.llm.common import column, scratch_table
+from moodflow.llm.common import column, packed, scratch_table, unpacked
 from moodflow.llm.components import (
     connected_components,
     dealt_in_blocks,
@@ -94,13 +95,19 @@ def fingerprint_links(nodes: DataFrame, distance: int) -> DataFrame:
         "node", "fingerprint", F.inline(F.array(*cells))
     )
     unit = ["grid", "cell", "low", "high"]
+    low_bits = np.uint64(_LOW_BITS)
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in whole_units(batches, unit):
-            bits = rows["fingerprint"].to_numpy()
+            bits = rows["fingerprint"].to_numpy().view(np.uint64)
+            # A segment's count in unary: two embeddings differ in as many bits as their Manhattan distance.
+            one, other = bits & low_bits, (bits >> np.uint64(1)) & low_bits
+            unary = one | other | (one & other) << np.uint64(1)
             root = np.arange(len(rows))
             for i, j in pairs_within(unit_starts([rows[k].to_numpy() for k in unit]), len(rows)):
-                near = np.bitwise_count((bits[i] ^ bits[j]).view(np.uint64)) <= distance
+                close = np.bitwise_count(unary[i] ^ unary[j]) <= distance
+                i, j = i[close], j[close]
+                near = np.bitwise_count(bits[i] ^ bits[j]) <= distance
                 root = joined(root, i[near], j[near])
             tied = np.flatnonzero(root != np.arange(len(rows)))
             node = rows["node"].to_numpy()
@@ -141,11 +148,13 @@ def without_near_duplicates(df: DataFrame, shingle_words: int = 3, distance: int
     found = near_duplicates(df, shingle_words, distance, key, text)
     kept = found.where(F.col(key) == F.col("component_id")).groupBy(F.col(key).alias("kept")).count()
     once, often = kept.where("count = 1"), kept.where("count > 1")
-    return (
-        df.join(once, column(key) == F.col("kept"), "left_semi")
-        .union(df.join(often, column(key) == F.col("kept"), "left_semi").dropDuplicates([key]))
-        .union(df.where(column(key).isNull()))
+    rows = packed(df, key=column(key))
+    chosen = (
+        rows.join(once, F.col("key") == F.col("kept"), "left_semi")
+        .union(rows.join(often, F.col("key") == F.col("kept"), "left_semi").dropDuplicates(["key"]))
+        .union(rows.where("key is null"))
     )
+    return unpacked(chosen, df.columns)
 
 
 def near_duplicate_groups(df: DataFrame, shingle_words: int = 3, distance: int = 3) -> DataFrame:

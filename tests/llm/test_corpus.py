@@ -6,6 +6,7 @@ All texts, addresses and numbers here are made up for the tests.
 import math
 import os
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -13,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from moodflow.llm import bpe, fingerprints, mixing, pseudonyms, recurrent_lm, sharding, simhash, toxicity, vectors
+from moodflow.llm import bpe, fingerprints, jobs, mixing, pseudonyms, recurrent_lm, sharding, simhash, toxicity, vectors
 from moodflow.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -59,6 +60,21 @@ def test_tokens_match_the_tokenizer_library(spark, documents, empty):
     assert bpe.encoding_digests(empty, path).count() == 0
 
 
+def test_very_long_words_match_the_tokenizer_library():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library, encoder = Tokenizer.from_file(path), bpe.WordEncoder(bpe.read_tokenizer(path))
+    rng = np.random.default_rng(12)
+    for letters in ("abcdefghijklmnopqrstuvwxyz", "ab", "a", "acgt", "the", "éüß日本x"):
+        for size in (255, 256, 3000):
+            text = "so " + "".join(rng.choice(list(letters), size)) + " it is " + letters * 300
+            assert encoder.encode([text])[0].as_py() == library.encode(text, add_special_tokens=False).ids
+    started = time.monotonic()
+    encoder.encode(["".join(rng.choice(list("acgt"), 1_000_000))])
+    assert time.monotonic() - started < 60  # pairs merged one by one would take hours
+
+
 def test_near_duplicates_match_all_pairs(spark, documents, empty):
     found = _rows(simhash.near_duplicates(documents))
     bits = {k: simhash.text_fingerprint(r["text"], 3) for k, r in _rows(documents).items()}
@@ -72,6 +88,8 @@ def test_near_duplicates_match_all_pairs(spark, documents, empty):
     kept = simhash.without_near_duplicates(documents.union(documents))
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(group.values()))
     assert kept.columns == documents.columns
+    clashing = simhash.without_near_duplicates(documents.withColumnRenamed("lang", "kept"))
+    assert sorted(r["doc_id"] for r in clashing.collect()) == sorted(set(group.values()))
     assert simhash.near_duplicates(empty).count() == 0
 
 
@@ -141,6 +159,41 @@ def test_the_mix_meets_its_targets(documents, empty):
     assert mixing.mixed_documents(documents).columns == documents.columns
 
 
+def _targets(sizes, weights, repeats=3):
+    """Share the total by weight; who would get over its limit takes the limit, and the rest is shared anew."""
+    full = set()
+    while True:
+        rest = sum(sizes.values()) - repeats * sum(sizes[s] for s in full)
+        weight = sum(weights[s] for s in sizes if s not in full)
+        share = {s: repeats * sizes[s] if s in full else rest * weights[s] / weight for s in sizes}
+        over = {s for s in sizes if s not in full and share[s] > repeats * sizes[s]}
+        if not over:
+            return share
+        full |= over
+
+
+@pytest.mark.parametrize("sizes", [
+    {"a": [7], "b": [900, 40], "c": [0, 0], None: [300]},  # a source without words and one of seven
+    {"a": [3], "b": [2], "c": [2]},
+    {"a": [0], "b": [0]},
+    {"a": [5000], "b": [10] * 60, "c": [1] * 9, "d": [200] * 20, "e": [64]},
+])
+def test_every_source_meets_its_target(spark, sizes):
+    rows = [(i, "w " * n or None, "en", s, n) for i, (s, n) in enumerate((s, n) for s, all_of in sizes.items() for n in all_of)]
+    source = {r[0]: r[3] for r in rows}
+    held = {s: sum(n) for s, n in sizes.items()}
+    names = sorted(sizes, key=lambda s: (s is None, s))
+    want = _targets({s: n for s, n in held.items() if n}, {s: i % 3 + 1 for i, s in enumerate(names)}) if any(held.values()) else {}
+    found = mixing.source_mix(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert len(found) == len(rows)
+    taken = Counter()
+    for r in found:
+        s = source[r["doc_id"]]
+        assert r["source_size"] == held[s] and r["target"] == pytest.approx(want.get(s, 0)) and r["taken"] <= 3 * r["size"]
+        taken[s] += r["taken"]
+    assert all(abs(taken[s] - t) <= 2 + 0.05 * t for s, t in want.items())
+
+
 def test_rows_without_a_key_are_mixed_like_others(spark):
     rows = [(None, f"word{i} " * 320, "en", "a", 0) for i in range(30)]
     found = mixing.mixed_documents(spark.createDataFrame(rows, SCHEMA)).collect()
@@ -182,6 +235,24 @@ def test_pseudonyms_keep_formats_and_links(spark, empty):
     assert pseudonyms.documents_with_pseudonyms(empty, "secret").count() == 0
 
 
+def test_ordinary_figures_are_no_phone_numbers(spark):
+    kept = ["10 000 000 people, 250 000 000 more", "in 1234 5678 9012 rows", "pages 100 200 300, 2019-2020 2021", "+10 000 000 000 euros",
+            "1.234.567 or 12-345-678", "200 300 4000"]
+    changed = ["+1 (017) 555-7713", "+49 30 1234 5678", "(030) 1234 5678", "212-555-0123", "212.555.0123", "+4930123456"]
+    df = spark.createDataFrame(list(enumerate(kept + changed)), "doc_id long, text string")
+    found = [r["text"] for r in pseudonyms.with_pseudonyms(df, "secret").orderBy("doc_id").collect()]
+    assert found[: len(kept)] == kept
+    assert all(a != b and re.sub(r"\d", "9", a) == re.sub(r"\d", "9", b) for a, b in zip(found[len(kept) :], changed, strict=True))
+
+
+def test_each_session_has_a_secret_of_its_own(spark):
+    spark.conf.unset(jobs.SECRET_SETTING)
+    first = jobs.pseudonym_secret(spark)
+    assert len(first) == 64 and jobs.pseudonym_secret(spark) == first
+    spark.conf.unset(jobs.SECRET_SETTING)
+    assert jobs.pseudonym_secret(spark) != first
+
+
 def test_only_valid_numbers_get_pseudonyms(spark):
     kept = ["order 4111111111111112", "at 1700000000001 ms", "4111 1111 1111 1112", "666-12-3456", "912-12-3456", "123-00-4567"]
     changed = ["4111 1111 1111 1111", "123-45-6789", "899-99-9999", "key = '4111111111111112'"]
