@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodflow.llm.bpe import encode_texts
-from moodflow.llm.common import corpus_table, scratch_table
+from moodflow.llm.common import corpus_table, scratch_folders, scratch_table
 from moodflow.llm.jobs import pseudonym_secret, tokenizer_file
 from moodflow.llm.mixing import mixed_documents
 from moodflow.llm.pseudonyms import with_pseudonyms
 from moodflow.llm.simhash import without_near_duplicates
 from moodflow.llm.toxicity import fit_toxicity, with_toxicity
+from moodflow.sinks.files import remove_own_folder
 
 # Chosen on folds of labelled documents: the most toxic ones found with under 1% of the others lost.
 TOXIC_FROM = 0.1
@@ -37,8 +38,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pseudonymous(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms; ``n_chars`` stays right, as lengths do not change much."""
-    return with_pseudonyms(docs, pseudonym_secret(spark))
+    """Replace personal data by pseudonyms, and count the characters anew."""
+    return with_pseudonyms(docs, pseudonym_secret(spark)).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,8 +62,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a deployment."""
-    docs = corpus_table(spark, sf_dir, "documents")
+    """Apply all stages to the documents of a deployment.
+
+    A stage's working tables and its input go once its result is written, so a run
+    leaves only its result.  If a stage fails, the result of the one before stays.
+    """
+    docs, before = corpus_table(spark, sf_dir, "documents"), []
     for name, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir), name)
+        with scratch_folders() as made:
+            docs = scratch_table(stage(spark, docs, sf_dir), name)
+        for folder in before + made[:-1]:
+            remove_own_folder(spark, folder)
+        before = made[-1:]
     return docs

@@ -1,4 +1,9 @@
-"""Strict reading of JSON text."""
+"""Strict reading of JSON text in one parse.
+
+JSON readers stop at the end of a document and don't see what follows it.  So a
+text is parsed as the first item of an array whose second item is the text's own
+hash: only a whole document, with nothing after it, leaves the hash in its place.
+"""
 
 from __future__ import annotations
 
@@ -6,21 +11,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def framed_json(text: Column) -> Column:
-    """The text read as the field ``document`` of an object, as a variant; null if that is no JSON.
+def sealed_json(text: Column) -> Column:
+    """The text followed by its hash, as a variant array; null if that is no JSON."""
+    seal = F.xxhash64(text).cast("string")
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
 
-    JSON readers stop at the end of a document and don't see what follows it, so
-    the field must be followed by another one (see ``is_whole``).
-    """
-    return F.try_parse_json(F.concat(F.lit('{"document":'), text, F.lit(',"after it":0}')))
+
+def whole_document(sealed: Column, text: Column, kind: str) -> Column:
+    """The document as ``kind``; null unless the text is one JSON document, and of that kind."""
+    return F.when(F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(text), F.try_variant_get(sealed, "$[0]", kind))
 
 
-def is_whole(framed: Column) -> Column:
-    """Whether the framed text is one JSON document and nothing else; never null."""
-    return F.coalesce(F.try_variant_get(framed, "$['after it']", "int") == 0, F.lit(False))
+def json_fields(sealed: Column, text: Column, *names: str) -> Column:
+    """A struct with the variant in each of the named top-level fields; null unless the text is an object.
+
+    A missing field is null, and a field that holds ``null`` is a variant.
+    """
+    return whole_document(sealed, text, "struct<" + ",".join(f"{name}:variant" for name in names) + ">")
 
 
-def json_string(document: Column, path: str) -> Column:
-    """The string at ``path``; null for a number or any other value, which is not made into text."""
-    kind = F.schema_of_variant(F.try_variant_get(document, path, "variant"))
-    return F.when(kind == "STRING", F.try_variant_get(document, path, "string"))
+def json_value(variant: Column, kind: str, path: str = "$") -> Column:
+    """The value at ``path`` if it is written as ``kind`` (string or bigint); others are not converted."""
+    found = F.try_variant_get(variant, path, "variant")
+    return F.when(F.schema_of_variant(found) == kind.upper(), F.try_variant_get(variant, path, kind))

@@ -6,11 +6,9 @@ layout.  Everything else (rate-limit and deletion notices, broken JSON,
 arrays, ``null``, bad dates) is quarantined with a reason instead of being
 lost.
 
-A strict parse tells a whole JSON document from anything else and gives the
-texts, which must be strings; ``json_object_keys`` tells which top-level keys
-exist (a missing key and a ``null`` value differ here), and ``from_json`` with a
-narrow schema extracts the other fields the jobs read.  Ids are read as BIGINT straight from
-the JSON text, so 19-digit ids keep every digit.
+Each line is parsed once, strictly.  A missing field and a ``null`` value differ
+there, texts must be strings, and ids stay 64-bit integers, so 19-digit ids keep
+every digit.
 """
 
 from __future__ import annotations
@@ -19,14 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodflow.functions.dates import archive_stamp, parse_post_time
-from moodflow.functions.json import framed_json, is_whole, json_string
+from moodflow.functions.json import json_fields, json_value, sealed_json, whole_document
 from moodflow.functions.text import has_any_word, strip_commas, tokens
 from moodflow.functions.util import evaluate_once
 
-# Fields of a post that the jobs read; other fields are skipped by the parser.
-POST_FIELDS = (
-    "id BIGINT, lang STRING, user STRUCT<id: BIGINT>"
-)
+# Top-level fields of a post that the jobs read.
+POST_FIELDS = ("id", "created_at", "lang", "text", "extended_tweet", "user")
 
 # Quarantine reasons for feed lines, in the order they are tested.
 FEED_REASONS = ("not_json", "no_created_at", "bad_created_at", "bad_extended", "no_text_field")
@@ -41,44 +37,33 @@ def annotate_feed_lines(lines: DataFrame, raw: str = "raw") -> DataFrame:
     ``text``; null when it cannot be selected), ``selectable`` and
     ``reason`` (null for a clean post).
     """
-    parsed = evaluate_once(
-        lines,
-        F.json_object_keys(F.col(raw)).alias("_keys"),
-        F.from_json(F.col(raw), POST_FIELDS).alias("_post"),
-        framed_json(F.col(raw)).alias("_frame"),
-    )
-    frame = F.col("_frame")
-    strings = evaluate_once(
+    parsed = evaluate_once(lines, sealed_json(F.col(raw)).alias("_json"))
+    parsed = evaluate_once(parsed, json_fields(F.col("_json"), F.col(raw), *POST_FIELDS).alias("_post"))
+    post = F.col("_post")
+    values = evaluate_once(
         parsed,
-        is_whole(frame).alias("_whole"),
-        json_string(frame, "$.document.created_at").alias("_created_at"),
-        json_string(frame, "$.document.text").alias("_text"),
-        json_string(frame, "$.document.extended_tweet.full_text").alias("_full_text"),
+        json_value(post["created_at"], "string").alias("_created_at"),
+        json_value(post["text"], "string").alias("_text"),
+        json_value(post["extended_tweet"], "string", "$.full_text").alias("_full_text"),
     )
-    keys = F.when(F.col("_whole"), F.col("_keys"))
-    post = F.col("_post")
-
-    def has_key(name: str) -> Column:
-        return F.array_contains(keys, name)
-
     created_ts = parse_post_time(F.col("_created_at"))
-    has_extended = has_key("extended_tweet")
+    is_object = post.isNotNull()
+    has_extended = post["extended_tweet"].isNotNull()
     full_text = F.col("_full_text")
-    is_object = keys.isNotNull()
     reason = (
         F.when(~is_object, F.lit("not_json"))
-        .when(~has_key("created_at"), F.lit("no_created_at"))
+        .when(post["created_at"].isNull(), F.lit("no_created_at"))
         .when(created_ts.isNull(), F.lit("bad_created_at"))
         .when(has_extended & full_text.isNull(), F.lit("bad_extended"))
-        .when(~has_extended & ~has_key("text"), F.lit("no_text_field"))
+        .when(~has_extended & post["text"].isNull(), F.lit("no_text_field"))
     )
-    selectable = F.when(has_extended, full_text.isNotNull()).otherwise(F.coalesce(has_key("text"), F.lit(False)))
+    selectable = F.when(has_extended, full_text.isNotNull()).otherwise(post["text"].isNotNull())
     text = F.when(has_extended, full_text).otherwise(F.col("_text"))
-    annotated = strings.select(
+    annotated = values.select(
         *[F.col(c) for c in lines.columns],
-        post["id"].alias("post_id"),
-        post["user"]["id"].alias("author_id"),
-        post["lang"].alias("lang"),
+        json_value(post["id"], "bigint").alias("post_id"),
+        json_value(post["user"], "bigint", "$.id").alias("author_id"),
+        json_value(post["lang"], "string").alias("lang"),
         F.col("_created_at").alias("created_at"),
         created_ts.alias("created_ts"),
         is_object.alias("is_object"),
@@ -182,12 +167,11 @@ def export_archive_documents(lines: DataFrame, raw: str = "raw") -> DataFrame:
     values, numbers of any width and escapes through to the document
     unchanged.
     """
-    parsed = evaluate_once(lines, framed_json(F.col(raw)).alias("_frame"))
-    frame = F.col("_frame")
-    document = F.when(is_whole(frame), F.try_variant_get(frame, "$.document", "map<string,variant>"))
+    parsed = evaluate_once(lines, sealed_json(F.col(raw)).alias("_json"))
+    document = whole_document(F.col("_json"), F.col(raw), "map<string,variant>")
     parsed = evaluate_once(parsed, document.alias("_fields"))
     fields = F.col("_fields")
-    created_ts = parse_post_time(json_string(fields["created_at"], "$"))
+    created_ts = parse_post_time(json_value(fields["created_at"], "string"))
     kept = F.map_filter(fields, lambda key, _value: key != F.lit("timestamp"))
     stamp = F.create_map(F.lit("timestamp"), archive_stamp(created_ts).cast("variant"))
     return parsed.where(fields.isNotNull() & created_ts.isNotNull()).select(

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodflow.functions.dates import parse_post_time
-from moodflow.functions.json import framed_json, is_whole, json_string
+from moodflow.functions.json import json_fields, json_value, sealed_json
 from moodflow.functions.text import clean_text, filtered_words, tokens
 from moodflow.functions.util import evaluate_once
 
@@ -31,25 +31,22 @@ def annotate_messages(records: DataFrame) -> DataFrame:
     """
     payload = F.col("value").cast("string")
     with_payload = records.select("*", payload.alias("payload"))
-    parsed = evaluate_once(
-        with_payload,
-        F.json_object_keys(F.col("payload")).alias("_keys"),
-        framed_json(F.col("payload")).alias("_frame"),
-    )
-    frame = F.col("_frame")
+    payload = F.col("payload")
+    parsed = evaluate_once(with_payload, sealed_json(payload).alias("_json"))
+    parsed = evaluate_once(parsed, json_fields(F.col("_json"), payload, "tweet", "created_at").alias("_fields"))
+    fields = F.col("_fields")
     parsed = evaluate_once(
         parsed,
         F.struct(
-            is_whole(frame).alias("whole"),
-            json_string(frame, "$.document.tweet").alias("tweet"),
-            json_string(frame, "$.document.created_at").alias("created_at"),
+            json_value(fields["tweet"], "string").alias("tweet"),
+            json_value(fields["created_at"], "string").alias("created_at"),
         ).alias("_msg"),
     )
     msg = F.col("_msg")
     created_ts = parse_post_time(msg["created_at"])
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
-        .when(F.col("_keys").isNull() | ~msg["whole"], F.lit("not_json"))
+        .when(fields.isNull(), F.lit("not_json"))
         .when(msg["created_at"].isNull(), F.lit("no_created_at"))
         .when(created_ts.isNull(), F.lit("bad_created_at"))
         .when(msg["tweet"].isNull(), F.lit("no_tweet"))

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodflow.functions.json import framed_json, json_string
+from moodflow.functions.json import json_value, sealed_json
 from moodflow.functions.util import ascii_lower, evaluate_once
 from moodflow.operators.indexing import with_consecutive_index
 
@@ -202,6 +202,14 @@ def refreshed_watchlist(watchlist: DataFrame, handles: DataFrame, accounts: Data
     )
 
 
+def mentioned_handles(posts: DataFrame, raw: str = "raw") -> DataFrame:
+    """Each post's ``author_id`` with every ``handle`` it mentions, once, ASCII letters in lower case."""
+    parsed = evaluate_once(posts.select("author_id", raw), sealed_json(F.col(raw)).alias("_json"))
+    mentions = F.try_variant_get("_json", "$[0].entities.user_mentions", "array<variant>")
+    names = F.array_distinct(F.transform(mentions, lambda m: ascii_lower(json_value(m, "string", "$.screen_name"))))
+    return parsed.select("author_id", F.explode(names).alias("handle")).where(F.length("handle") > 0)
+
+
 def suggested_handles(posts: DataFrame, watchlist: DataFrame, handles: DataFrame, accounts: DataFrame,
                       raw: str = "raw") -> DataFrame:
     """Handles that watchlist accounts mention in their posts and that no list has yet.
@@ -210,10 +218,7 @@ def suggested_handles(posts: DataFrame, watchlist: DataFrame, handles: DataFrame
     lower case), the ``posts`` and ``authors`` that mention it and whether it is
     ``in_directory``.
     """
-    followed = evaluate_once(filter_followed(posts, watchlist).select("author_id", raw), framed_json(F.col(raw)).alias("_frame"))
-    mentions = F.try_variant_get("_frame", "$.document.entities.user_mentions", "array<variant>")
-    names = F.array_distinct(F.transform(mentions, lambda m: ascii_lower(json_string(m, "$.screen_name"))))
-    mentioned = followed.select("author_id", F.explode(names).alias("handle")).where(F.length("handle") > 0)
+    mentioned = mentioned_handles(filter_followed(posts, watchlist), raw)
     counts = mentioned.groupBy("handle").agg(
         F.count(F.lit(1)).alias("posts"), F.count_distinct("author_id").alias("authors")
     )

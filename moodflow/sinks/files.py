@@ -23,6 +23,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made itself; never call it with a path from outside."""
+    fs, hadoop_path = _fs_and_path(spark, path)
+    fs.delete(hadoop_path, True)
+
+
 def file_versions(spark: SparkSession, path: str) -> str:
     """Names, sizes and times of the files at ``path``: equal only while nothing changed."""
     fs, hadoop_path = _fs_and_path(spark, path)

@@ -227,18 +227,22 @@ def test_hourly_sentiment_is_mean_of_message_scores(spark, tables):
     assert {hour: n for hour, (n, _) in got.items()} == stand_in
 
 
-def test_classifier_is_at_the_likelihood_optimum(spark, rows, fitted):
-    model, _ = fitted
+def test_classifier_is_at_the_likelihood_optimum(spark):
+    # Made-up posts: few words and noisy labels, so the optimum is finite and soon reached.
+    rng = np.random.default_rng(4)
+    texts = [" ".join(rng.choice(["sun", "rain", "wind", "snow"], 3)) for _ in range(600)]
+    posts = [(float(rng.random() < 0.3 + 0.15 * t.count("sun")), t) for t in texts]
+    rows = spark.createDataFrame(posts, "label double, tweet string").repartition(4)
+    model = model_ops.fit_sentiment_model(rows, model_ops.ModelSettings(vector_size=3, step_size=0.2))
+    assert model.stages[-1].summary.totalIterations < model.stages[-1].getMaxIter()
     coefficients = {r["index"]: r["coefficient"] for r in model_ops.classifier_coefficients(spark, model).collect()}
-    assert sorted(coefficients) == list(range(-1, 100))
-    data = model_ops.embed_with_model(model, rows.select("label", "tweet")).collect()
+    assert sorted(coefficients) == [-1, 0, 1, 2]
+    data = model_ops.embed_with_model(model, rows).collect()
     x, y = np.array([r.vector for r in data]), np.array([r.label for r in data])
-    weights = np.array([coefficients[i] for i in range(100)])
-    error = 1 / (1 + np.exp(-(coefficients[-1] + x @ weights))) - y
+    error = 1 / (1 + np.exp(-(coefficients[-1] + x @ np.array([coefficients[i] for i in range(3)])))) - y
     # Features are scaled by their deviation, as the optimizer sees them.
-    scale = x.std(axis=0, ddof=1)
     assert abs(error.mean()) < 1e-3
-    assert np.abs((error @ x) / len(y) / np.where(scale > 0, scale, 1)).max() < 1e-2
+    assert np.abs((error @ x) / len(y) / x.std(axis=0, ddof=1)).max() < 1e-3
 
 
 def test_tuning_tries_every_setting_and_chooses_the_best(spark, tables):

@@ -44,7 +44,7 @@ def test_flagship_plan_shape(spark, tables):
     df = feed.minute_sentiment_fixed_weights(spark, tables)
     plan = _plan(df)
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
-    assert plan.count("jsonObjectKeys") == 1
+    assert plan.count("parseJson") == 1
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert len(shuffles) <= 2  # the per-minute aggregate, and the head's distinct ids
     formatted = df._jdf.queryExecution().toString()
@@ -53,7 +53,7 @@ def test_flagship_plan_shape(spark, tables):
 
 def test_message_jobs_parse_each_record_once(spark, tables):
     plan = _plan(topic.hourly_sentiment_fixed_weights(spark, tables))
-    assert plan.count("jsonObjectKeys") == 1
+    assert plan.count("parseJson") == 1
     assert "Generate inline" in plan
 
 
@@ -65,7 +65,7 @@ def test_top_words_limit_runs_before_the_shuffle(spark, tables):
 def test_keyword_counts_combine_before_the_shuffle(spark, tables):
     df = feed.keyword_daily_counts(spark, tables)
     plan = _plan(df)
-    assert plan.count("jsonObjectKeys") == 1
+    assert plan.count("parseJson") == 1
     assert "partial_count" in plan
     assert "struct<raw:string>" in df._jdf.queryExecution().toString()
 
@@ -74,4 +74,4 @@ def test_coverage_broadcasts_only_the_followed_head(spark, tables):
     plan = _plan(feed.followed_minute_coverage(spark, tables))
     assert "BroadcastHashJoin" in plan and "LeftOuter" in plan
     assert "TakeOrderedAndProject" in plan or "limit=50" in plan.replace(" ", "")
-    assert plan.count("jsonObjectKeys") == 1
+    assert plan.count("parseJson") == 1

@@ -22,6 +22,7 @@ def _lines(spark, *raws):
 
 @pytest.mark.parametrize("raw", [
     POST + " junk", POST + POST, POST + "}", POST + "] junk", POST.replace('"', "'"), "[" + POST + "]",
+    POST + ',"b":2', POST + ',"document":' + POST, POST + ',"after it":0} junk', POST + ",7", POST + ",7]", "[" + POST + ",7", "", "null", "7",
 ])
 def test_lines_that_are_not_one_json_object_are_no_posts(spark, raw):
     row = feed.annotate_feed_lines(_lines(spark, raw)).first()
