@@ -27,7 +27,7 @@ def json_fields(sealed: Column, text: Column, *names: str) -> Column:
 
     A missing field is null, and a field that holds ``null`` is a variant.
     """
-    return whole_document(sealed, text, "struct<" + ",".join(f"{name}:variant" for name in names) + ">")
+    return whole_document(sealed, text, "struct<" + ",".join(f"`{name}`:variant" for name in names) + ">")
 
 
 def json_value(variant: Column, kind: str, path: str = "$") -> Column:

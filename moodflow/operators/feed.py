@@ -22,7 +22,7 @@ from moodflow.functions.text import has_any_word, strip_commas, tokens
 from moodflow.functions.util import evaluate_once
 
 # Top-level fields of a post that the jobs read.
-POST_FIELDS = ("id", "created_at", "lang", "text", "extended_tweet", "user")
+POST_FIELDS = ("id", "created_at", "lang", "text", "extended_tweet", "user", "delete")
 
 # Quarantine reasons for feed lines, in the order they are tested.
 FEED_REASONS = ("not_json", "no_created_at", "bad_created_at", "bad_extended", "no_text_field")
@@ -34,8 +34,8 @@ def annotate_feed_lines(lines: DataFrame, raw: str = "raw") -> DataFrame:
     Added columns: ``post_id``, ``author_id``, ``lang``, ``created_at`` (text
     as written), ``created_ts`` (UTC instant), ``is_object``, ``is_post``, ``text`` (the
     selected text: ``extended_tweet.full_text`` when that key exists, else
-    ``text``; null when it cannot be selected), ``selectable`` and
-    ``reason`` (null for a clean post).
+    ``text``; null when it cannot be selected), ``selectable``,
+    ``deleted_id`` (the post that a deletion notice names) and ``reason`` (null for a clean post).
     """
     parsed = evaluate_once(lines, sealed_json(F.col(raw)).alias("_json"))
     parsed = evaluate_once(parsed, json_fields(F.col("_json"), F.col(raw), *POST_FIELDS).alias("_post"))
@@ -64,6 +64,7 @@ def annotate_feed_lines(lines: DataFrame, raw: str = "raw") -> DataFrame:
         json_value(post["id"], "bigint").alias("post_id"),
         json_value(post["user"], "bigint", "$.id").alias("author_id"),
         json_value(post["lang"], "string").alias("lang"),
+        json_value(post["delete"], "bigint", "$.status.id").alias("deleted_id"),
         F.col("_created_at").alias("created_at"),
         created_ts.alias("created_ts"),
         is_object.alias("is_object"),

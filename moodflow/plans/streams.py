@@ -18,7 +18,7 @@ from moodflow.plans.inputs import stream_model, table
 from moodflow.session import configure, fingerprint, workspace
 from moodflow.sources.streams import table_stream
 from moodflow.sources.tables import table_path
-from moodflow.streaming import analyze, end_to_end, index, ingest, watermarked
+from moodflow.streaming import analyze, current, end_to_end, index, ingest, watermarked
 from moodflow.streaming.runner import DRAIN, drain
 
 
@@ -107,3 +107,11 @@ def watermarked_minute_sentiment(spark: SparkSession, tables_dir: str) -> DataFr
     records = table_stream(spark, tables_dir, "post_topic")
     drain(*watermarked.start_watermarked(records, model, targets, trigger=DRAIN))
     return watermarked.read_windows(spark, targets)
+
+
+def maintain_current_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep one row for each post of the feed and none for deleted posts; returns the table."""
+    configure(spark)
+    targets = current.CurrentTargets.under(_base(spark, "current-posts", tables_dir, "feed_posts"))
+    drain(current.start_current_posts(table_stream(spark, tables_dir, "feed_posts"), targets, DRAIN))
+    return current.read_current_posts(spark, targets)
