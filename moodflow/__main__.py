@@ -61,6 +61,7 @@ def main(argv: list[str] | None = None) -> int:
     serve.add_argument("--from-offsets", default="earliest", help="where a first start begins: earliest or latest")
     serve.add_argument("--to-topic", help="publish to this Kafka topic (ingest, analyze)")
     serve.add_argument("--trigger", default="1 minute", help="processing-time trigger")
+    serve.add_argument("--files", type=int, default=1000, help="files that one batch reads at most")
     serve.add_argument("--once", action="store_true", help="process what is available, then stop")
     serve.add_argument("--master")
     serve.add_argument("--conf", action="append", default=[], help="extra Spark setting key=value")
@@ -109,11 +110,11 @@ def _serve(args, parser) -> int:
     trigger = DRAIN if args.once else {"processingTime": args.trigger}
     source, target = topic(args.from_topic), topic(args.to_topic)
     if args.service == "ingest":
-        queries = services.serve_ingest(spark, args.tables_dir, args.state, args.landing, trigger, target, args.track)
+        queries = services.serve_ingest(spark, args.tables_dir, args.state, args.landing, trigger, target, args.track, args.files)
     elif args.service == "analyze":
-        queries = services.serve_analyze(spark, args.tables_dir, args.state, trigger, source, target)
+        queries = services.serve_analyze(spark, args.tables_dir, args.state, trigger, source, target, args.files)
     else:
-        queries = services.serve_index(spark, args.state, trigger, source)
+        queries = services.serve_index(spark, args.state, trigger, source, args.files)
     drain(*queries)
     spark.stop()
     return 0

@@ -12,7 +12,7 @@ or empty handles never match.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodflow.functions.json import json_value, sealed_json
@@ -101,6 +101,35 @@ def with_followed(posts: DataFrame, watchlist: DataFrame, n: int | None = None,
     return joined.withColumn("followed", F.col("_followed_id").isNotNull()).drop("_followed_id")
 
 
+def follow_periods(versions: DataFrame, n: int = FOLLOW_LIMIT) -> DataFrame:
+    """Who is followed when: ``version``, ``followed_id``, and its period ``[valid_from, valid_until)``.
+
+    ``versions`` has the watchlist's columns with ``version`` and ``valid_from`` (null:
+    from the beginning).  A version holds until the next one takes effect; of two that
+    start together the later one counts.
+    """
+    # One row for each version.
+    ordered = Window.orderBy(F.col("valid_from").asc_nulls_first(), "version")
+    periods = versions.groupBy("version").agg(F.min("valid_from").alias("valid_from"))
+    periods = periods.withColumn("valid_until", F.lead("valid_from").over(ordered))
+    place = F.row_number().over(Window.partitionBy("version").orderBy("position"))
+    heads = versions.withColumn("place", place).where(F.col("place") <= n).select("version", F.col("id").alias("followed_id"))
+    return heads.distinct().join(periods, "version")
+
+
+def filter_followed_then(posts: DataFrame, periods: DataFrame) -> DataFrame:
+    """Keep posts whose author was followed at the post's own time, and add that list's ``version``.
+
+    Periods of one account never overlap, so no post is repeated.
+    """
+    at = F.col("created_ts")
+    in_force = (F.col("valid_from").isNull() | (at >= F.col("valid_from"))) & (
+        F.col("valid_until").isNull() | (at < F.col("valid_until"))
+    )
+    joined = posts.join(periods, (F.col("author_id") == F.col("followed_id")) & in_force)
+    return joined.drop("followed_id", "valid_from", "valid_until")
+
+
 def stale_watchlist_entries(watchlist: DataFrame, accounts: DataFrame) -> DataFrame:
     """Watchlist rows whose id is gone from the directory, or whose name was renamed."""
     directory = accounts.select(F.col("account_id"), F.col("screen_name").alias("current_name"))

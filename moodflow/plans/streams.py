@@ -35,6 +35,15 @@ def ingest_feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.read_published(spark, targets.topic)
 
 
+def ingest_with_versions(spark: SparkSession, tables_dir: str, versions: str) -> DataFrame:
+    """Ingest the feed by a folder of watchlist versions, each post by that of its time; returns what was published."""
+    configure(spark)
+    base = _base(spark, f"ingest-{fingerprint(versions)}", tables_dir, "feed_posts")
+    targets = ingest.IngestTargets.under(base)
+    drain(ingest.start_ingest(table_stream(spark, tables_dir, "feed_posts"), None, targets, DRAIN, versions=versions))
+    return ingest.read_judged(spark, targets)
+
+
 def ingest_keyword_stream(spark: SparkSession, tables_dir: str, terms: Sequence[str] = TRACKED_TERMS) -> DataFrame:
     """Archive and quarantine the feed, and publish English posts that name a term; returns the messages."""
     configure(spark)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from moodflow.plans.inputs import feed_lines, table
 from moodflow.session import fingerprint, join_path, workspace
 from moodflow.sinks.files import path_exists, write_text_atomically
 from moodflow.sinks.tables import write_csv_table, write_watchlist_csv
+from moodflow.sinks.versions import publish_version
 from moodflow.sources.tables import read_handles_csv, read_watchlist_csv, table_path
 
 
@@ -98,13 +100,17 @@ class EmptyWatchlist(RuntimeError):
 
 
 def refresh_watchlist(spark: SparkSession, tables_dir: str, target: str | None = None,
-                      handles_csv: str | None = None) -> DataFrame:
+                      handles_csv: str | None = None, versions: str | None = None,
+                      valid_from: str | None = None) -> DataFrame:
     """Bring the watchlist up to date with the handle list and the account directory.
 
     Each refresh is a folder of its own under ``target``: the new watchlist as CSV, the
     changes, the removed entries and the unresolved handles.  The file ``_current``
     names the newest complete one, so a failed refresh leaves the old list in force.
     The handles come from the ``handles`` table, or from the file ``handles_csv``.
+
+    ``versions`` names the folder of versions that a running ingest job follows.  The new
+    list is added there and takes effect at ``valid_from``, a time in ISO format, or at once.
     """
     if target is None:
         target = workspace(spark, "refreshed", fingerprint(table_path(tables_dir, "watchlist")))
@@ -122,6 +128,9 @@ def refresh_watchlist(spark: SparkSession, tables_dir: str, target: str | None =
     write_csv_table(watch_ops.unresolved_handles(handles, accounts).orderBy("line_no"), join_path(folder, "unresolved"))
     write_watchlist_csv(changes, join_path(folder, "watchlist"))
     write_text_atomically(spark, join_path(target, "_current"), version)
+    if versions:
+        start = dt.datetime.fromisoformat(valid_from) if valid_from else dt.datetime.now(dt.timezone.utc)
+        publish_version(changes, versions, start)
     return changes
 
 

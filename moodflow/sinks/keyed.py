@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodflow.session import join_path
-from moodflow.sinks.files import path_exists, read_text, write_text_atomically
+from moodflow.sinks.files import path_exists, read_text, remove_own_folder, write_text_atomically
 
 
 def upsert_keyed(rows: DataFrame, table_dir: str, batch_id: int) -> None:
@@ -90,6 +90,25 @@ def compact_keyed(spark: SparkSession, table_dir: str, keys: list[str], schema:
     return name
 
 
+class Snapshots:
+    """Writes complete results one after the other and removes those that are long superseded.
+
+    A reader that began with a snapshot has ``keep`` more batches of time to finish.
+    Only snapshots of this run are removed, so each restart leaves at most ``keep``.
+    """
+
+    def __init__(self, table_dir: str, keep: int = 10):
+        self.table_dir, self.keep = table_dir, keep
+        self.written: list[int] = []
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        upsert_keyed(rows, self.table_dir, batch_id)
+        self.written = [*(b for b in self.written if b != batch_id), batch_id]
+        while len(self.written) > self.keep + 1:
+            folder = join_path(self.table_dir, "batches", f"batch_id={self.written.pop(0)}")
+            remove_own_folder(rows.sparkSession, folder)
+
+
 def read_snapshot(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
     """The newest committed batch alone: the whole result of a complete-mode aggregate."""
     committed = read_text(spark, join_path(table_dir, "_committed"))

@@ -2,20 +2,22 @@
 
 Layout under the table folder::
 
-    batches/batch_id=N/   latest point per window among one micro-batch's records
-    compacted/v=<name>/   one latest point per window, covering batches <= through
-    _current              "<name> <through>": the compacted version readers start from
+    batches/batch_id=N/           latest point per window among one micro-batch's records
+    compacted/v=<name>/day=<day>/ one latest point per window that ends on that day
+    _current                      the compacted folder of each day, and the last batch they cover
 
 A point keeps its record order (published_at, partition, offset), so the
 series is *the latest point per window over the base and all newer batches*,
 whatever order batches were written or replayed in.  Rewriting a batch (a
-replay) replaces it and changes nothing.  Compaction writes a new version
-and then switches ``_current`` with an atomic rename, so a reader sees the
-old or the new table, never a mix; later upserts land in new batches on top.
+replay) replaces it and changes nothing.  Compaction rewrites only the days that
+new batches have points of, and then switches ``_current`` with an atomic rename,
+so a reader sees the old or the new table, never a mix; later upserts land in new
+batches on top.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,35 +51,34 @@ def _committed(spark: SparkSession, table_dir: str) -> int:
     return int(read_text(spark, join_path(table_dir, "_committed")) or -1)
 
 
-def _current(spark: SparkSession, table_dir: str) -> tuple[str | None, int]:
+def _current(spark: SparkSession, table_dir: str) -> tuple[dict[str, str], int]:
+    """The compacted folder of each day, and the last batch that they cover."""
     text = read_text(spark, join_path(table_dir, "_current"))
     if not text:
-        return None, -1
-    name, through = text.split()
-    return name, int(through)
+        return {}, -1
+    current = json.loads(text)
+    return current["days"], current["through"]
+
+
+def _compacted(spark: SparkSession, table_dir: str, folders: list[str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], POINT_SCHEMA)
+    return spark.read.schema(POINT_SCHEMA).parquet(*[join_path(table_dir, "compacted", f) for f in folders])
+
+
+def _batches(spark: SparkSession, table_dir: str, after: int, last: int) -> DataFrame:
+    folder = join_path(table_dir, "batches")
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], POINT_SCHEMA)
+    batches = spark.read.schema(POINT_SCHEMA + ", batch_id BIGINT").parquet(folder)
+    return batches.where((F.col("batch_id") > after) & (F.col("batch_id") <= last)).drop("batch_id")
 
 
 def read_points(spark: SparkSession, table_dir: str) -> DataFrame:
     """All live points: the compacted base plus every batch committed after it."""
-    return _points(spark, table_dir, _committed(spark, table_dir))
-
-
-def _points(spark: SparkSession, table_dir: str, last: int) -> DataFrame:
-    """The points of the compacted base and of the batches after it, up to ``last``."""
-    name, through = _current(spark, table_dir)
-    parts = []
-    if name is not None:
-        parts.append(spark.read.schema(POINT_SCHEMA).parquet(join_path(table_dir, "compacted", name)))
-    batches_dir = join_path(table_dir, "batches")
-    if path_exists(spark, batches_dir):
-        batches = spark.read.schema(POINT_SCHEMA + ", batch_id BIGINT").parquet(batches_dir)
-        parts.append(batches.where((F.col("batch_id") > through) & (F.col("batch_id") <= last)).drop("batch_id"))
-    if not parts:
-        return spark.createDataFrame([], POINT_SCHEMA)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    days, through = _current(spark, table_dir)
+    newer = _batches(spark, table_dir, through, _committed(spark, table_dir))
+    return _compacted(spark, table_dir, sorted(days.values())).unionByName(newer)
 
 
 def read_series(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -85,17 +86,26 @@ def read_series(spark: SparkSession, table_dir: str) -> DataFrame:
     return latest_points(read_points(spark, table_dir)).select("id", "timestamp", "sentiment_score")
 
 
-def compact(spark: SparkSession, table_dir: str) -> str:
-    """Rewrite base plus batches as one compacted version and switch readers to it.
+def compact(spark: SparkSession, table_dir: str) -> list[str]:
+    """Fold new batches into the compacted days that they touch, and switch readers to the result.
 
-    Returns the new version's name.  Nothing is deleted: superseded batches
-    and versions stay until an operator removes them.
+    Returns the days that were rewritten; days without new points keep their files.
+    Nothing is deleted: superseded batches and days stay until an operator removes them.
     """
-    _, old_through = _current(spark, table_dir)
+    days, old_through = _current(spark, table_dir)
     through = max(_committed(spark, table_dir), old_through)
+    day = F.substring("timestamp", 1, 10)
+    newer = _batches(spark, table_dir, old_through, through)
+    # One row for each day that the new batches touch.
+    touched = sorted(r["day"] for r in newer.select(day.alias("day")).distinct().collect())
+    if not touched:
+        return []
     name = f"v={uuid.uuid4().hex}"
-    latest_points(_points(spark, table_dir, through)).select(
-        "id", "published_at", "partition", "offset", "timestamp", "sentiment_score"
-    ).write.parquet(join_path(table_dir, "compacted", name))
-    write_text_atomically(spark, join_path(table_dir, "_current"), f"{name} {through}")
-    return name
+    stored = _compacted(spark, table_dir, [days[d] for d in touched if d in days])
+    merged = latest_points(stored.unionByName(newer)).select(
+        "id", "published_at", "partition", "offset", "timestamp", "sentiment_score", day.alias("day")
+    )
+    merged.hint("rebalance", "day").write.partitionBy("day").parquet(join_path(table_dir, "compacted", name))
+    now = {"through": through, "days": days | {d: f"{name}/day={d}" for d in touched}}
+    write_text_atomically(spark, join_path(table_dir, "_current"), json.dumps(now))
+    return touched

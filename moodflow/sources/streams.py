@@ -55,9 +55,12 @@ def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def folder_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+def folder_stream(spark: SparkSession, folder: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream every Parquet file written into ``folder`` (a file-transport topic)."""
-    return spark.readStream.schema(schema).parquet(folder)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(folder)
 
 
 def kafka_topic_stream(
@@ -65,16 +68,18 @@ def kafka_topic_stream(
     bootstrap_servers: str,
     topic: str,
     starting_offsets: str = "latest",
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
     """Subscribe to a Kafka topic and expose the envelope columns.
 
     Needs the Spark Kafka connector on the classpath.
     """
-    return (
+    reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", starting_offsets)
-        .load()
-        .select("partition", "offset", "timestamp", "key", "value")
     )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    return reader.load().select("partition", "offset", "timestamp", "key", "value")

@@ -30,7 +30,7 @@ from moodflow.operators.model import score_with_model
 from moodflow.operators.scores import encode_score_records
 from moodflow.operators.windows import mean_per_window
 from moodflow.session import join_path
-from moodflow.sinks.keyed import read_snapshot, upsert_keyed
+from moodflow.sinks.keyed import Snapshots, read_snapshot
 from moodflow.sinks.tables import publish_to_folder, publish_to_kafka
 from moodflow.streaming.runner import start
 
@@ -77,6 +77,7 @@ def start_analyze(
     cleaned: bool = False,
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the scoring query and the quarantine query over a topic stream."""
+    snapshots = Snapshots(targets.windows)
 
     def each_batch(windows: DataFrame, batch_id: int) -> None:
         current = windows.select(
@@ -92,7 +93,7 @@ def start_analyze(
                 publish_to_kafka(records, kafka["bootstrap_servers"], kafka["topic"], key="key")
             else:
                 publish_to_folder(records, targets.scores_topic, batch_id, key="key")
-            upsert_keyed(current, targets.windows, batch_id)
+            snapshots.write(current, batch_id)
         finally:
             current.unpersist()
 

@@ -24,7 +24,7 @@ from moodflow.operators.model import score_with_model
 from moodflow.operators.watchlist import FOLLOW_LIMIT, filter_followed, with_followed
 from moodflow.operators.windows import mean_per_window
 from moodflow.session import join_path
-from moodflow.sinks.keyed import read_snapshot, upsert_keyed
+from moodflow.sinks.keyed import Snapshots, read_snapshot
 from moodflow.streaming.runner import start
 
 SERIES_SCHEMA = "id STRING, timestamp STRING, n_posts BIGINT, sentiment_score DOUBLE"
@@ -84,8 +84,10 @@ def start_series(lines_stream: DataFrame, watchlist: DataFrame, model: PipelineM
                  follow: int = FOLLOW_LIMIT) -> tuple[StreamingQuery, StreamingQuery]:
     """Start the fused stream (complete mode, upserted by id) and its quarantine query."""
 
+    snapshots = Snapshots(targets.series)
+
     def each_batch(points: DataFrame, batch_id: int) -> None:
-        upsert_keyed(points, targets.series, batch_id)
+        snapshots.write(points, batch_id)
 
     points = series_points(lines_stream, watchlist, model, follow)
     scoring = start(

@@ -64,6 +64,6 @@ def series(spark: SparkSession, targets: IndexTargets) -> DataFrame:
     return read_series(spark, targets.table)
 
 
-def compact_series(spark: SparkSession, targets: IndexTargets) -> str:
+def compact_series(spark: SparkSession, targets: IndexTargets) -> list[str]:
     """Compact the series table (see ``moodflow.sinks.series.compact``)."""
     return compact(spark, targets.table)
