@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodflow.plans.feed import TRACKED_TERMS
 from moodflow.plans.inputs import stream_model, table
-from moodflow.session import configure, fingerprint, workspace
+from moodflow.session import configure, fingerprint, join_path, workspace
 from moodflow.sources.streams import table_stream
 from moodflow.sources.tables import table_path
-from moodflow.streaming import analyze, current, end_to_end, index, ingest, watermarked
+from moodflow.streaming import analyze, current, end_to_end, index, ingest, resize, watermarked
 from moodflow.streaming.runner import DRAIN, drain
 
 
@@ -75,6 +75,16 @@ def analyze_cleaned_post_stream(spark: SparkSession, tables_dir: str) -> DataFra
     return analyze.read_windows(spark, targets).select("window_start", "window_end", "n_posts", "sentiment")
 
 
+def resize_analyzer(spark: SparkSession, tables_dir: str, base: str, partitions: int) -> DataFrame:
+    """Move the stopped analyzer under ``base`` to ``partitions`` state partitions and go on; returns the windows."""
+    configure(spark)
+    old = analyze.AnalyzeTargets.under(base)
+    targets = resize.moved_targets(old, join_path(base, f"moved-{partitions}"))
+    records = table_stream(spark, tables_dir, "post_topic")
+    drain(*resize.start_resized(records, stream_model(spark, tables_dir, base), old, targets, partitions, DRAIN))
+    return analyze.read_windows(spark, targets)
+
+
 def _index(spark: SparkSession, tables_dir: str) -> index.IndexTargets:
     configure(spark)
     targets = index.IndexTargets.under(_base(spark, "index", tables_dir, "score_topic"))
