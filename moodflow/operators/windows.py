@@ -11,7 +11,7 @@ per partition, not one row per post.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MINUTE = "1 minute"
@@ -30,6 +30,44 @@ def hour_start(ts: str = "created_ts"):
     return F.window(F.col(ts), HOUR).start
 
 
+def word_contributions(messages: DataFrame, weights: DataFrame, length: str = HOUR) -> DataFrame:
+    """How much each word added to the change of mean log-odds from one window to the next.
+
+    ``messages`` has ``created_ts`` and an array of ``words``; ``weights`` gives each known
+    word's ``weight`` in the log-odds.  A word's share of a window is the mean, over the
+    window's messages, of its part of the message's words.  Each window is compared with the
+    latest earlier one that holds messages, and the first has no rows.  Returns
+    ``window_start, word, share, previous_share, weight, contribution``.
+
+    Shares are summed up by window and word before anything is joined.
+    """
+    start = F.window("created_ts", length)["start"].alias("window_start")
+    placed = messages.select(start, "words")
+    # One row for each window.
+    order = Window.orderBy("window_start")
+    windows = placed.groupBy("window_start").agg(F.count(F.lit(1)).alias("messages")).select(
+        "*", F.lag("window_start").over(order).alias("before"), F.lead("window_start").over(order).alias("next")
+    )
+    parts = placed.select("window_start", F.explode("words").alias("word"), F.try_divide(F.lit(1.0), F.size("words")).alias("part"))
+    shares = (
+        parts.groupBy("window_start", "word").agg(F.sum("part").alias("sum"))
+        .join(weights, "word").join(windows, "window_start")
+        .withColumn("share", F.col("sum") / F.col("messages"))
+    )
+    none = F.lit(0.0)
+    # Each share counts in its own window and, as the previous share, in the next one.
+    sides = F.array(
+        F.struct(F.when(F.col("before").isNotNull(), F.col("window_start")).alias("at"), F.col("share"), none.alias("previous_share")),
+        F.struct(F.col("next").alias("at"), none.alias("share"), F.col("share").alias("previous_share")),
+    )
+    compared = shares.select("word", "weight", F.inline(sides)).where("at is not null")
+    summed = compared.groupBy(F.col("at").alias("window_start"), "word", "weight").agg(
+        F.sum("share").alias("share"), F.sum("previous_share").alias("previous_share")
+    )
+    change = F.col("weight") * (F.col("share") - F.col("previous_share"))
+    return summed.select("window_start", "word", "share", "previous_share", "weight", change.alias("contribution"))
+
+
 def mean_per_window(scored: DataFrame, length: str = MINUTE, ts: str = "created_ts",
                     score: str = "probability") -> DataFrame:
     """Unweighted mean score and post count per non-empty window.

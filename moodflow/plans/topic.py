@@ -12,7 +12,7 @@ from moodflow.functions.weights import stand_in_probability
 from moodflow.operators import messages as msg_ops
 from moodflow.operators import sketches
 from moodflow.operators import windows as win_ops
-from moodflow.operators.model import embed_with_model, score_with_model, word_vocabulary
+from moodflow.operators.model import embed_with_model, score_with_model, word_vocabulary, word_weights
 from moodflow.plans.inputs import cleaned_text_model, post_messages, sentiment_model, table, training_rows
 from moodflow.streaming.analyze import minute_sentiment
 
@@ -168,3 +168,13 @@ def minute_sentiment_backfill(spark: SparkSession, tables_dir: str) -> DataFrame
     return windows.select(
         window_key("window_start", "window_end").alias("key"), "window_start", "window_end", "n_posts", "sentiment"
     )
+
+
+def explain_sentiment_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each word added to the change of sentiment from one hour to the next.
+
+    The contributions of an hour sum to the change in the messages' mean log-odds.
+    """
+    messages = post_messages(spark, tables_dir).select("created_ts", filtered_words("tweet").alias("words"))
+    found = win_ops.word_contributions(messages, word_weights(sentiment_model(spark, tables_dir)))
+    return found.withColumnRenamed("window_start", "hour_start")
