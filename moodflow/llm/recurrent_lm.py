@@ -1,10 +1,12 @@
 """A gated recurrent language model that scores whole documents.
 
-The softmax is factored by word classes: the network predicts the class of the
-next token from all tokens before it, and a token's share of its class comes from
-counts over the whole training corpus.  Frequent words are classed by frequency,
-the most frequent alone; all other words form one class of their own, whose
-counts are joined to the documents and never leave the cluster.
+The softmax is factored by word classes: from all tokens before it, the network
+predicts the class of the next token, and then the word among those of its class.
+Classes follow the words' frequency; the most frequent words stand alone.  The
+``WORD_VECTORS`` most frequent words have vectors of their own.  Less frequent ones
+share a vector with others about as frequent and divide its probability by their
+counts.  The rarest form one class, whose counts are joined to the documents and
+never leave the cluster.
 
 Each partition trains on its own documents by truncated backpropagation, from a
 common start, and the weights are averaged.  Scoring carries the state through a
@@ -28,6 +30,8 @@ from moodflow.llm.common import column, scratch_table
 END = "\n"  # no word contains it
 FREQUENT_WORDS = 150_000
 FREQUENT_COUNT = 4  # rarer words stand in for those never seen
+WORD_VECTORS = 8192
+SHARED_VECTORS = 256
 CLASSES = 96
 HIDDEN = 24
 WINDOW = 24
@@ -41,31 +45,37 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode().lower().split()
 
 
-def _shapes() -> dict[str, tuple[int, ...]]:
-    return {"input": (CLASSES, 3 * HIDDEN), "state": (HIDDEN, 3 * HIDDEN), "output": (HIDDEN, CLASSES), "bias": (CLASSES,)}
-
-
 def unflattened(values: np.ndarray) -> dict[str, np.ndarray]:
-    """The weight matrices that lie one after the other in a flat array."""
+    """The weight matrices that lie one after the other in a flat array, as views of it."""
+    n = HIDDEN
+    shapes = {"input": (n, 3 * n), "state": (n, 3 * n), "output": (n, CLASSES), "bias": (CLASSES,)}
+    vectors = (len(values) - sum(int(np.prod(shape)) for shape in shapes.values())) // (n + 1)
     out, at = {}, 0
-    for name, shape in _shapes().items():
+    for name, shape in (shapes | {"vectors": (vectors, n), "word_bias": (vectors,)}).items():
         out[name] = values[at : at + int(np.prod(shape))].reshape(shape)
         at += int(np.prod(shape))
     return out
 
 
-def first_weights(shares: np.ndarray) -> np.ndarray:
-    """Small random weights, and the classes' shares as the output's bias."""
-    rng = np.random.default_rng(3)
-    parts = [rng.normal(0, 0.1, shape) for shape in _shapes().values()]
-    parts[-1] = np.log(np.maximum(shares, 1e-9))
-    return np.concatenate([p.ravel() for p in parts]).astype(np.float32)
+def first_weights(counts: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Small random weights; the biases are the shares of the classes, and of the words in them.
+
+    ``counts`` and ``classes`` have one entry for each word vector, classes in ascending order.
+    """
+    n, rng = HIDDEN, np.random.default_rng(3)
+    flat = rng.normal(0, 0.1, 6 * n * n + (n + 1) * (CLASSES + len(counts))).astype(np.float32)
+    w, in_class = unflattened(flat), np.bincount(classes, counts, minlength=CLASSES)
+    w["input"] *= 3
+    w["vectors"] *= 3
+    w["bias"][:] = np.log(np.maximum(in_class / in_class.sum(), 1e-9))
+    w["word_bias"][:] = np.log(counts / in_class[classes])
+    return flat
 
 
 def in_lanes(documents: list[np.ndarray], most: int = LANES) -> tuple[np.ndarray, np.ndarray]:
     """Lay documents end to end in parallel lanes of about equal length.
 
-    Returns the classes by step and lane (-1 where a lane has ended) and the number
+    Returns the tokens by step and lane (-1 where a lane has ended) and the number
     of the document at each place.
     """
     sizes = np.array([len(d) for d in documents])
@@ -77,12 +87,12 @@ def in_lanes(documents: list[np.ndarray], most: int = LANES) -> tuple[np.ndarray
         lanes[lane].append(number)
         heapq.heapreplace(filled, (size + int(sizes[number]), lane))
     steps = max(size for size, _ in filled)
-    classes, owner = (np.full((count, steps), -1, np.int32) for _ in range(2))
+    tokens, owner = (np.full((count, steps), -1, np.int32) for _ in range(2))
     for lane, numbers in enumerate(lanes):
         line = np.concatenate([documents[n] for n in numbers]) if numbers else np.zeros(0, np.int32)
-        classes[lane, : len(line)] = line
+        tokens[lane, : len(line)] = line
         owner[lane, : len(line)] = np.repeat(numbers, sizes[numbers]) if numbers else 0
-    return np.ascontiguousarray(classes.T), np.ascontiguousarray(owner.T)
+    return np.ascontiguousarray(tokens.T), np.ascontiguousarray(owner.T)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -105,11 +115,11 @@ def forward(w: dict[str, np.ndarray], previous: np.ndarray, fresh: np.ndarray, s
     n = HIDDEN
     states = np.empty((*previous.shape, n), np.float32)
     before = np.empty_like(states) if keep else states
-    gates = []
+    gates, inputs = [], w["vectors"][previous] @ w["input"]
     for step in range(len(previous)):
         if fresh[step].any():
             state = state * ~fresh[step][:, None]
-        given, held = w["input"][previous[step]], state @ w["state"]
+        given, held = inputs[step], state @ w["state"]
         both = _sigmoid(given[:, : 2 * n] + held[:, : 2 * n])
         update, reset = both[:, :n], both[:, n:]
         new = np.tanh(given[:, 2 * n :] + reset * held[:, 2 * n :])
@@ -124,15 +134,50 @@ def forward(w: dict[str, np.ndarray], previous: np.ndarray, fresh: np.ndarray, s
     return state, Pass(before, gates, states, logits)
 
 
-def gradient(w: dict[str, np.ndarray], previous: np.ndarray, fresh: np.ndarray, target: np.ndarray, run: Pass) -> np.ndarray:
+def shares_in_class(w: dict[str, np.ndarray], classes: np.ndarray, states: np.ndarray, target: np.ndarray,
+                    slopes: dict[str, np.ndarray] | None = None, to_states: np.ndarray | None = None) -> np.ndarray:
+    """The log share of each target word among the words of its class, given the states.
+
+    With ``slopes`` and ``to_states``, the gradients of the mean loss are added to these.
+    """
+    shares = np.zeros(len(target), np.float32)
+    real = np.flatnonzero(target >= 0)
+    real = real[np.argsort(classes[target[real]], kind="stable")]
+    words_from = np.searchsorted(classes, np.arange(CLASSES + 1))
+    places_from = np.searchsorted(classes[target[real]], np.arange(CLASSES + 1))
+    for kind in np.flatnonzero((np.diff(words_from) > 1) & (np.diff(places_from) > 0)):
+        places, members = real[places_from[kind] : places_from[kind + 1]], slice(*words_from[kind : kind + 2])
+        at, own, given = np.arange(len(places)), target[places] - members.start, states[places]
+        logits = given @ w["vectors"][members].T + w["word_bias"][members]
+        logits -= logits.max(1, keepdims=True)
+        chosen = logits[at, own]
+        error = np.exp(logits, out=logits)
+        total = error.sum(1, keepdims=True)
+        shares[places] = chosen - np.log(total[:, 0])
+        if slopes is not None:
+            error /= total
+            error[at, own] -= 1
+            error /= np.float32(len(real))
+            to_states[places] += error @ w["vectors"][members]
+            slopes["vectors"][members] += error.T @ given
+            slopes["word_bias"][members] += error.sum(0)
+    return shares
+
+
+def gradient(weights: np.ndarray, classes: np.ndarray, previous: np.ndarray, fresh: np.ndarray, target: np.ndarray,
+             run: Pass) -> np.ndarray:
     """The mean gradient of one window's loss, flat, by backpropagation through the window."""
-    n, (steps, lanes) = HIDDEN, previous.shape
+    n, (steps, lanes), w = HIDDEN, previous.shape, unflattened(weights)
+    slope = np.zeros_like(weights)
+    slopes = unflattened(slope)
     real = target.ravel() >= 0
     error = np.exp(run.shares)
-    error[np.arange(len(error)), np.maximum(target.ravel(), 0)] -= 1
+    error[np.arange(len(error)), classes[np.maximum(target.ravel(), 0)]] -= 1
     error *= (real / max(real.sum(), 1))[:, None].astype(np.float32)
     flat = run.states.reshape(-1, n)
-    to_states = (error @ w["output"].T).reshape(steps, lanes, n)
+    to_states = error @ w["output"].T
+    shares_in_class(w, classes, flat, target.ravel(), slopes, to_states)
+    to_states = to_states.reshape(steps, lanes, n)
     to_input = np.empty((steps, lanes, 3 * n), np.float32)
     to_held = np.empty_like(to_input)
     back = np.zeros((lanes, n), np.float32)
@@ -147,39 +192,41 @@ def gradient(w: dict[str, np.ndarray], previous: np.ndarray, fresh: np.ndarray,
         to_held[step] = given
         to_held[step][:, 2 * n :] *= reset
         back = (back * update + to_held[step] @ w["state"].T) * ~fresh[step][:, None]
+    to_input = to_input.reshape(-1, 3 * n)
     order = np.argsort(previous.ravel(), kind="stable")
-    sorted_classes = previous.ravel()[order]
-    starts = np.flatnonzero(np.r_[True, sorted_classes[1:] != sorted_classes[:-1]])
-    by_class = np.zeros_like(w["input"])
-    by_class[sorted_classes[starts]] = np.add.reduceat(to_input.reshape(-1, 3 * n)[order], starts)
-    state = run.before.reshape(-1, n).T @ to_held.reshape(-1, 3 * n)
-    return np.concatenate([by_class.ravel(), state.ravel(), (flat.T @ error).ravel(), error.sum(0)])
+    read = previous.ravel()[order]
+    starts = np.flatnonzero(np.r_[True, read[1:] != read[:-1]])
+    slopes["vectors"][read[starts]] += np.add.reduceat((to_input @ w["input"].T)[order], starts)
+    slopes["input"][:] = w["vectors"][previous.ravel()].T @ to_input
+    slopes["state"][:] = run.before.reshape(-1, n).T @ to_held.reshape(-1, 3 * n)
+    slopes["output"][:] = flat.T @ error
+    slopes["bias"][:] = error.sum(0)
+    return slope
 
 
 def windows(documents: list[np.ndarray], end: int):
-    """Yield each window's previous classes, document starts, classes and documents, in order."""
-    classes, owner = in_lanes(documents)
-    fresh = np.vstack([np.ones((1, classes.shape[1]), bool), owner[1:] != owner[:-1]])
-    previous = np.where(fresh, end, np.vstack([classes[:1], classes[:-1]]))
-    for at in range(0, len(classes), WINDOW):
+    """Yield each window's previous tokens, document starts, tokens and documents, in order."""
+    tokens, owner = in_lanes(documents)
+    fresh = np.vstack([np.ones((1, tokens.shape[1]), bool), owner[1:] != owner[:-1]])
+    previous = np.where(fresh, end, np.vstack([tokens[:1], tokens[:-1]]))
+    for at in range(0, len(tokens), WINDOW):
         part = slice(at, at + WINDOW)
-        yield previous[part], fresh[part], classes[part], owner[part]
+        yield previous[part], fresh[part], tokens[part], owner[part]
 
 
 class Trainer:
     """Adam over windows, with the state carried from one to the next."""
 
-    def __init__(self, weights: np.ndarray, end: int, rate: float = 0.004):
-        self.weights, self.end, self.rate, self.turn = weights.copy(), end, rate, 0
+    def __init__(self, weights: np.ndarray, classes: np.ndarray, end: int, rate: float = 0.004):
+        self.weights, self.classes, self.end, self.rate, self.turn = weights.copy(), classes, end, rate, 0
         self.mean, self.square = np.zeros_like(weights), np.zeros_like(weights)
 
     def learn(self, documents: list[np.ndarray]) -> None:
         state = None
         for previous, fresh, target, _ in windows(documents, self.end):
             state = np.zeros((previous.shape[1], HIDDEN), np.float32) if state is None else state
-            w = unflattened(self.weights)
-            state, run = forward(w, previous, fresh, state, keep=True)
-            slope = gradient(w, previous, fresh, target, run)
+            state, run = forward(unflattened(self.weights), previous, fresh, state, keep=True)
+            slope = gradient(self.weights, self.classes, previous, fresh, target, run)
             self.turn += 1
             self.mean += np.float32(0.1) * (slope - self.mean)
             self.square += np.float32(0.01) * (slope * slope - self.square)
@@ -188,17 +235,18 @@ class Trainer:
             self.weights -= np.float32(self.rate) * mean / (np.sqrt(square) + np.float32(1e-8))
 
 
-def log_shares(weights: np.ndarray, documents: list[np.ndarray], end: int) -> np.ndarray:
-    """The natural log-probability of each document's sequence of classes."""
+def log_shares(weights: np.ndarray, classes: np.ndarray, documents: list[np.ndarray], end: int) -> np.ndarray:
+    """The natural log-probability of each document's sequence of tokens."""
     total = np.zeros(len(documents))
     state, w = None, unflattened(weights)
     for previous, fresh, target, owner in windows(documents, end):
         state = np.zeros((previous.shape[1], HIDDEN), np.float32) if state is None else state
         state, run = forward(w, previous, fresh, state, keep=False)
-        real = np.flatnonzero(target.ravel() >= 0)
-        total += np.bincount(
-            owner.ravel()[real], run.shares[real, target.ravel()[real]].astype(np.float64), minlength=len(documents)
-        )
+        target = target.ravel()
+        real = np.flatnonzero(target >= 0)
+        shares = run.shares[real, classes[target[real]]].astype(np.float64)
+        shares += shares_in_class(w, classes, run.states.reshape(-1, HIDDEN), target)[real]
+        total += np.bincount(owner.ravel()[real], shares, minlength=len(documents))
     return total
 
 
@@ -236,25 +284,29 @@ def frequent_words(counts: DataFrame) -> DataFrame:
     return usable.where(size >= least).orderBy(F.desc("count"), "word")
 
 
+def _parts(counts: np.ndarray, parts: int) -> np.ndarray:
+    """Cut a row of counts into ``parts`` runs of about equal weight at most; the number of each count's run."""
+    place = ((np.cumsum(counts) - counts) / max(counts.sum(), 1) * parts).astype(np.int32)
+    return np.unique(place, return_inverse=True)[1].astype(np.int32)
+
+
 class Vocabulary:
-    """Classes and counts of the frequent words; class 0 is a text's end, class 1 all other words."""
+    """Vectors, classes and counts of the frequent words; number 0 is a text's end, number 1 all other words."""
 
     def __init__(self, frequent: list[tuple[str, int]], ends: int, tokens: int, distinct: int):
         counts = np.array([c for _, c in frequent], np.float64)
-        total = max(counts.sum(), 1)
-        # Classes of about equal weight, in the order of frequency.
-        place = ((np.cumsum(counts) - counts) / total * (CLASSES - 2)).astype(np.int32)
-        self.classes = np.r_[0, 1, 2 + np.unique(place, return_inverse=True)[1]].astype(np.int32)
+        own = np.arange(min(len(counts), WORD_VECTORS), dtype=np.int32)
+        self.vectors = np.r_[0, 1, 2 + own, 2 + len(own) + _parts(counts[len(own) :], SHARED_VECTORS)].astype(np.int32)
         self.number = {word.encode(): i for i, (word, _) in enumerate(frequent, 2)} | {END.encode(): 0}
         self.counts = np.r_[ends, 0, counts]
-        in_class = np.bincount(self.classes, self.counts, minlength=CLASSES)
         self.rare_total = tokens - int(self.counts.sum())
-        self.log_part = np.log10(np.maximum(self.counts, 1) / np.maximum(in_class[self.classes], 1))
         self.rare_size = max(self.rare_total + distinct - len(frequent), 1)
         self.log_counts = np.log10(self.counts + 1)
-        shares = in_class + 1
-        shares[1] = self.rare_total + 1
-        self.shares = shares / shares.sum()
+        self.vector_counts = np.bincount(self.vectors, self.counts)
+        self.log_part = np.log10(np.maximum(self.counts, 1) / np.maximum(self.vector_counts[self.vectors], 1))
+        self.vector_counts[1] = self.rare_total
+        self.vector_counts += 1
+        self.classes = np.r_[0, 1, 2 + _parts(self.vector_counts[2:], CLASSES - 2)].astype(np.int32)
 
     def numbers(self, tokens: list[bytes]) -> np.ndarray:
         """The number of each token and of the end after them; 1 for all words that are not frequent."""
@@ -263,11 +315,11 @@ class Vocabulary:
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[list[np.ndarray]]:
-    """The classes of the texts in the first column of all batches, in lists of bounded size."""
+    """The word vectors' numbers for the texts in the first column of all batches, in lists of bounded size."""
     held, size = [], 0
     for batch in batches:
         for one in batch.column(0):
-            held.append(vocabulary.classes[vocabulary.numbers(words(one.as_py()))])
+            held.append(vocabulary.vectors[vocabulary.numbers(words(one.as_py()))])
             size += len(held[-1])
             if size >= CHUNK_TOKENS:
                 yield held
@@ -280,7 +332,7 @@ def averaged_weights(df: DataFrame, start: np.ndarray, vocabulary, text: str = "
     """Train on every partition's documents from the same start; average the weights by tokens."""
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer, tokens = Trainer(start, 0), 0
+        trainer, tokens = Trainer(start, vocabulary.value.classes, 0), 0
         for documents in _chunks(batches, vocabulary.value):
             trainer.learn(documents)
             tokens += sum(map(len, documents))
@@ -295,8 +347,10 @@ def averaged_weights(df: DataFrame, start: np.ndarray, vocabulary, text: str = "
         .agg((F.sum(F.col("weight") * F.col("tokens")) / F.sum("tokens")).alias("weight"))
     )
     # One row for each weight of the network, however many partitions there are.
-    found = {r["place"]: r["weight"] for r in averaged.collect()}
-    return np.array([found[i] for i in range(len(found))], np.float32) if found else start
+    found = averaged.toArrow()
+    weights = start.copy()
+    weights[found["place"].to_numpy()] = found["weight"].to_numpy()
+    return weights
 
 
 def score_documents(df: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -321,7 +375,7 @@ def score_documents(df: DataFrame, training: Column, key: str = "doc_id", text:
     texts = known.select(column(key).alias("key"), column(text).alias(text))
     first = texts.select(F.col("key").alias("first")).distinct().orderBy(F.xxhash64("first"), "first").limit(START_DOCUMENTS)
     begun = texts.join(F.broadcast(first), F.col("key") == F.col("first"), "left_semi").select(column(text)).repartition(1)
-    start = averaged_weights(begun, first_weights(vocabulary.shares), shared, text)
+    start = averaged_weights(begun, first_weights(vocabulary.vector_counts, vocabulary.classes), shared, text)
     weights = averaged_weights(known, start, shared, text)
 
     kind = "struct<tokens:bigint,known:bigint,counts:double,score:double,rare:array<string>>"
@@ -334,7 +388,7 @@ def score_documents(df: DataFrame, training: Column, key: str = "doc_id", text:
             numbers = [known.numbers(d) for d in documents]
             at = np.r_[0, np.cumsum([len(n) for n in numbers])]
             flat = np.concatenate(numbers)
-            network = log_shares(weights, [known.classes[n] for n in numbers], 0) / np.log(10)
+            network = log_shares(weights, known.classes, [known.vectors[n] for n in numbers], 0) / np.log(10)
             frequent = (flat != 1) & (known.counts[flat] > 0)
             sums = [np.add.reduceat(x, at[:-1]) for x in (frequent.astype(np.int64), known.log_counts[flat], known.log_part[flat])]
             rare = [[d[i].decode() for i in np.flatnonzero(n == 1)] for d, n in zip(documents, numbers, strict=True)]

@@ -298,24 +298,45 @@ def test_ordinary_words_do_not_excuse_an_offending_one():
 
 def test_gradients_match_finite_differences():
     rng = np.random.default_rng(0)
-    start = recurrent_lm.first_weights(np.full(recurrent_lm.CLASSES, 1 / recurrent_lm.CLASSES))
+    classes = np.array([0, 1, 2, 2, 2, 3, 3, 3, 3])
+    start = recurrent_lm.first_weights(np.arange(1, 10), classes)
     start = (start + rng.normal(0, 0.3, len(start))).astype(np.float32)
     texts = [rng.integers(0, 9, n).astype(np.int32) for n in (7, 5, 4)]
     previous, fresh, target, _ = next(recurrent_lm.windows(texts, 0))
     zero = np.zeros((previous.shape[1], recurrent_lm.HIDDEN), np.float32)
 
     def loss(flat):
-        _, run = recurrent_lm.forward(recurrent_lm.unflattened(flat), previous, fresh, zero, keep=True)
+        w = recurrent_lm.unflattened(flat)
+        _, run = recurrent_lm.forward(w, previous, fresh, zero, keep=True)
         real = np.flatnonzero(target.ravel() >= 0)
-        return -run.shares[real, target.ravel()[real]].astype(float).mean(), run
+        inside = recurrent_lm.shares_in_class(w, classes, run.states.reshape(-1, recurrent_lm.HIDDEN), target.ravel())
+        return -(run.shares[real, classes[target.ravel()[real]]].astype(float) + inside[real]).mean(), run
 
-    slope = recurrent_lm.gradient(recurrent_lm.unflattened(start), previous, fresh, target, loss(start)[1])
+    slope = recurrent_lm.gradient(start, classes, previous, fresh, target, loss(start)[1])
     for at in np.argsort(-np.abs(slope))[:400:20]:
         moved = np.zeros_like(start)
         moved[at] = 0.01
         assert (loss(start + moved)[0] - loss(start - moved)[0]) / 0.02 == pytest.approx(slope[at], rel=0.05, abs=1e-3)
 
 
+def test_word_probabilities_sum_to_one_and_depend_on_the_words_before():
+    classes = np.array([0, 1, 2, 2, 2, 3, 3, 3, 3])
+    texts = [np.array([2, 3, 0] * 20 + [4, 2, 0] * 20, np.int32) for _ in range(30)]
+    trainer = recurrent_lm.Trainer(recurrent_lm.first_weights(np.ones(9), classes), classes, 0, rate=0.02)
+    for _ in range(20):
+        trainer.learn(texts)
+
+    def after(*before):
+        longer = [np.array([*before, word], np.int32) for word in range(9)]
+        scores = recurrent_lm.log_shares(trainer.weights, classes, [*longer, np.array(before, np.int32)], 0)
+        return np.exp(scores[:-1] - scores[-1])
+
+    for before in ([2], [4], [5, 1]):
+        assert after(*before).sum() == pytest.approx(1, abs=1e-4)
+    # Words 2 and 3 share a class, and only the word before tells which of them follows.
+    assert after(0, 2)[3] > 5 * after(0, 2)[2] and after(0, 4)[2] > 5 * after(0, 4)[3]
+
+
 def test_likelihoods_count_every_token(documents, empty):
     found = _rows(recurrent_lm.document_likelihoods(documents))
     tokens = {k: [*recurrent_lm.words(r["text"]), b"\n"] for k, r in _rows(documents).items()}
