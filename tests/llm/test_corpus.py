@@ -126,6 +126,18 @@ def test_large_buckets_are_linked_in_blocks(spark, monkeypatch):
     got = {i: r["n_links"] for i, r in found.items()}
     assert sum(got.values()) >= 0.99 * sum(links.values())
     assert all(n <= links.get(i, 0) for i, n in got.items()) and len(got) == len(rows)
+    reach = np.linalg.matrix_power((x @ x.T >= 0.93).astype(float), 8) > 0
+    smallest = {i: usable[int(row.argmax())] for i, row in zip(usable, reach, strict=True)}
+    for i, r in found.items():
+        assert r["component_id"] == smallest.get(i, i) and r["kept"] == (r["component_id"] == i)
+
+
+def test_hash_tables_grow_with_the_vectors_and_keep_their_recall():
+    for rows in (0, 5000, 10**8, 10**10):
+        tables, signs = vectors.hash_sizes(rows, 0.93)
+        assert rows / 2**signs <= vectors.BUCKET_ROWS
+        assert (1 - (1 - vectors.differing(0.93)) ** signs) ** tables <= vectors.MISSED
+    assert vectors.hash_sizes(5000, 1.0)[0] == 1
 
 
 def test_shards_have_all_rows_and_grow_into_the_new_one_only(documents, empty):
