@@ -86,9 +86,9 @@ def tune_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     The default stop list removes *not*, *no*, *up* and *down*, which can carry sentiment.
     """
     rows = training_rows(spark, tables_dir)
-    results = model_ops.cross_validated(rows)
+    results, vectors = model_ops.cross_validated(rows)
     best = next(settings for settings, _, chosen in results if chosen)
-    model_ops.load_or_fit_model(spark, rows, model_dir(spark, tables_dir, "tuned", best), best)
+    model_ops.load_or_fit_model(spark, rows, model_dir(spark, tables_dir, "tuned", best), best, vectors)
     return spark.createDataFrame(
         [("default" if s.remove_stop_words else "none", s.reg_param, auc, chosen) for s, auc, chosen in results],
         "stop_words STRING, penalty DOUBLE, mean_auc DOUBLE, chosen BOOLEAN",

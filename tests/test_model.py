@@ -3,6 +3,7 @@
 import datetime as dt
 import math
 import os
+import threading
 from collections import defaultdict
 
 import numpy as np
@@ -250,3 +251,20 @@ def test_tuning_tries_every_setting_and_chooses_the_best(spark, tables):
     assert sorted((r.stop_words, r.penalty) for r in found) == [(s, p) for s in ("default", "none") for p in (0.0, 0.01, 0.1)]
     (chosen,) = [r for r in found if r.chosen]
     assert 0.0 <= min(r.mean_auc for r in found) and chosen.mean_auc == max(r.mean_auc for r in found) <= 1.0
+
+
+def test_tuning_trains_all_word_vectors_side_by_side(spark, monkeypatch):
+    # Made-up posts.  Each of the eight trainings waits until all have begun.
+    rows = spark.createDataFrame([(i, i // 3 % 2, f"sun rain wind {i % 5}") for i in range(60)], "id long, label int, tweet string")
+    begun, train = threading.Barrier(8, timeout=60), model_ops.train_word_vectors
+
+    def together(words, settings):
+        begun.wait()
+        return train(words, settings)
+
+    monkeypatch.setattr(model_ops, "train_word_vectors", together)
+    results, vectors = model_ops.cross_validated(rows)
+    (best,) = [settings for settings, _, chosen in results if chosen]
+    monkeypatch.undo()
+    alone = model_ops.fit_sentiment_model(rows, best).stages[2]
+    assert sorted(vectors.getVectors().collect()) == sorted(alone.getVectors().collect())
