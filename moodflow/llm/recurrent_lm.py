@@ -19,6 +19,7 @@ import heapq
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ CLASSES = 96
 HIDDEN = 24
 WINDOW = 24
 LANES = 256
+SCORED_WINDOW = 2 * WINDOW
+LARGEST_EXPONENT = 60  # sums of such exponentials, and their inverses, fit single precision
 CHUNK_TOKENS = 4_000_000
 START_DOCUMENTS = 600  # documents of the common start
 
@@ -96,7 +99,32 @@ def in_lanes(documents: list[np.ndarray], most: int = LANES) -> tuple[np.ndarray
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * np.tanh(0.5 * x) + np.float32(0.5)
+    x *= np.float32(0.5)
+    np.tanh(x, out=x)
+    x *= np.float32(0.5)
+    x += np.float32(0.5)
+    return x
+
+
+def _by_gate(weights: np.ndarray) -> np.ndarray:
+    """Weights of the three gates side by side, as one matrix for each."""
+    return np.ascontiguousarray(weights.reshape(HIDDEN, 3, HIDDEN).swapaxes(0, 1))
+
+
+def _with_ones(rows: np.ndarray) -> np.ndarray:
+    """Rows with a last column of ones, which meets the bias in a product."""
+    return np.concatenate([rows, np.ones((len(rows), 1), np.float32)], 1)
+
+
+def _sums_of_runs(keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, which are in order, and the sum of the rows of each."""
+    starts = np.flatnonzero(np.diff(keys, prepend=-1))
+    return keys[starts], np.add.reduceat(rows, starts) if len(starts) else rows
+
+
+def _moderate(vectors: np.ndarray) -> bool:
+    """Whether no product with a state, all of whose values lie between -1 and 1, is too large for ``exp``."""
+    return float((np.abs(vectors) @ np.ones(vectors.shape[1], np.float32)).max()) < LARGEST_EXPONENT
 
 
 @dataclass
@@ -107,6 +135,8 @@ class Pass:
     gates: list
     states: np.ndarray
     shares: np.ndarray
+    exponentials: np.ndarray
+    total: np.ndarray
 
 
 def forward(w: dict[str, np.ndarray], previous: np.ndarray, fresh: np.ndarray, state: np.ndarray,
@@ -115,23 +145,33 @@ def forward(w: dict[str, np.ndarray], previous: np.ndarray, fresh: np.ndarray, s
     n = HIDDEN
     states = np.empty((*previous.shape, n), np.float32)
     before = np.empty_like(states) if keep else states
-    gates, inputs = [], w["vectors"][previous] @ w["input"]
+    # Gates lie apart, so that each is contiguous.
+    inputs = (w["vectors"].take(previous.ravel(), 0) @ _by_gate(w["input"])).reshape(3, *states.shape)
+    gates, from_state = [], _by_gate(w["state"])
     for step in range(len(previous)):
         if fresh[step].any():
             state = state * ~fresh[step][:, None]
-        given, held = inputs[step], state @ w["state"]
-        both = _sigmoid(given[:, : 2 * n] + held[:, : 2 * n])
-        update, reset = both[:, :n], both[:, n:]
-        new = np.tanh(given[:, 2 * n :] + reset * held[:, 2 * n :])
+        held = state @ from_state
+        update, reset = _sigmoid(held[:2] + inputs[:2, step])
+        new = reset * held[2]
+        new += inputs[2, step]
+        np.tanh(new, out=new)
         if keep:
             before[step] = state
-            gates.append((update, reset, new, held[:, 2 * n :]))
-        state = new + update * (state - new)
+            gates.append((update, reset, new, held[2]))
+        state = state - new
+        state *= update
+        state += new
         states[step] = state
-    logits = states.reshape(-1, n) @ w["output"] + w["bias"]
-    logits -= logits.max(1, keepdims=True)
-    logits -= np.log(np.exp(logits).sum(1, keepdims=True))
-    return state, Pass(before, gates, states, logits)
+    # Classes by places: sums and maxima over the classes then run along whole rows.
+    output = np.concatenate([w["output"].T, w["bias"][:, None]], 1)
+    logits = output @ _with_ones(states.reshape(-1, n)).T
+    if not _moderate(output):
+        logits -= logits.max(0)
+    exponentials = np.exp(logits)
+    total = exponentials.sum(0)
+    logits -= np.log(total)
+    return state, Pass(before, gates, states, logits.T, exponentials, total)
 
 
 def shares_in_class(w: dict[str, np.ndarray], classes: np.ndarray, states: np.ndarray, target: np.ndarray,
@@ -140,27 +180,47 @@ def shares_in_class(w: dict[str, np.ndarray], classes: np.ndarray, states: np.nd
 
     With ``slopes`` and ``to_states``, the gradients of the mean loss are added to these.
     """
-    shares = np.zeros(len(target), np.float32)
+    # In the order of the words, and so of their classes; short integers sort faster.
     real = np.flatnonzero(target >= 0)
-    real = real[np.argsort(classes[target[real]], kind="stable")]
+    short = np.uint16 if len(classes) < 2**16 else np.int64
+    real = real[np.argsort(target[real].astype(short), kind="stable")]
+    own, given = target[real], _with_ones(states.take(real, 0))
+    vectors = np.concatenate([w["vectors"], w["word_bias"][:, None]], 1)
+    moderate, ones = _moderate(vectors), np.ones(len(vectors), np.float32)
     words_from = np.searchsorted(classes, np.arange(CLASSES + 1))
-    places_from = np.searchsorted(classes[target[real]], np.arange(CLASSES + 1))
-    for kind in np.flatnonzero((np.diff(words_from) > 1) & (np.diff(places_from) > 0)):
-        places, members = real[places_from[kind] : places_from[kind + 1]], slice(*words_from[kind : kind + 2])
-        at, own, given = np.arange(len(places)), target[places] - members.start, states[places]
-        logits = given @ w["vectors"][members].T + w["word_bias"][members]
-        logits -= logits.max(1, keepdims=True)
-        chosen = logits[at, own]
-        error = np.exp(logits, out=logits)
-        total = error.sum(1, keepdims=True)
-        shares[places] = chosen - np.log(total[:, 0])
+    places_from = np.searchsorted(own, words_from)
+    several = (np.diff(words_from) > 1) & (np.diff(places_from) > 0)
+    wanted = vectors.take(own, 0)
+    chosen, total = np.einsum("ij,ij->i", given, wanted), np.ones(len(real), np.float32)
+    if slopes is not None:
+        back, to_vectors = np.zeros_like(given), np.zeros_like(vectors)
+    for kind in np.flatnonzero(several).tolist():
+        places, members = slice(*places_from[kind : kind + 2]), slice(*words_from[kind : kind + 2])
+        inside, known = vectors[members], given[places]
+        logits = inside @ known.T
+        if not moderate:
+            most = logits.max(0)
+            logits -= most
+            chosen[places] -= most
+        np.exp(logits, out=logits)
+        sums = np.matmul(ones[: len(logits)], logits, out=total[places])
         if slopes is not None:
-            error /= total
-            error[at, own] -= 1
-            error /= np.float32(len(real))
-            to_states[places] += error @ w["vectors"][members]
-            slopes["vectors"][members] += error.T @ given
-            slopes["word_bias"][members] += error.sum(0)
+            np.matmul(logits.T, inside, out=back[places])
+            np.matmul(logits, known / sums[:, None], out=to_vectors[members])
+    several = several[classes[own]]
+    if slopes is not None:
+        # The mean share of each word less its part of the targets, which are in order.
+        back /= total[:, None]
+        back -= wanted
+        back *= (several / np.float32(max(len(real), 1)))[:, None]
+        to_states[real] += back[:, :-1]
+        found, sums = _sums_of_runs(own, given * several[:, None])
+        to_vectors[found] -= sums
+        to_vectors /= np.float32(max(len(real), 1))
+        slopes["vectors"] += to_vectors[:, :-1]
+        slopes["word_bias"] += to_vectors[:, -1]
+    shares = np.zeros(len(target), np.float32)
+    shares[real] = np.where(several, chosen - np.log(total), 0)
     return shares
 
 
@@ -171,46 +231,54 @@ def gradient(weights: np.ndarray, classes: np.ndarray, previous: np.ndarray, fre
     slope = np.zeros_like(weights)
     slopes = unflattened(slope)
     real = target.ravel() >= 0
-    error = np.exp(run.shares)
-    error[np.arange(len(error)), classes[np.maximum(target.ravel(), 0)]] -= 1
-    error *= (real / max(real.sum(), 1))[:, None].astype(np.float32)
+    error = run.exponentials * (real / (max(real.sum(), 1) * run.total)).astype(np.float32)
+    places = np.flatnonzero(real)
+    error[classes[target.ravel()[places]], places] -= np.float32(1 / max(len(places), 1))
     flat = run.states.reshape(-1, n)
-    to_states = error @ w["output"].T
+    to_states = error.T @ w["output"].T
     shares_in_class(w, classes, flat, target.ravel(), slopes, to_states)
     to_states = to_states.reshape(steps, lanes, n)
-    to_input = np.empty((steps, lanes, 3 * n), np.float32)
-    to_held = np.empty_like(to_input)
+    # Slopes of the new state's input, of update, of reset, and of what the new state takes from the state before.
+    to_gates = np.empty((4, steps, lanes, n), np.float32)
+    to_before = _by_gate(w["state"]).swapaxes(1, 2)
     back = np.zeros((lanes, n), np.float32)
     for step in range(steps - 1, -1, -1):
         update, reset, new, held = run.gates[step]
-        back = back + to_states[step]
-        to_new = back * (1 - update) * (1 - new * new)
-        given = to_input[step]
-        given[:, :n] = back * (run.before[step] - new) * update * (1 - update)
-        given[:, n : 2 * n] = to_new * held * reset * (1 - reset)
-        given[:, 2 * n :] = to_new
-        to_held[step] = given
-        to_held[step][:, 2 * n :] *= reset
-        back = (back * update + to_held[step] @ w["state"].T) * ~fresh[step][:, None]
-    to_input = to_input.reshape(-1, 3 * n)
-    order = np.argsort(previous.ravel(), kind="stable")
-    read = previous.ravel()[order]
-    starts = np.flatnonzero(np.r_[True, read[1:] != read[:-1]])
-    slopes["vectors"][read[starts]] += np.add.reduceat((to_input @ w["input"].T)[order], starts)
-    slopes["input"][:] = w["vectors"][previous.ravel()].T @ to_input
-    slopes["state"][:] = run.before.reshape(-1, n).T @ to_held.reshape(-1, 3 * n)
-    slopes["output"][:] = flat.T @ error
-    slopes["bias"][:] = error.sum(0)
+        to_new, to_update, to_reset, to_held = to_gates[:, step]
+        back += to_states[step]
+        kept = back * update
+        np.subtract(back, kept, out=to_new)
+        np.subtract(run.before[step], new, out=to_update)
+        to_update *= kept
+        to_update *= 1 - update
+        to_new *= 1 - new * new
+        np.multiply(to_new, reset, out=to_held)
+        np.multiply(to_held, held, out=to_reset)
+        to_reset *= 1 - reset
+        back = (to_gates[1:, step] @ to_before).sum(0)
+        back += kept
+        if fresh[step].any():
+            back *= ~fresh[step][:, None]
+    to_gates = to_gates.reshape(4, -1, n)
+    to_input = np.concatenate([to_gates[1], to_gates[2], to_gates[0]], 1)
+    read = previous.ravel()
+    order = np.argsort(read.astype(np.uint16) if len(w["vectors"]) < 2**16 else read, kind="stable")
+    slopes["input"][:] = w["vectors"].take(read, 0).T @ to_input
+    found, sums = _sums_of_runs(read[order], (to_input @ w["input"].T).take(order, 0))
+    slopes["vectors"][found] += sums
+    slopes["state"][:] = np.concatenate(run.before.reshape(-1, n).T @ to_gates[1:], 1)
+    slopes["output"][:] = (error @ flat).T
+    slopes["bias"][:] = error.sum(1)
     return slope
 
 
-def windows(documents: list[np.ndarray], end: int):
+def windows(documents: list[np.ndarray], end: int, steps: int = WINDOW):
     """Yield each window's previous tokens, document starts, tokens and documents, in order."""
     tokens, owner = in_lanes(documents)
     fresh = np.vstack([np.ones((1, tokens.shape[1]), bool), owner[1:] != owner[:-1]])
     previous = np.where(fresh, end, np.vstack([tokens[:1], tokens[:-1]]))
-    for at in range(0, len(tokens), WINDOW):
-        part = slice(at, at + WINDOW)
+    for at in range(0, len(tokens), steps):
+        part = slice(at, at + steps)
         yield previous[part], fresh[part], tokens[part], owner[part]
 
 
@@ -229,17 +297,24 @@ class Trainer:
             slope = gradient(self.weights, self.classes, previous, fresh, target, run)
             self.turn += 1
             self.mean += np.float32(0.1) * (slope - self.mean)
-            self.square += np.float32(0.01) * (slope * slope - self.square)
-            mean = self.mean / np.float32(1 - 0.9**self.turn)
-            square = self.square / np.float32(1 - 0.99**self.turn)
-            self.weights -= np.float32(self.rate) * mean / (np.sqrt(square) + np.float32(1e-8))
+            slope *= slope
+            slope -= self.square
+            slope *= np.float32(0.01)
+            self.square += slope
+            # Both means start at zero; the scale makes up for it.
+            scale = np.sqrt(1 - 0.99**self.turn)
+            np.sqrt(self.square, out=slope)
+            slope += np.float32(1e-8 * scale)
+            np.divide(self.mean, slope, out=slope)
+            slope *= np.float32(self.rate * scale / (1 - 0.9**self.turn))
+            self.weights -= slope
 
 
 def log_shares(weights: np.ndarray, classes: np.ndarray, documents: list[np.ndarray], end: int) -> np.ndarray:
     """The natural log-probability of each document's sequence of tokens."""
     total = np.zeros(len(documents))
     state, w = None, unflattened(weights)
-    for previous, fresh, target, owner in windows(documents, end):
+    for previous, fresh, target, owner in windows(documents, end, SCORED_WINDOW):
         state = np.zeros((previous.shape[1], HIDDEN), np.float32) if state is None else state
         state, run = forward(w, previous, fresh, state, keep=False)
         target = target.ravel()
@@ -311,7 +386,7 @@ class Vocabulary:
     def numbers(self, tokens: list[bytes]) -> np.ndarray:
         """The number of each token and of the end after them; 1 for all words that are not frequent."""
         get = self.number.get
-        return np.array([*(get(t, 1) for t in tokens), 0], np.int32)
+        return np.array([*map(get, tokens, repeat(1)), 0], np.int32)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[list[np.ndarray]]:

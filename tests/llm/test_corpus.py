@@ -349,6 +349,26 @@ def test_word_probabilities_sum_to_one_and_depend_on_the_words_before():
     assert after(0, 2)[3] > 5 * after(0, 2)[2] and after(0, 4)[2] > 5 * after(0, 4)[3]
 
 
+def test_training_takes_each_exponential_once(monkeypatch):
+    classes, taken, exp = np.array([0, 1, 2, 2, 2, 3, 3, 3, 3]), [], np.exp
+    trainer = recurrent_lm.Trainer(recurrent_lm.first_weights(np.ones(9), classes), classes, 0)
+    monkeypatch.setattr(np, "exp", lambda x, *rest, **named: taken.append(np.size(x)) or exp(x, *rest, **named))
+    # One window without padding; words 2 to 4 share a class, and so do 5 to 8.
+    trainer.learn([np.array([2, 3, 5, 0] * 6, np.int32)] * 8)
+    assert sum(taken) == 8 * 6 * (4 * recurrent_lm.CLASSES + 3 + 3 + 4)
+
+
+def test_large_weights_keep_probabilities_and_gradients_finite():
+    classes = np.array([0, 1, 2, 2, 2, 3, 3, 3, 3])
+    weights = recurrent_lm.first_weights(np.ones(9), classes) * np.float32(500)
+    texts = [np.array([2, 5, word], np.int32) for word in range(9)] + [np.array([2, 5], np.int32)]
+    scores = recurrent_lm.log_shares(weights, classes, texts, 0)
+    assert np.exp(scores[:-1] - scores[-1]).sum() == pytest.approx(1, abs=1e-3)
+    trainer = recurrent_lm.Trainer(weights, classes, 0)
+    trainer.learn(texts)
+    assert np.isfinite(trainer.weights).all()
+
+
 def test_likelihoods_count_every_token(documents, empty):
     found = _rows(recurrent_lm.document_likelihoods(documents))
     tokens = {k: [*recurrent_lm.words(r["text"]), b"\n"] for k, r in _rows(documents).items()}
